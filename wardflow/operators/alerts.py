@@ -22,8 +22,11 @@ ALERT_COLUMNS = (
 )
 
 
-def raise_alerts(scores: DataFrame) -> DataFrame:
-    """One alert per scored window at or above the alert threshold; ``created_at`` = window end."""
+def raise_alerts(scores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One alert per scored window at or above the alert threshold; ``created_at`` = window end.
+
+    ``keep`` names extra score columns to carry along (for example a partition column).
+    """
     sev = S.severity(F.col("score"))
     return scores.where(F.col("score") >= spec.ALERT_THRESHOLD).select(
         F.concat(F.col("score_id"), F.lit(":"), sev).alias("alert_id"),
@@ -34,6 +37,7 @@ def raise_alerts(scores: DataFrame) -> DataFrame:
         S.alert_message(F.col("score"), F.col("risk_level"), F.col("patient_id")).alias("message"),
         F.lit(False).alias("acknowledged"),
         F.col("window_end").alias("created_at"),
+        *keep,
     )
 
 

@@ -49,29 +49,51 @@ def window_means(readings: DataFrame, time_col: str = "event_time",
     )
 
 
-def window_sums(readings: DataFrame, time_col: str = "event_time",
-                duration: str = spec.WINDOW) -> DataFrame:
-    """Wide partial state of a window: total count plus exact sum and count of each vital."""
+def vital_sum_aggs() -> list:
+    """Aggregates of a window: total count plus exact sum and count of each vital."""
     aggs = [F.count(F.lit(1)).alias("readings")]
     for v in spec.VITALS:
         is_v = F.col("vital_type") == F.lit(v)
         aggs.append(F.sum(F.when(is_v, F.col("value").cast(EXACT))).alias(f"_sum_{v}"))
         aggs.append(F.count(F.when(is_v, F.lit(1))).alias(f"_n_{v}"))
-    return readings.groupBy("patient_id", _window(time_col, duration).alias("window")).agg(*aggs)
+    return aggs
 
 
-def means_from_sums(sums: DataFrame) -> DataFrame:
-    """Window rows with the six means (null for a vital without readings)."""
-    means = [
+def window_sums(readings: DataFrame, time_col: str = "event_time",
+                duration: str = spec.WINDOW) -> DataFrame:
+    """Wide partial state of each patient window (see :func:`vital_sum_aggs`)."""
+    return readings.groupBy("patient_id", _window(time_col, duration).alias("window")).agg(
+        *vital_sum_aggs()
+    )
+
+
+def _means() -> list:
+    return [
         F.when(F.col(f"_n_{v}") > 0, F.col(f"_sum_{v}").cast("double") / F.col(f"_n_{v}")).alias(v)
         for v in spec.VITALS
     ]
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """Window rows with the six means (null for a vital without readings)."""
     return sums.select(
         "patient_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "readings",
-        *means,
+        *_means(),
+    )
+
+
+def means_from_keyed_sums(sums: DataFrame, start_col: str,
+                          seconds: int = spec.WINDOW_SECONDS) -> DataFrame:
+    """Like :func:`means_from_sums` for sums grouped by a window-start column."""
+    return sums.select(
+        "patient_id",
+        F.col(start_col).alias("window_start"),
+        (F.col(start_col) + F.make_dt_interval(secs=F.lit(seconds))).alias("window_end"),
+        "readings",
+        *_means(),
     )
 
 

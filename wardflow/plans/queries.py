@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import time as T
 from wardflow.operators import (
-    alerts as A, broker as B, dashboard as D, decode, patients as P, quality as Q,
+    alerts as A, broker as B, dashboard as D, decode, forecast, patients as P, quality as Q,
     readings as R, scores as S, windows as W,
 )
 from wardflow.sources import read_table
@@ -95,6 +95,17 @@ def baseline_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def alert_forecast(spark: SparkSession, base_dir: str, split: str = "2025-06-07T00:00:00Z") -> DataFrame:
+    """Held-out predictions of whether a patient's next window raises an alert.
+
+    Trained on windows starting before ``split``; returns the windows from ``split`` on with
+    their true ``label``, the predicted ``probability`` and the 0/1 ``predicted`` class.
+    """
+    data = forecast.examples(window_scores(spark, base_dir))
+    _, predictions = forecast.train_and_evaluate(data, T.utc(split))
+    return predictions
+
+
 # stored score log -------------------------------------------------------------------------
 
 def latest_scores(spark: SparkSession, base_dir: str) -> DataFrame:

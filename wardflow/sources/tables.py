@@ -9,30 +9,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-SCHEMAS: dict[str, StructType] = {
-    "patients": StructType.fromDDL(
+# Declared schemas as DDL strings (accepted by ``DataFrameReader.schema``).
+SCHEMAS: dict[str, str] = {
+    "patients": (
         "patient_id string, name string, age int, gender string, ward string, "
         "admitted_at timestamp"
     ),
-    "vital_messages": StructType.fromDDL(
+    "vital_messages": (
         "key binary, value binary, topic string, `partition` int, `offset` bigint, "
         "`timestamp` timestamp, timestampType int"
     ),
-    "vital_signs": StructType.fromDDL(
+    "vital_signs": (
         "id bigint, patient_id string, vital_type string, value double, unit string, "
         "recorded_at timestamp, ingested_at timestamp"
     ),
-    "ews_scores": StructType.fromDDL(
+    "ews_scores": (
         "id bigint, patient_id string, score int, risk_level string, features string, "
         "window_start timestamp, window_end timestamp, created_at timestamp"
     ),
-    "alerts": StructType.fromDDL(
+    "alerts": (
         "id bigint, patient_id string, ews_score_id bigint, alert_type string, severity string, "
         "message string, acknowledged boolean, created_at timestamp"
     ),
-    "alert_acks": StructType.fromDDL(
+    "alert_acks": (
         "request_id bigint, alert_id bigint, requested_at timestamp, requested_by string"
     ),
 }
