@@ -205,10 +205,10 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     rewrite = merged.withColumn("window_date", T.utc_date(F.col("window_start"))).join(
         touched_dates, "window_date", "left_semi"
     )
-    # materialise before overwriting the partitions this plan reads
+    # both outputs read the current table, so write them before its partitions are replaced
     staged = f"{out}/_staged"
     rewrite.write.mode("overwrite").parquet(staged)
-    _overwrite(spark.read.parquet(staged), table, ("window_date",))
     new_alerts.write.mode("append").parquet(f"{out}/alerts")
+    _overwrite(spark.read.parquet(staged), table, ("window_date",))
     final = spark.read.parquet(table).drop("window_date")
     return final.select(*MERGE_COLUMNS, "revised")
