@@ -17,12 +17,19 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low
 
 
 def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-sorted rows numbered inside their partition, checkpointed.
+
+    The range partitioner samples its bounds, so two evaluations of the same plan may split the
+    rows differently; the partition sizes and the row numbers must come from one evaluation,
+    hence the reliable checkpoint (which also cuts the lineage).
+    """
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    return (
+    numbered = (
         ranged.sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id().cast("long"))
         .withColumn(_MID, F.monotonically_increasing_id())
     )
+    return numbered.checkpoint(eager=True)
 
 
 def _local_index(mid: Column, pid: Column) -> Column:
