@@ -1,9 +1,10 @@
 """Parsing and validation of broker message payloads.
 
 A payload is UTF-8 JSON with ``patient_id``, ``vital_type``, ``value``, ``unit`` and
-``timestamp``. Fields are parsed into VARIANT values so that the JSON type of each field is kept:
-a quoted number is a string, not a number, and a bare ``NaN`` or ``Infinity`` is a (non-finite)
-number rather than broken JSON. Everything runs as built-in expressions, so decoding is
+``timestamp``. ``patient_id``, ``vital_type`` and ``value`` are parsed into VARIANT values so
+that their JSON type is kept: a quoted number is a string, not a number, and a bare ``NaN`` or ``Infinity`` is a
+(non-finite) number rather than broken JSON. The text fields are parsed as strings; a non-string
+token there comes back as its JSON text, which never passes the timestamp check. Everything runs as built-in expressions, so decoding is
 whole-stage generated and works the same on a table and on a stream.
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from wardflow import spec
 
 PAYLOAD_SCHEMA = (
-    "struct<patient_id:variant, vital_type:variant, value:variant, unit:variant, "
-    "timestamp:variant, _corrupt_record:string>"
+    "struct<patient_id:variant, vital_type:variant, value:variant, unit:string, "
+    "timestamp:string, _corrupt_record:string>"
 )
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -27,7 +28,6 @@ JSON_OPTIONS = {
 
 # ISO-8601 instant with an explicit zone: date, 'T', time, up to six fraction digits, Z or +-HH:MM.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -72,9 +72,8 @@ def as_double(v: Column) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Instant of an ISO-8601 text with zone, or null when the text is not in that form."""
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
-    )
+    # the pattern fixes the form; the cast checks the calendar (no Feb 30, hour 24 or second 60)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
 def decoded_columns(p: Column) -> dict[str, Column]:
@@ -97,10 +96,8 @@ def decoded_columns(p: Column) -> dict[str, Column]:
         & (F.abs(number) < F.lit(spec.MAX_ABS_VALUE)),
         F.lit(False),
     )
-    ts_text = F.when(is_json_string(p["timestamp"]), as_string(p["timestamp"]))
-    event_time = parse_event_time(ts_text)
-    unit = F.when(~F.coalesce(F.schema_of_variant(p["unit"]) == F.lit("VOID"), F.lit(False)),
-                  as_string(p["unit"]))
+    event_time = parse_event_time(p["timestamp"])
+    unit = p["unit"]
     pre_reason = F.when(malformed, F.lit(MALFORMED_JSON)).when(~pid_ok, F.lit(MISSING_PATIENT))
     post_reason = (
         F.when(~vital_ok, F.lit(UNKNOWN_VITAL))

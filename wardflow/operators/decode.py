@@ -31,10 +31,10 @@ def parse_messages(records: DataFrame) -> DataFrame:
         M.payload_text(F.col("value")).alias("raw"),
     ).withColumn("_p", M.parse_payload(F.col("raw")))
     cols = M.decoded_columns(F.col("_p"))
-    return parsed.select(
-        "topic", "partition", "offset", "key", "arrival_time", "raw",
-        *[c.alias(n) for n, c in cols.items()],
-    )
+    # The decoded fields come out of a one-row generator: filters on them cannot be pushed below
+    # it, which would copy the JSON parse into every filter condition.
+    fields = F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return parsed.select("topic", "partition", "offset", "key", "arrival_time", "raw", fields)
 
 
 def registered_ids(patients: DataFrame) -> DataFrame:

@@ -44,8 +44,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one monitoring table with its declared schema."""
+    """Read one monitoring table with its declared schema.
+
+    The broker records are parsed row by row; when the files give fewer read tasks than the
+    cluster has cores (a small table in one row group), the rows are spread round-robin so the
+    parse uses every core. Large inputs already split into many tasks and are left as read.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name == "vital_messages":
+        df = spread(df, spark.sparkContext.defaultParallelism)
+    return df
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions when it has fewer (small inputs only)."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
