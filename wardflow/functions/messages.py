@@ -76,43 +76,52 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))
 
 
-def decoded_columns(p: Column) -> dict[str, Column]:
-    """Typed fields of a parsed payload plus the first failing check that needs no lookup.
+def typed_fields(p: Column) -> dict[str, Column]:
+    """Fields of a parsed payload with their JSON types resolved (null when of the wrong type).
 
     ``p`` is the struct from :func:`parse_payload`; select it into a column first, so the JSON
-    is parsed once per record. Returns ``patient_id``, ``vital_type``, ``value``, ``unit``,
-    ``event_time`` and two reasons: ``pre_reason`` (malformed JSON or a missing patient id,
-    checked before the patient lookup) and ``post_reason`` (unknown vital, bad value, bad
-    timestamp, checked after it).
+    is parsed once per record.
     """
-    malformed = p.isNull() | p["_corrupt_record"].isNotNull()
-    pid_ok = is_json_string(p["patient_id"])
-    patient_id = F.when(pid_ok, as_string(p["patient_id"]))
-    vital_text = F.when(is_json_string(p["vital_type"]), as_string(p["vital_type"]))
-    vital_ok = F.coalesce(vital_text.isin(*spec.VITALS), F.lit(False))
-    number = F.when(is_json_number(p["value"]), as_double(p["value"]))
-    value_ok = F.coalesce(
-        ~F.isnan(number)
-        & (F.abs(number) < F.lit(spec.MAX_ABS_VALUE)),
-        F.lit(False),
+    return {
+        "_malformed": p.isNull() | p["_corrupt_record"].isNotNull(),
+        "_pid": F.when(is_json_string(p["patient_id"]), as_string(p["patient_id"])),
+        "_pid_is_text": is_json_string(p["patient_id"]),
+        "_vital": F.when(is_json_string(p["vital_type"]), as_string(p["vital_type"])),
+        "_number": F.when(is_json_number(p["value"]), as_double(p["value"])),
+        "_unit": p["unit"],
+        "_ts": p["timestamp"],
+    }
+
+
+def decoded_columns(t: dict[str, Column]) -> dict[str, Column]:
+    """Typed reading fields plus the first failing check that needs no lookup.
+
+    ``t`` maps the names of :func:`typed_fields` to columns. Returns ``patient_id``,
+    ``vital_type``, ``value``, ``unit``, ``event_time``, ``json_vital_type`` and two reasons:
+    ``pre_reason`` (malformed JSON or a missing patient id, checked before the patient lookup)
+    and ``post_reason`` (unknown vital, bad value, bad timestamp, checked after it).
+    """
+    vital_ok = F.coalesce(t["_vital"].isin(*spec.VITALS), F.lit(False))
+    number = t["_number"]
+    value_ok = F.coalesce(~F.isnan(number) & (F.abs(number) < F.lit(spec.MAX_ABS_VALUE)), F.lit(False))
+    event_time = parse_event_time(t["_ts"])
+    pre_reason = F.when(t["_malformed"], F.lit(MALFORMED_JSON)).when(
+        ~t["_pid_is_text"], F.lit(MISSING_PATIENT)
     )
-    event_time = parse_event_time(p["timestamp"])
-    unit = p["unit"]
-    pre_reason = F.when(malformed, F.lit(MALFORMED_JSON)).when(~pid_ok, F.lit(MISSING_PATIENT))
     post_reason = (
         F.when(~vital_ok, F.lit(UNKNOWN_VITAL))
         .when(~value_ok, F.lit(BAD_VALUE))
         .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
     )
     return {
-        "patient_id": patient_id,
-        "vital_type": F.when(vital_ok, vital_text),
+        "patient_id": t["_pid"],
+        "vital_type": F.when(vital_ok, t["_vital"]),
         "value": F.when(value_ok, number),
-        "unit": unit,
+        "unit": t["_unit"],
         "event_time": event_time,
         "pre_reason": pre_reason,
         "post_reason": post_reason,
-        "json_vital_type": vital_text,
+        "json_vital_type": t["_vital"],
     }
 
 

@@ -30,11 +30,14 @@ def parse_messages(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival_time"),
         M.payload_text(F.col("value")).alias("raw"),
     ).withColumn("_p", M.parse_payload(F.col("raw")))
-    cols = M.decoded_columns(F.col("_p"))
+    keep = ("topic", "partition", "offset", "key", "arrival_time", "raw")
+    typed_cols = M.typed_fields(F.col("_p"))
+    typed = parsed.select(*keep, *[c.alias(n) for n, c in typed_cols.items()])
+    cols = M.decoded_columns({n: F.col(n) for n in typed_cols})
     # The decoded fields come out of a one-row generator: filters on them cannot be pushed below
     # it, which would copy the JSON parse into every filter condition.
     fields = F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
-    return parsed.select("topic", "partition", "offset", "key", "arrival_time", "raw", fields)
+    return typed.select(*keep, fields)
 
 
 def registered_ids(patients: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from wardflow.operators import windows as W
 from wardflow.operators.alerts import ALERT_COLUMNS
 from wardflow.plans import queries as batch_queries
 from wardflow.sources import file_message_stream, read_table, table_path
-from wardflow.streaming import ingest, replay, scoring
+from wardflow.streaming import ingest, replay, scoring, sinks
 
 
 def _stream(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -104,9 +104,11 @@ def stream_restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> DataFrame:
     """How late readings revise or are dropped under each output mode.
 
-    The records are replayed in ``triggers`` arrival-ordered micro-batches in update, append and
-    complete mode. Per mode: readings dropped as late, rows emitted, windows in the final table,
-    and windows whose final score differs from (or is missing against) the all-at-once batch.
+    The records are cut into ``triggers`` arrival-ordered slices. Each slice is landed and then
+    processed as one micro-batch by an update, an append and a complete-mode stream (each with
+    its own checkpoint). Per mode: micro-batches run, readings dropped as late, rows emitted,
+    windows in the final table, and windows whose final score differs from (or is missing
+    against) the all-at-once batch result.
     """
     records = read_table(spark, base_dir, "vital_messages")
     patients = _patients(spark, base_dir)
@@ -116,22 +118,27 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
     cuts = replay.arrival_cuts(records, triggers)
     base = session.new_run_dir(spark, "late-data")
     landing = f"{base}/landing"
+    modes = ("update", "append", "complete")
+    progress: dict[str, list] = {m: [] for m in modes}
     for i in range(len(cuts) + 1):
         replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
+        for mode in modes:
+            run = scoring.run_scoring(
+                file_message_stream(spark, f"{landing}/*/*.parquet"), patients, f"{base}/{mode}",
+                mode, None if mode == "complete" else spec.WATERMARK, quarantine=False,
+            )
+            progress[mode].extend(p for p in run.progress if p.get("numInputRows", 0) > 0)
     rows = []
-    for mode in ("update", "append", "complete"):
+    for mode in modes:
         root = f"{base}/{mode}"
-        run = scoring.run_scoring(
-            file_message_stream(spark, f"{landing}/*/*.parquet", max_files_per_trigger=1),
-            patients, root, mode, None if mode == "complete" else spec.WATERMARK, quarantine=False,
-        )
         current = scoring.current_scores(spark, root)
         emitted = scoring.score_log(spark, root).count()
         final = current.select("patient_id", "window_start", "score")
         diff = batch.join(final, ["patient_id", "window_start"], "left").where(
             ~F.col("score").eqNullSafe(F.col("_batch_score"))
         ).count()
-        rows.append((mode, len(run.progress), run.dropped_late, emitted, current.count(), diff))
+        dropped = sinks.dropped_by_watermark(progress[mode])
+        rows.append((mode, len(progress[mode]), dropped, emitted, current.count(), diff))
     schema = ("mode string, triggers int, dropped_late bigint, emitted_rows bigint, "
               "windows bigint, windows_differing bigint")
     return spark.createDataFrame(rows, schema)
