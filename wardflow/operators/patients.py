@@ -103,9 +103,32 @@ def validate_registrations(patients: DataFrame, load_time: Column) -> tuple[Data
         F.array().cast("array<string>")
     )
     checked = counted.withColumn("violations", F.array_sort(F.array_union(rules, dup)))
-    valid = checked.where(F.size("violations") == 0).select(
-        "patient_id", "name", "age", "gender", "ward",
-        F.coalesce(F.col("admitted_at"), load_time).alias("admitted_at"),
-    )
+    valid = with_defaults(
+        checked.where(F.size("violations") == 0).select(*PATIENT_COLUMNS),
+        {"admitted_at": load_time},
+    ).select(*PATIENT_COLUMNS)
     rejected = checked.where(F.size("violations") > 0).select(*PATIENT_COLUMNS, "violations")
     return valid, rejected
+
+
+def patient_key(index: Column) -> Column:
+    """Patient id of a 0-based registration index: ``P`` + index + 1, at least three digits.
+
+    ``format_string`` widens past three digits (``P1000``) where ``lpad`` would cut the number.
+    """
+    return F.format_string("P%03d", index + F.lit(1))
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Fill column defaults: a missing column is added, a null value replaced.
+
+    Typical use: ``{"admitted_at": load_time}`` for patients, ``{"acknowledged": lit(False)}``
+    for alerts, ``{"ingested_at": current_timestamp()}`` for readings.
+    """
+    out = df
+    for name, value in defaults.items():
+        if name in df.columns:
+            out = out.withColumn(name, F.coalesce(F.col(name), value))
+        else:
+            out = out.withColumn(name, value)
+    return out

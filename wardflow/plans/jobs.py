@@ -95,17 +95,31 @@ def load_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/vital_signs").select(*R.HISTORY_COLUMNS, "recorded_date")
 
 
-def store_timeline(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the per-patient reading history sorted by patient and newest time first."""
+def patient_vitals_timeline(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the reading history sorted by patient and newest time first, with positions.
+
+    The stored files are range-partitioned by patient and time, so the per-patient history view
+    reads few files per patient and rows come back in serving order.
+    """
     out = _out(spark, out_dir, "timeline")
-    history = read_table(spark, base_dir, "vital_signs")
-    ordered = history.repartitionByRange("patient_id", F.col("recorded_at").desc()).sortWithinPartitions(
-        "patient_id", F.col("recorded_at").desc(), F.col("id").desc()
+    ranked = R.timeline(read_table(spark, base_dir, "vital_signs"))
+    order = ["patient_id", F.col("recorded_at").desc(), F.col("id").desc()]
+    ranked.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(
+        f"{out}/timeline"
     )
-    ordered.write.mode("overwrite").parquet(f"{out}/timeline")
     return spark.read.parquet(f"{out}/timeline")
 
 
+def message_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rejected broker record with its reason to the quarantine table."""
+    out = _out(spark, out_dir, "quarantine")
+    rejected = decode.rejected_messages(
+        read_table(spark, base_dir, "vital_messages"), read_table(spark, base_dir, "patients")
+    )
+    _overwrite(rejected, f"{out}/quarantine", ("reason",))
+    return spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason", "raw")
+
+
 # score log maintenance ---------------------------------------------------------------------------
 
 def score_compaction(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -63,3 +63,37 @@ def file_message_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_path)
     return stream.where(F.col("topic").isin(*topics)).select(*RECORD_COLUMNS)
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Write encoded messages (``topic, key_text, value_text``) to Kafka, one topic per vital.
+
+    Each row carries its own ``topic``, so one write routes every vital to its topic, keyed by
+    patient. Needs Spark's Kafka connector.
+    """
+    (
+        messages.select(
+            "topic", F.col("key_text").alias("key"), F.col("value_text").alias("value")
+        )
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
+
+
+def publish_to_files(messages: DataFrame, path: str) -> None:
+    """Land encoded messages as broker-shaped Parquet records, one folder per topic.
+
+    ``partition`` is a hash of the key over 8 partitions and ``offset`` the message id, so the
+    landed files can be replayed with :func:`file_message_stream`.
+    """
+    records = messages.select(
+        F.col("key_text").cast("binary").alias("key"),
+        F.col("value_text").cast("binary").alias("value"),
+        "topic",
+        F.pmod(F.hash("key_text"), F.lit(8)).alias("partition"),
+        F.col("id").cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    records.write.mode("append").partitionBy("topic").parquet(path)

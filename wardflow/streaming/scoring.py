@@ -128,9 +128,32 @@ def run_scoring(
     for q in queries:
         if q.isActive:
             q.stop()
+    record_progress(records.sparkSession, run)
     return run
 
 
+def record_progress(spark: SparkSession, run: ScoringRun) -> None:
+    """Append one row per micro-batch of this run to ``root/progress``: input rows, rows dropped
+    as late by the window state, and the watermark."""
+    rows = []
+    for p in run.progress:
+        dropped = sum(int(o.get("numRowsDroppedByWatermark", 0) or 0) for o in p.get("stateOperators", []) or [])
+        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped,
+                     (p.get("eventTime") or {}).get("watermark")))
+    if rows:
+        spark.createDataFrame(
+            rows, "batch_id long, input_rows long, dropped_late long, watermark string"
+        ).coalesce(1).write.mode("append").parquet(f"{run.root}/progress")
+
+
+def dropped_late(spark: SparkSession, root: str) -> int:
+    """Readings dropped as late over every run recorded under ``root``."""
+    log = sinks.read_log(spark, f"{root}/progress")
+    if log is None:
+        return 0
+    return int(log.dropDuplicates(["batch_id"]).agg(F.sum("dropped_late")).first()[0] or 0)
+
+
 SCORE_LOG_SCHEMA = (
     "score_id string, patient_id string, window_start timestamp, window_end timestamp, "
     + ", ".join(f"{v} double" for v in spec.VITALS) + ", "
