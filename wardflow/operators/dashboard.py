@@ -28,6 +28,18 @@ def round_half_up_ratio(total: Column, count: Column) -> Column:
     return F.when(n > 0, F.signum(t) * hundredths / F.lit(100.0))
 
 
+def one_row(*parts: DataFrame) -> DataFrame:
+    """Combine one-row aggregates with distinct columns into one row (union, then one aggregate).
+
+    Each part must hold exactly one row (a global aggregate always does); no join is needed.
+    """
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p, allowMissingColumns=True)
+    cols = [c for p in parts for c in p.columns]
+    return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def risk_distribution(scores: DataFrame) -> DataFrame:
     """Patients per risk level of their newest score (levels as stored, case-sensitive)."""
     return latest_scores(scores).groupBy("risk_level").agg(F.count(F.lit(1)).alias("patients"))
@@ -51,7 +63,7 @@ def summary(patients: DataFrame, scores: DataFrame, alerts: DataFrame) -> DataFr
     ).select(
         F.coalesce(F.col("patients_by_risk"), F.create_map().cast("map<string,bigint>")).alias("patients_by_risk")
     )
-    return total.crossJoin(active).crossJoin(latest).crossJoin(risk_map).select(
+    return one_row(total, active, latest, risk_map).select(
         F.col("total_patients").cast("long"), F.col("active_alerts").cast("long"),
         F.col("avg_score").cast("double"), "patients_by_risk",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import spec
+from wardflow.operators.dashboard import one_row
 from wardflow.operators.decode import rejected_messages
 from wardflow.operators.patients import _rule_array, constraint_rules
 from wardflow.operators.readings import COPY_KEY
@@ -96,7 +97,7 @@ def _check(name: str, violations: DataFrame, checked: DataFrame, counted: bool =
     holding the ``violations`` count when ``counted``."""
     v = violations if counted else violations.agg(F.count(F.lit(1)).alias("violations"))
     c = checked.agg(F.count(F.lit(1)).alias("checked"))
-    return v.crossJoin(c).select(F.lit(name).alias("check_name"), "violations", "checked")
+    return one_row(v, c).select(F.lit(name).alias("check_name"), "violations", "checked")
 
 
 def _not_in(child: DataFrame, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -101,7 +101,8 @@ def alert_forecast(spark: SparkSession, base_dir: str, split: str = "2025-06-07T
     Trained on windows starting before ``split``; returns the windows from ``split`` on with
     their true ``label``, the predicted ``probability`` and the 0/1 ``predicted`` class.
     """
-    data = forecast.examples(window_scores(spark, base_dir))
+    # cut the lineage once: fitting reads the examples several times
+    data = forecast.examples(window_scores(spark, base_dir)).checkpoint(eager=True)
     _, predictions = forecast.train_and_evaluate(data, T.utc(split))
     return predictions
 
