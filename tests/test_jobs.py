@@ -72,3 +72,16 @@ def test_patient_key_and_defaults(spark):
     filled = P.with_defaults(spark.createDataFrame([(1, None)], "id int, acknowledged boolean"),
                              {"acknowledged": F.lit(False), "alert_type": F.lit("THRESHOLD_BREACH")})
     assert filled.first().asDict() == {"id": 1, "acknowledged": False, "alert_type": "THRESHOLD_BREACH"}
+
+
+def test_table_read_over_jdbc_keeps_declared_schema(spark):
+    from wardflow.sources import read_table
+    from wardflow.sources.tables import read_jdbc_table
+    base = data_dir("sf0.001")
+    url = "jdbc:derby:memory:wardflow_tables;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    scores = read_table(spark, base, "ews_scores")
+    scores.write.mode("overwrite").jdbc(url, "EWS_SCORES", properties=props)
+    back = read_jdbc_table(spark, url, "EWS_SCORES", props, "id", 0, 200, 4)
+    assert back.schema == scores.schema
+    assert sorted(back.collect()) == sorted(scores.collect())

@@ -109,3 +109,13 @@ def test_latest_vitals_and_monitor(spark):
     assert {(r.patient_id, r.vital_type): r.value for r in latest} == {k: v[1] for k, v in best.items()}
     monitor = jobs.stream_ingest_monitor(spark, base)
     assert monitor.agg(F.sum("messages")).first()[0] == read_table(spark, base, "vital_messages").count()
+
+
+def test_streaming_plan_has_one_state_store_and_no_python(spark):
+    base = data_dir("sf0.001")
+    from wardflow.sources import table_path
+    stream = file_message_stream(spark, table_path(base, "vital_messages"))
+    scored = scoring.scored_stream(stream, read_table(spark, base, "patients"))
+    plan = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "simple")
+    assert plan.count("StateStoreSave") == 1
+    assert "EvalPython" not in plan

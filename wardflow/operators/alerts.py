@@ -255,3 +255,16 @@ def audit(alerts: DataFrame, scores: DataFrame) -> DataFrame:
         F.lit("missing_alert").alias("issue"), F.lit(None).cast("long").alias("alert_id"), "score_id"
     )
     return found.unionByName(missing)
+
+
+def patient_summary(alerts: DataFrame) -> DataFrame:
+    """Per patient: alerts raised, acknowledged, open and unknown, critical ones, newest alert."""
+    ack = F.col("acknowledged")
+    return alerts.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count(F.when(ack, 1)).alias("acknowledged"),
+        F.count(F.when(~ack, 1)).alias("open"),
+        F.count(F.when(ack.isNull(), 1)).alias("unknown"),
+        F.count(F.when(F.col("severity") == F.lit("CRITICAL"), 1)).alias("critical"),
+        F.max("created_at").alias("last_alert_at"),
+    )

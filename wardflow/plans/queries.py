@@ -214,6 +214,11 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.episodes(_t(spark, base_dir, "alerts"), 15)
 
 
+def patient_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per patient: alerts raised, acknowledged, open, unknown and critical, and the newest one."""
+    return A.patient_summary(_t(spark, base_dir, "alerts"))
+
+
 def alert_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Disagreements between alerts and the score rows they point at."""
     return A.audit(_t(spark, base_dir, "alerts"), _t(spark, base_dir, "ews_scores"))

@@ -64,3 +64,25 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     if df.rdd.getNumPartitions() < min_partitions:
         return df.repartition(min_partitions)
     return df
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower: int = 0, upper: int = 0,
+                    partitions: int = 1) -> DataFrame:
+    """Read a monitoring table over JDBC, cast to its declared schema.
+
+    With ``partition_column`` (an integer id) the read is split into ``partitions`` range
+    queries that run in parallel on the executors.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower, upperBound=upper,
+                             numPartitions=partitions, properties=props)
+    else:
+        df = spark.read.jdbc(url, name, properties=props)
+    df = df.toDF(*[c.lower() for c in df.columns])
+    key = name.lower()
+    if key in SCHEMAS:
+        target = spark.createDataFrame([], SCHEMAS[key]).schema
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in target.fields])
+    return df
