@@ -1,4 +1,4 @@
-"""Alert forecasting is judged on windows held out by time."""
+"""Alert forecasting is evaluated on windows held out by time."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Known answers of the early-warning scoring: reference cases, band edges, nulls, precision."""
+"""Known answers of the early-warning scoring: worked examples, band edges, nulls, precision."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def score_rows(spark, rows):
     return {r.patient_id: r for r in W.score_windows(df).collect()}
 
 
-def test_reference_cases(spark):
+def test_worked_examples(spark):
     out = score_rows(spark, [
         ("P001", 75.0, 97.0, 120.0, 37.0, 16.0),
         ("P002", 135.0, 90.0, 85.0, 39.5, 26.0),
