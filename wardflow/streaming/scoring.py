@@ -1,9 +1,11 @@
 """Streaming window scores and alerts (the monitoring pipeline's main job).
 
-Plan: broker records -> decode and validate (stateless) -> keep registered patients (stream-static
-semi-join) -> event-time watermark -> one windowed aggregation of exact sums per vital (one state
-store) -> scores -> ``foreachBatch``:
+Plan: broker records -> decode and validate (stateless) -> event-time watermark -> one windowed
+aggregation of exact sums per vital (one state store) -> scores -> ``foreachBatch``:
 
+- windows of unregistered patients are dropped by a semi-join with the registry; it runs on the
+  batch's changed windows, not on readings, and in batch planning (adaptive execution picks
+  broadcast or a skew-split sort-merge join from measured sizes);
 - the batch's window rows are written to a score revision log (``scores/batch_id=<n>/``);
 - alerts for rows scoring 5 or more are appended (``alerts/batch_id=<n>/``) unless an earlier
   batch already raised the same alert id; only the window dates present in the batch are read.
@@ -32,9 +34,16 @@ from wardflow.streaming import sinks
 RESULT_COLUMNS = ("patient_id", "window_start", "window_end", "missing_vitals", "score", "risk_level")
 
 
-def scored_stream(records: DataFrame, patients: DataFrame, watermark: str | None = spec.WATERMARK) -> DataFrame:
-    """Streaming DataFrame of scored patient windows (the columns of the score table)."""
-    readings = decode.keep_registered(decode.valid_readings(records), patients)
+def scored_stream(records: DataFrame, patients: DataFrame | None = None,
+                  watermark: str | None = spec.WATERMARK) -> DataFrame:
+    """Streaming DataFrame of scored patient windows (the columns of the score table).
+
+    With ``patients`` the readings are semi-joined to the registry inside the stream; the
+    scoring job passes none and filters the (much fewer) changed windows per micro-batch.
+    """
+    readings = decode.valid_readings(records)
+    if patients is not None:
+        readings = decode.keep_registered(readings, patients)
     if watermark:
         readings = readings.withWatermark("event_time", watermark)
     return W.score_windows(W.means_from_sums(W.window_sums(readings))).select(*W.SCORE_COLUMNS)
@@ -48,11 +57,14 @@ def rejected_stream(records: DataFrame, patients: DataFrame) -> DataFrame:
 class ScoreAndAlertWriter:
     """``foreachBatch`` writer of the score revision log and the alert table under ``root``."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, patients: DataFrame | None = None):
         self.scores_root = f"{root}/scores"
         self.alerts_root = f"{root}/alerts"
+        self.patients = patients
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.patients is not None:
+            batch = decode.keep_registered(batch, self.patients)
         batch = batch.withColumn("window_date", T.utc_date(F.col("window_start"))).persist()
         try:
             if batch.isEmpty():
@@ -102,10 +114,10 @@ def run_scoring(
     if mode not in ("update", "append", "complete"):
         raise ValueError(f"unknown output mode {mode!r}")
     checkpoint = f"{root}/_checkpoints"
-    scored = scored_stream(records, patients, watermark)
+    scored = scored_stream(records, None, watermark)
     writer = (
         scored.writeStream.outputMode(mode)
-        .foreachBatch(ScoreAndAlertWriter(root))
+        .foreachBatch(ScoreAndAlertWriter(root, patients))
         .option("checkpointLocation", f"{checkpoint}/scores")
     )
     queries = []
