@@ -7,6 +7,7 @@ overwrite, so re-running a job on the same input replaces its partitions instead
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,7 +205,8 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out = _out(spark, out_dir, "rescore-merge")
     records = read_table(spark, base_dir, "vital_messages")
     patients = read_table(spark, base_dir, "patients")
-    accepted = decode.accepted_readings(records, patients)
+    # four plans below read the accepted readings; decode them once for this job
+    accepted = decode.accepted_readings(records, patients).persist(StorageLevel.MEMORY_AND_DISK)
     cut = T.utc(cutoff)
     before = accepted.where(F.col("arrival_time") < cut)
     late = accepted.where(F.col("arrival_time") >= cut)
@@ -224,5 +226,6 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     rewrite.write.mode("overwrite").parquet(staged)
     new_alerts.write.mode("append").parquet(f"{out}/alerts")
     _overwrite(spark.read.parquet(staged), table, ("window_date",))
+    accepted.unpersist()
     final = spark.read.parquet(table).drop("window_date")
     return final.select(*MERGE_COLUMNS, "revised")
