@@ -268,3 +268,33 @@ def patient_summary(alerts: DataFrame) -> DataFrame:
         F.count(F.when(F.col("severity") == F.lit("CRITICAL"), 1)).alias("critical"),
         F.max("created_at").alias("last_alert_at"),
     )
+
+
+def ward_load(alerts: DataFrame, acks: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per ward and UTC hour of alert creation: alerts, open, critical, acknowledged by request and
+    the mean minutes from alert to first request.
+
+    Alerts are reduced to one row per patient and hour before the ward lookup, so the join
+    moves one row per patient-hour, not one per alert.
+    """
+    first = _request_summary(acks).select("alert_id", "acknowledged_at")
+    a = alerts.where(F.col("created_at").isNotNull()).join(
+        first, alerts["id"] == first["alert_id"], "left"
+    )
+    lat = F.unix_micros("acknowledged_at") - F.unix_micros("created_at")
+    per_patient = a.groupBy("patient_id", T.utc_hour(F.col("created_at")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("acknowledged") == F.lit(False), 1)).alias("_open"),
+        F.count(F.when(F.col("severity") == F.lit("CRITICAL"), 1)).alias("_crit"),
+        F.count("acknowledged_at").alias("_acked"),
+        F.sum(lat).alias("_lat"),
+    )
+    wards = patients.where(F.col("patient_id").isNotNull()).select("patient_id", "ward")
+    g = per_patient.join(wards, "patient_id").groupBy("ward", "hour_start").agg(
+        F.sum("_n").alias("alerts"), F.sum("_open").alias("open"), F.sum("_crit").alias("critical"),
+        F.sum("_acked").alias("requested"), F.sum("_lat").alias("_lat"),
+    )
+    return g.select(
+        "ward", "hour_start", *[F.col(c).cast("long").alias(c) for c in ("alerts", "open", "critical", "requested")],
+        (F.col("_lat") / F.col("requested") / F.lit(float(T.MICROS_PER_MINUTE))).alias("mean_ack_minutes"),
+    )

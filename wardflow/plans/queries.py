@@ -219,6 +219,11 @@ def patient_alert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.patient_summary(_t(spark, base_dir, "alerts"))
 
 
+def ward_alert_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts per ward and hour: raised, open, critical, requested and mean minutes to a request."""
+    return A.ward_load(_t(spark, base_dir, "alerts"), _t(spark, base_dir, "alert_acks"), _patients(spark, base_dir))
+
+
 def alert_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Disagreements between alerts and the score rows they point at."""
     return A.audit(_t(spark, base_dir, "alerts"), _t(spark, base_dir, "ews_scores"))
