@@ -91,9 +91,17 @@ def test_ingest_jobs(spark):
     assert {r.id for r in history.collect()} == ids
     landed = jobs.stream_ingest(spark, base)
     assert landed.count() == read_table(spark, base, "vital_messages").count()
-    dedup = jobs.stream_dedup(spark, base)
-    distinct = read_table(spark, base, "vital_messages").select("topic", "key", "value").distinct().count()
-    assert dedup.count() == distinct
+
+
+def test_stream_dedup_keeps_the_earliest_copy(spark):
+    from wardflow.operators import broker
+    # the odd tables hold copies out of arrival order and days apart
+    for scale in ("sf0.001", "odd"):
+        base = data_dir(scale)
+        streamed = set(jobs.stream_dedup(spark, base).collect())
+        records = read_table(spark, base, "vital_messages")
+        assert streamed == set(broker.first_copies(records).collect())
+        assert len(streamed) == records.select("topic", "key", "value").distinct().count()
 
 
 def test_latest_vitals_and_monitor(spark):

@@ -11,7 +11,7 @@ from wardflow.functions import time as T
 from wardflow.operators import decode
 from wardflow.streaming import sinks
 
-REDELIVERY_WINDOW = "3 days"  # longest broker redelivery delay the de-duplication covers
+REDELIVERY_WINDOW = "7 days"  # longest broker redelivery delay the de-duplication covers
 
 
 def _await(queries, available_now: bool) -> list[dict]:
@@ -81,23 +81,61 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_stream(records: DataFrame, within: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Records without redelivered copies (equal topic, key and value), keeping the first seen.
+    """Per content (equal topic, key and value) and ``within``-long window of broker time: the
+    earliest copy (by broker time, then partition, then offset) and the latest copy's time.
 
-    State is bounded by a watermark on broker time: a copy arriving more than ``within`` after
-    the newest record seen is no longer recognised. Copies share the broker partition, where
-    offsets follow arrival, so the first copy seen is the earliest.
+    ``min(struct(timestamp, partition, offset))`` makes the earliest copy win whatever order the
+    copies are read in; the watermark on broker time evicts a window's state once it has passed.
+    Copies on both sides of a window edge are joined again when the table is read.
     """
     return (
         records.withWatermark("timestamp", within)
-        .dropDuplicatesWithinWatermark(["topic", "key", "value"])
-        .select("topic", "partition", "offset", F.col("timestamp").alias("arrival_time"))
+        .groupBy("topic", "key", "value", F.window("timestamp", within).alias("_w"))
+        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
+             F.max("timestamp").alias("_last"))
     )
 
 
 def run_dedup(records: DataFrame, root: str, within: str = REDELIVERY_WINDOW,
               available_now: bool = True) -> list[dict]:
-    q = _file_sink(dedup_stream(records, within), f"{root}/records", f"{root}/_checkpoints/dedup", available_now)
-    return _await([q], available_now)
+    w = (
+        dedup_stream(records, within).writeStream.outputMode("update")
+        .foreachBatch(RevisionWriter(f"{root}/copies"))
+        .option("checkpointLocation", f"{root}/_checkpoints/dedup")
+    )
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return _await([w.start()], available_now)
+
+
+def read_dedup(spark: SparkSession, root: str, within: str = REDELIVERY_WINDOW) -> DataFrame:
+    """First copies kept by the de-duplication stream: ``topic, partition, offset, arrival_time``.
+
+    The newest revision of each (content, window) is taken; then the windows of one content are
+    chained with a session window: a window joins the previous one when its first copy arrived
+    within ``within`` of the previous window's last copy, and each chain keeps its earliest copy.
+    """
+    log = sinks.read_log(spark, f"{root}/copies")
+    current = sinks.newest_revision(log, ["topic", "key", "value", "_w"])
+    within_us = int(duration_micros(within))
+    span = F.concat(
+        (F.unix_micros("_last") - F.unix_micros("_first.timestamp") + F.lit(within_us)).cast("string"),
+        F.lit(" microseconds"),
+    )
+    merged = current.groupBy(
+        "topic", "key", "value", F.session_window(F.col("_first.timestamp"), span).alias("_m")
+    ).agg(F.min("_first").alias("_first"))
+    return merged.select(
+        "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
+        F.col("_first.timestamp").alias("arrival_time"),
+    )
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a duration such as ``3 days`` or ``90 minutes``."""
+    n, unit = text.split()
+    per = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6, "day": 86400 * 10**6}
+    return int(n) * per[unit.rstrip("s")]
 
 
 def latest_vitals_stream(records: DataFrame, patients: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records without redelivered copies."""
     root = session.new_run_dir(spark, "dedup")
     ingest.run_dedup(_stream(spark, base_dir), root)
-    return spark.read.parquet(f"{root}/records")
+    return ingest.read_dedup(spark, root)
 
 
 def stream_latest_vitals(spark: SparkSession, base_dir: str) -> DataFrame:
