@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # shuffle partitions are merged towards this size after each stage, so one setting of
+    # spark.sql.shuffle.partitions (high enough for the largest stage) serves every scale
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -19,10 +22,22 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Streaming state kept in RocksDB on local disk (checkpointed to the shared folder), so window
+# and de-duplication state larger than executor memory does not pressure the JVM heap. Set it
+# before a query's first run: a checkpoint keeps the provider it was created with.
+STREAMING_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def configure(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` (plus ``overrides``) to a session."""
-    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+def configure(spark: SparkSession, overrides: dict[str, str] | None = None,
+              streaming: bool = False) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` (and :data:`STREAMING_CONF` for streaming jobs, plus
+    ``overrides``) to a session."""
+    conf = {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {}), **(overrides or {})}
+    for key, value in conf.items():
         spark.conf.set(key, value)
     return spark
 
