@@ -127,3 +127,23 @@ def test_streaming_plan_has_one_state_store_and_no_python(spark):
     plan = spark._jvm.PythonSQLUtils.explainString(scored._jdf.queryExecution(), "simple")
     assert plan.count("StateStoreSave") == 1
     assert "EvalPython" not in plan
+
+
+def test_compaction_keeps_the_current_table(spark):
+    base = data_dir("sf0.001")
+    root = session.new_run_dir(spark, "compact")
+    records = read_table(spark, base, "vital_messages")
+    patients = read_table(spark, base, "patients")
+    from wardflow.streaming import replay
+    cuts = replay.arrival_cuts(records, 2)
+    landing = f"{root}/landing"
+    replay.land_slice(replay.arrival_slice(records, cuts, 0), landing, "a")
+    scoring.run_scoring(file_message_stream(spark, f"{landing}/*/*.parquet"), patients, root)
+    before = sorted(scoring.current_scores(spark, root).collect())
+    upto = scoring.compact_scores(spark, root)
+    assert upto >= 0
+    assert sorted(scoring.current_scores(spark, root).collect()) == before
+    replay.land_slice(replay.arrival_slice(records, cuts, 1), landing, "b")
+    scoring.run_scoring(file_message_stream(spark, f"{landing}/*/*.parquet"), patients, root)
+    after = scoring.current_scores(spark, root)
+    assert after.count() == after.select("patient_id", "window_start").distinct().count()

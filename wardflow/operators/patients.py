@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import spec
@@ -95,8 +95,10 @@ def validate_registrations(patients: DataFrame, load_time: Column) -> tuple[Data
     A repeated ``patient_id`` makes all of its rows invalid (``duplicate_patient_id``). A null
     admission time becomes ``load_time``; other values are kept exactly as given.
     """
-    counted = patients.withColumn(
-        "_copies", F.count(F.lit(1)).over(Window.partitionBy("patient_id"))
+    # copies per id: a partially aggregated count joined back (skew-split if one id is hot)
+    copies = patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_copies"))
+    counted = patients.join(copies, patients["patient_id"].eqNullSafe(copies["patient_id"])).drop(
+        copies["patient_id"]
     )
     rules = constraint_rules(counted)
     dup = F.when(F.col("_copies") > 1, F.array(F.lit("duplicate_patient_id"))).otherwise(

@@ -183,11 +183,45 @@ def score_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Current score table: the newest revision of every patient window."""
+    """Current score table: the newest revision of every patient window.
+
+    Reads the latest compacted snapshot (if any) plus the batches written after it.
+    """
     log = score_log(spark, root)
+    snapshot, upto = _latest_snapshot(spark, root)
+    if snapshot is not None:
+        log = snapshot.unionByName(log.where(F.col("batch_id") > upto))
     return sinks.newest_revision(log, ["patient_id", "window_start"]).select(*W.SCORE_COLUMNS)
 
 
+def _latest_snapshot(spark: SparkSession, root: str):
+    snaps = sinks.read_log(spark, f"{root}/scores_compacted")
+    if snaps is None:
+        return None, -1
+    upto = snaps.agg(F.max("upto")).first()[0]
+    snap = snaps.where(F.col("upto") == upto).drop("upto")
+    return snap, upto
+
+
+def compact_scores(spark: SparkSession, root: str) -> int:
+    """Write the current score table as a snapshot of every batch committed so far.
+
+    Readers then scan the snapshot and only the batches after it. Returns the last batch id the
+    snapshot covers (-1 when nothing was written). Old batch folders are left in place.
+    """
+    log = score_log(spark, root)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return -1
+    current = current_scores(spark, root).withColumns(
+        {"batch_id": F.lit(upto), "window_date": T.utc_date(F.col("window_start"))}
+    )
+    current.write.mode("overwrite").partitionBy("window_date").parquet(
+        f"{root}/scores_compacted/upto={upto}"
+    )
+    return int(upto)
+
+
 def alerts_table(spark: SparkSession, root: str) -> DataFrame:
     """Alerts raised by the stream; one row per alert id (the first batch that raised it)."""
     log = sinks.read_log(spark, f"{root}/alerts")

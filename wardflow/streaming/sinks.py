@@ -22,7 +22,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
 
 
 def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """All batches of a revision log with a ``batch_id`` column, or None when nothing was written."""
+    """All batches of a revision log with its partition columns (such as ``batch_id``), or None
+    when nothing was written."""
     try:
         reader = spark.read.option("basePath", root)
         return reader.parquet(root)
