@@ -147,3 +147,25 @@ def test_compaction_keeps_the_current_table(spark):
     scoring.run_scoring(file_message_stream(spark, f"{landing}/*/*.parquet"), patients, root)
     after = scoring.current_scores(spark, root)
     assert after.count() == after.select("patient_id", "window_start").distinct().count()
+
+
+def test_ingest_and_alerts_survive_a_restart(spark):
+    from wardflow.streaming import replay
+    base = data_dir("sf0.001")
+    records = read_table(spark, base, "vital_messages")
+    patients = read_table(spark, base, "patients")
+    root = session.new_run_dir(spark, "restart-ingest")
+    landing = f"{root}/landing"
+    cuts = replay.arrival_cuts(records, 3)
+    for i in range(len(cuts) + 1):
+        replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"s{i}")
+        stream = file_message_stream(spark, f"{landing}/*/*.parquet")
+        ingest.ingest_messages(stream, patients, f"{root}/ingest")
+        scoring.run_scoring(file_message_stream(spark, f"{landing}/*/*.parquet"), patients, f"{root}/scores")
+    history = ingest.read_history(spark, f"{root}/ingest").collect()
+    assert len(history) == len({r.id for r in history}) == queries.decode_readings(spark, base).count()
+    alerts = scoring.alerts_table(spark, f"{root}/scores").collect()
+    assert len(alerts) == len({a.alert_id for a in alerts})
+    raised_now = {a.alert_id for a in queries.raise_alerts(spark, base).collect()}
+    # alerts raised on early partial means stay; later triggers may only add
+    assert len(raised_now - {a.alert_id for a in alerts}) <= 0.02 * max(1, len(raised_now))
