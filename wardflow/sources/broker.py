@@ -24,11 +24,14 @@ def kafka_message_stream(
     topics: tuple[str, ...] = spec.TOPICS,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the vital topics of a Kafka cluster (one union stream of all six topics).
 
     Needs Spark's Kafka connector on the classpath. Offsets are tracked by the query checkpoint,
-    so a restart resumes where the last committed batch ended.
+    so a restart resumes where the last committed batch ended. ``min_partitions`` splits large
+    offset ranges into more read tasks (no shuffle), so parsing uses every core even when the
+    topics have few partitions.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -39,6 +42,8 @@ def kafka_message_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*RECORD_COLUMNS)
 
 
@@ -47,11 +52,14 @@ def file_message_stream(
     path: str,
     topics: tuple[str, ...] = spec.TOPICS,
     max_files_per_trigger: int | None = None,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Stream landed broker records from Parquet files.
 
     ``path`` is a folder of Parquet files or one Parquet file. Each file is read once, in the
-    order the files appear; records on topics other than ``topics`` are left out.
+    order the files appear; records on topics other than ``topics`` are left out. With
+    ``parallelism`` each micro-batch is spread round-robin over that many tasks before parsing,
+    for landed files too small to split into enough read tasks.
     """
     source_path = path
     if os.path.isfile(path):
@@ -62,6 +70,8 @@ def file_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source_path)
+    if parallelism:
+        stream = stream.repartition(parallelism)
     return stream.where(F.col("topic").isin(*topics)).select(*RECORD_COLUMNS)
 
 

@@ -18,7 +18,10 @@ from wardflow.streaming import ingest, replay, scoring, sinks
 
 
 def _stream(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    return file_message_stream(spark, path or table_path(base_dir, "vital_messages"))
+    return file_message_stream(
+        spark, path or table_path(base_dir, "vital_messages"),
+        parallelism=spark.sparkContext.defaultParallelism,
+    )
 
 
 def _patients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +127,7 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
         replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
         for mode in modes:
             run = scoring.run_scoring(
-                file_message_stream(spark, f"{landing}/*/*.parquet"), patients, f"{base}/{mode}",
+                _stream(spark, base_dir, f"{landing}/*/*.parquet"), patients, f"{base}/{mode}",
                 mode, None if mode == "complete" else spec.WATERMARK, quarantine=False,
             )
             progress[mode].extend(p for p in run.progress if p.get("numInputRows", 0) > 0)
