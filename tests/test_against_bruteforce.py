@@ -217,3 +217,42 @@ def test_encode_then_decode_round_trip(spark):
         assert msg["value"] == h["value"] and msg["unit"] == h["unit"]
         assert dt.datetime.fromisoformat(msg["timestamp"]) == h["recorded_at"]
         assert msg["timestamp"].endswith("+00:00") and len(msg["timestamp"]) == 32
+
+
+def _payload(m):
+    raw = m["value"].decode("utf-8", "replace") if m["value"] is not None else None
+    try:
+        return json.loads(raw)
+    except Exception:
+        return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_topic_mismatch(spark, scale):
+    base = data_dir(scale)
+    expected = []
+    for m in bf.table(base, "vital_messages"):
+        o = _payload(m)
+        if isinstance(o, dict) and isinstance(o.get("vital_type"), str) and m["topic"] != "vitals." + o["vital_type"]:
+            expected.append((m["topic"], m["partition"], m["offset"], o["vital_type"]))
+    assert_same_rows(q.topic_mismatch(spark, base).collect(), expected, "topic_mismatch")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_monitor(spark, scale):
+    from wardflow.streaming import jobs as stream_jobs
+    base = data_dir(scale)
+    ids = {p["patient_id"] for p in bf.table(base, "patients") if p["patient_id"] is not None}
+    groups = defaultdict(lambda: [0, 0, set()])
+    for m in bf.table(base, "vital_messages"):
+        t = bf.naive_utc(m["timestamp"]).replace(second=0, microsecond=0)
+        g = groups[(m["topic"], t)]
+        g[0] += 1
+        raw = m["value"].decode("utf-8", "replace") if m["value"] is not None else None
+        reason, f = bf.classify(raw, ids)
+        if reason:
+            g[1] += 1
+        else:
+            g[2].add(f["patient_id"])
+    expected = [(topic, t, n, r, len(p)) for (topic, t), (n, r, p) in groups.items()]
+    assert_same_rows(stream_jobs.stream_ingest_monitor(spark, base).collect(), expected, "monitor")
