@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow import spec
 from wardflow.functions import time as T
 from wardflow.operators.decode import keep_registered, valid_readings
 from wardflow.operators.scores import latest_scores
@@ -153,9 +152,3 @@ def ingest_lag(records: DataFrame, patients: DataFrame, accuracy: int = 10_000)
         "topic", "readings", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p99_seconds"),
         "max_seconds",
     )
-
-
-def spec_table(spark) -> DataFrame:
-    """The six vitals with unit and inclusive range, as a DataFrame."""
-    rows = [(v, spec.UNITS[v], *spec.RANGES[v]) for v in spec.VITALS]
-    return spark.createDataFrame(rows, "vital_type string, unit string, lo double, hi double")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import session, spec
-from wardflow.operators import windows as W
 from wardflow.operators.alerts import ALERT_COLUMNS
 from wardflow.plans import queries as batch_queries
 from wardflow.sources import file_message_stream, read_table, table_path
