@@ -148,3 +148,29 @@ def test_scan_prunes_columns(spark):
     df = queries.latest_scores(spark, base)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "features" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    base = data_dir("sf0.001")
+    names = ("window_scores", "alerts_daily", "alert_storms", "encode_readings", "reading_grid",
+             "critical_backlog", "ward_vital_hourly")
+
+    def run():
+        out = {}
+        for n in names:
+            df = getattr(queries, n)(spark, base)
+            # compare instants as epoch microseconds, not as wall-clock values
+            cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+            out[n] = sorted(df.select(*cols).collect())
+        return out
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for n in names:
+        assert utc[n] == other[n], n
