@@ -174,3 +174,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     for n in names:
         assert utc[n] == other[n], n
+
+
+def _executed(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_filters_reach_the_parquet_scan(spark):
+    base = data_dir("sf0.001")
+    lookup = _executed(queries.patient_lookup(spark, base))
+    assert "EqualTo(patient_id,P007)" in lookup
+    filtered = _executed(queries.alerts_filtered(spark, base))
+    assert "EqualTo(severity,CRITICAL)" in filtered and "Not(EqualTo(acknowledged,true))" in filtered
+    summary = _executed(queries.dashboard_summary(spark, base))
+    schemas = [line for line in summary.splitlines() if line.startswith("ReadSchema:")]
+    assert schemas and all("features" not in s and "message" not in s for s in schemas)
