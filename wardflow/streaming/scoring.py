@@ -55,7 +55,12 @@ def rejected_stream(records: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 class ScoreAndAlertWriter:
-    """``foreachBatch`` writer of the score revision log and the alert table under ``root``."""
+    """``foreachBatch`` writer of the score revision log and the alert table under ``root``.
+
+    The alert table is laid out as ``window_date=<d>/batch_id=<n>``: a batch looks for alerts
+    raised earlier only under the window dates it touches, so the lookup does not grow with the
+    number of batches the stream has run, and a replayed batch replaces its own partitions.
+    """
 
     def __init__(self, root: str, patients: DataFrame | None = None):
         self.scores_root = f"{root}/scores"
@@ -70,15 +75,16 @@ class ScoreAndAlertWriter:
             if batch.isEmpty():
                 return
             sinks.write_batch(batch, self.scores_root, batch_id, ("window_date",))
-            raised = A.raise_alerts(batch, keep=("window_date",))
-            earlier = sinks.read_log(batch.sparkSession, self.alerts_root)
+            raised = A.raise_alerts(batch, keep=("window_date",)).withColumn("batch_id", F.lit(batch_id))
+            dates = sorted(str(r[0]) for r in batch.select("window_date").distinct().collect())
+            earlier = sinks.read_partitions(batch.sparkSession, self.alerts_root, "window_date", dates)
             if earlier is not None:
-                dates = [r[0] for r in batch.select("window_date").distinct().collect()]
-                seen = earlier.where(
-                    (F.col("batch_id") < batch_id) & F.col("window_date").isin(dates)
-                ).select("alert_id")
+                seen = earlier.where(F.col("batch_id") < batch_id).select("alert_id")
                 raised = raised.join(seen, "alert_id", "left_anti")
-            sinks.write_batch(raised, self.alerts_root, batch_id, ("window_date",))
+            (
+                raised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_date", "batch_id").parquet(self.alerts_root)
+            )
         finally:
             batch.unpersist()
 

@@ -33,6 +33,18 @@ def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -
         return spark.createDataFrame([], schema)
 
 
+def read_partitions(spark: SparkSession, root: str, column: str, values: list[str]) -> DataFrame | None:
+    """Rows of the ``column=<value>`` partitions of the table at ``root`` (only those folders are
+    listed), or None when none of them exists."""
+    if not values:
+        return None
+    pattern = f"{root}/{column}={{{','.join(values)}}}"
+    try:
+        return spark.read.option("basePath", root).parquet(pattern)
+    except AnalysisException:
+        return None
+
+
 def newest_revision(log: DataFrame, key: list[str], order: str = "batch_id") -> DataFrame:
     """The row of the greatest ``order`` per ``key`` (one current row per key)."""
     cols = [c for c in log.columns if c not in key]
