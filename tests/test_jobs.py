@@ -85,3 +85,27 @@ def test_table_read_over_jdbc_keeps_declared_schema(spark):
     back = read_jdbc_table(spark, url, "EWS_SCORES", props, "id", 0, 200, 4)
     assert back.schema == scores.schema
     assert sorted(back.collect()) == sorted(scores.collect())
+
+
+def test_published_files_replay_as_the_same_readings(spark):
+    from wardflow.operators import readings
+    from wardflow.sources import broker, read_table
+    from wardflow.streaming import ingest
+    base = data_dir("sf0.001")
+    history = read_table(spark, base, "vital_signs")
+    patients = read_table(spark, base, "patients")
+    root = session.new_run_dir(spark, "publish")
+    broker.publish_to_files(readings.encode(history), f"{root}/topics")
+    assert {r.topic for r in spark.read.parquet(f"{root}/topics").select("topic").distinct().collect()} <= {
+        "vitals." + v for v in ("heart_rate", "spo2", "blood_pressure_sys", "blood_pressure_dia", "temperature", "resp_rate")
+    }
+    stream = broker.file_message_stream(spark, f"{root}/topics")
+    ingest.ingest_messages(stream, patients, f"{root}/ingest")
+    got = ingest.read_history(spark, f"{root}/ingest").select(
+        F.split("id", ":")[2].cast("long").alias("id"), "patient_id", "vital_type", "value", "unit", "recorded_at"
+    )
+    expected = history.join(patients.select("patient_id"), "patient_id", "left_semi").where(
+        F.col("vital_type").isin("heart_rate", "spo2", "blood_pressure_sys", "blood_pressure_dia", "temperature", "resp_rate")
+        & ~F.isnan("value")
+    ).select("id", "patient_id", "vital_type", "value", "unit", "recorded_at")
+    assert sorted(got.collect()) == sorted(expected.collect())

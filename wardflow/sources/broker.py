@@ -92,10 +92,12 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
 
 
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Land encoded messages as broker-shaped Parquet records, one folder per topic.
+    """Land encoded messages as broker-shaped Parquet records that :func:`file_message_stream`
+    can replay.
 
-    ``partition`` is a hash of the key over 8 partitions and ``offset`` the message id, so the
-    landed files can be replayed with :func:`file_message_stream`.
+    ``partition`` is a hash of the key over 8 partitions and ``offset`` the message id. Rows are
+    clustered by topic inside each file (no shuffle on a six-valued key) and keep their
+    ``topic`` column, which the stream filters on.
     """
     records = messages.select(
         F.col("key_text").cast("binary").alias("key"),
@@ -106,4 +108,4 @@ def publish_to_files(messages: DataFrame, path: str) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    records.write.mode("append").partitionBy("topic").parquet(path)
+    records.sortWithinPartitions("topic", "partition", "offset").write.mode("append").parquet(path)
