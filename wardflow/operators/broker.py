@@ -87,13 +87,14 @@ def range_counts(records: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def late_arrivals(records: DataFrame, patients: DataFrame, delay_seconds: int = 60,
-                  bucket_micros: int = T.MICROS_PER_MINUTE) -> DataFrame:
+                  bucket_micros: int = T.MICROS_PER_SECOND) -> DataFrame:
     """Accepted readings arriving after later-timed readings by more than ``delay_seconds``.
 
     ``prior_max`` is the greatest event time among readings strictly earlier in arrival order
     (broker time, topic, partition, offset). It is the larger of a running maximum inside the
     reading's arrival bucket and the maximum of all earlier buckets; the latter is a prefix over
-    one summary row per bucket, so no task sees the whole stream.
+    one summary row per bucket, so no task sees the whole stream. One-second buckets keep the
+    running-maximum tasks small at any arrival rate; the prefix runs over one row per second.
     """
     acc = keep_registered(valid_readings(records), patients).withColumn(
         "_b", F.floor(F.unix_micros("arrival_time") / F.lit(bucket_micros))
