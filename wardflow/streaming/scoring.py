@@ -7,8 +7,9 @@ aggregation of exact sums per vital (one state store) -> scores -> ``foreachBatc
   batch's changed windows, not on readings, and in batch planning (adaptive execution picks
   broadcast or a skew-split sort-merge join from measured sizes);
 - the batch's window rows are written to a score revision log (``scores/batch_id=<n>/``);
-- alerts for rows scoring 5 or more are appended (``alerts/batch_id=<n>/``) unless an earlier
-  batch already raised the same alert id; only the window dates present in the batch are read.
+- alerts for rows scoring 5 or more are appended (``alerts/window_date=<d>/batch_id=<n>/``)
+  unless an earlier batch already raised the same alert id; only the window dates present in
+  the batch are read.
 
 The current score table is the newest revision of each patient window; a window is never
 duplicated there. Output modes: ``update`` (default: changed windows each trigger, late readings
@@ -141,7 +142,10 @@ def run_scoring(
         queries.append(q.start())
     run = ScoringRun(root=root, checkpoint=checkpoint)
     for q in queries:
-        q.awaitTermination(timeout_seconds) if timeout_seconds else q.awaitTermination()
+        if timeout_seconds:
+            q.awaitTermination(timeout_seconds)
+        else:
+            q.awaitTermination()
     run.progress = [p for p in queries[0].recentProgress]
     for q in queries:
         if q.isActive:
