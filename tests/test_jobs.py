@@ -49,6 +49,7 @@ def test_alert_export_over_jdbc(spark):
     url = "jdbc:derby:memory:wardflow_alerts;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     exported = stream_jobs.export_alerts(alerts, url, "ALERTS", props)
+    stream_jobs.export_alerts(alerts, url, "ALERTS", props)
     back = spark.read.jdbc(url, "ALERTS", properties=props)
     assert back.count() == exported.count() == alerts.count()
     assert {c.lower() for c in back.columns} == {

@@ -72,13 +72,27 @@ def score_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_alerts(alerts: DataFrame, jdbc_url: str | None = None, table: str = "alerts",
                   properties: dict[str, str] | None = None) -> DataFrame:
-    """Alerts in the relational table's columns; appended over JDBC when ``jdbc_url`` is given."""
+    """Alerts in the relational table's columns; appended over JDBC when ``jdbc_url`` is given.
+
+    The export is idempotent: ids already in the table are left out, so exporting the same
+    alerts again (a retried job, a replayed stream) adds nothing.
+    """
     rows = alerts.select(
         F.col("alert_id").alias("id"), "patient_id", "ews_score_id", "alert_type", "severity",
         "message", "acknowledged", "created_at",
     )
     if jdbc_url:
-        rows.write.mode("append").jdbc(jdbc_url, table, properties=properties or {})
+        spark = alerts.sparkSession
+        props = properties or {}
+        try:
+            existing = spark.read.jdbc(jdbc_url, table, properties=props)
+            existing_ids = existing.select(F.col(existing.columns[0]).cast("string").alias("id"))
+            new_rows = rows.join(existing_ids, "id", "left_anti")
+        except Exception as missing:  # the table does not exist yet
+            if "exist" not in str(missing).lower() and "not found" not in str(missing).lower():
+                raise
+            new_rows = rows
+        new_rows.write.mode("append").jdbc(jdbc_url, table, properties=props)
     return rows
 
 
