@@ -21,3 +21,15 @@ def test_forecast_beats_majority_class_on_held_out_windows(spark):
     )
     assert auc > 0.8
     assert preds.where("window_start < timestamp'2025-06-07 00:00:00'").count() == 0
+
+
+def test_training_job_saves_a_reloadable_model(spark):
+    from pyspark.ml import PipelineModel
+
+    from wardflow import session
+    from wardflow.plans import jobs
+    out = session.new_run_dir(spark, "forecast-job")
+    m = jobs.train_alert_forecast(spark, data_dir("sf0.01"), out).first()
+    assert m.windows > 100 and m.accuracy >= m.majority_accuracy and m.roc_auc > 0.8
+    model = PipelineModel.load(f"{out}/model")
+    assert len(model.stages) == 3

@@ -64,3 +64,20 @@ def train_and_evaluate(data: DataFrame, split: Column, reg_param: float = 0.01):
         p_alert.alias("probability"), F.col("prediction").cast("int").alias("predicted"),
     )
     return model, predictions
+
+
+def metrics(predictions: DataFrame) -> DataFrame:
+    """One row: held-out windows, alert share, accuracy, majority-class accuracy and ROC AUC."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = predictions.withColumn("label", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
+    return predictions.agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg(F.col("label").cast("double")).alias("alert_share"),
+        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
+    ).select(
+        "windows", "alert_share", "accuracy",
+        F.greatest(F.col("alert_share"), 1 - F.col("alert_share")).alias("majority_accuracy"),
+        F.lit(auc).alias("roc_auc"),
+    )

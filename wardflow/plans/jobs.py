@@ -229,3 +229,24 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     accepted.unpersist()
     final = spark.read.parquet(table).drop("window_date")
     return final.select(*MERGE_COLUMNS, "revised")
+
+
+# forecasting -------------------------------------------------------------------------------------
+
+def train_alert_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         split: str = "2025-06-07T00:00:00Z") -> DataFrame:
+    """Train the next-window alert model on windows before ``split``; save the model, the
+    held-out predictions and their metrics under ``out_dir``. Returns the metrics row."""
+    from wardflow.operators import forecast
+    from wardflow.plans import queries
+
+    out = _out(spark, out_dir, "alert-forecast")
+    data = forecast.examples(queries.window_scores(spark, base_dir)).checkpoint(eager=True)
+    model, predictions = forecast.train_and_evaluate(data, T.utc(split))
+    # a training run writes new folders only; it never replaces an earlier model
+    model.write().save(f"{out}/model")
+    predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    result = forecast.metrics(written)
+    result.write.mode("errorifexists").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
