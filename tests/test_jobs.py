@@ -110,3 +110,13 @@ def test_published_files_replay_as_the_same_readings(spark):
         & ~F.isnan("value")
     ).select("id", "patient_id", "vital_type", "value", "unit", "recorded_at")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_patient_load_is_idempotent(spark):
+    base = data_dir("odd")
+    out = session.new_run_dir(spark, "load-twice")
+    first = sorted(jobs.load_patients(spark, base, out).collect())
+    second = sorted(jobs.load_patients(spark, base, out).collect())
+    assert first == second and len(first) > 0
+    rejected = spark.read.parquet(f"{out}/patients_rejected")
+    assert rejected.count() == rejected.distinct().count()

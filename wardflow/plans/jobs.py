@@ -17,6 +17,7 @@ from wardflow.operators import alerts as A
 from wardflow.operators import decode, patients as P, quality as Q, readings as R, scores as S
 from wardflow.operators import windows as W
 from wardflow.sources import read_table
+from wardflow.streaming import sinks
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -74,12 +75,21 @@ def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 def load_patients(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                   load_time: str = "2025-06-09T00:00:00Z") -> DataFrame:
-    """Validate the registration feed; append valid patients and write rejects with reasons."""
+    """Validate the registration feed; append valid patients and write rejects with reasons.
+
+    Idempotent: only ids the patients table does not hold yet are appended, and the rejects of a
+    load replace those written earlier for the same load date.
+    """
     out = _out(spark, out_dir, "load-patients")
-    valid, rejected = P.validate_registrations(read_table(spark, base_dir, "patients"), T.utc(load_time))
-    valid.write.mode("append").parquet(f"{out}/patients")
-    rejected.write.mode("append").parquet(f"{out}/patients_rejected")
-    return spark.read.parquet(f"{out}/patients")
+    loaded_at = T.utc(load_time)
+    valid, rejected = P.validate_registrations(read_table(spark, base_dir, "patients"), loaded_at)
+    table = f"{out}/patients"
+    existing = sinks.read_log(spark, table)
+    if existing is not None:
+        valid = valid.join(existing.select("patient_id"), "patient_id", "left_anti")
+    valid.write.mode("append").parquet(table)
+    _overwrite(rejected.withColumn("load_date", T.utc_date(loaded_at)), f"{out}/patients_rejected", ("load_date",))
+    return spark.read.parquet(table)
 
 
 def load_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
