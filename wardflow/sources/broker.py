@@ -7,8 +7,6 @@ live subscription and for a replay of landed records.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +59,11 @@ def file_message_stream(
     ``parallelism`` each micro-batch is spread round-robin over that many tasks before parsing,
     for landed files too small to split into enough read tasks.
     """
-    source_path = path
-    if os.path.isfile(path):
-        # The file source lists folders; a one-character class turns the file into a pattern
-        # that matches only itself.
-        source_path = path[:-1] + "[" + path[-1] + "]"
+    source_path = path.rstrip("/")
+    if not any(ch in source_path for ch in "*?[{"):
+        # The file source needs a folder or a pattern; a one-character class turns a plain path
+        # (a file or a folder, local or on a cluster file system) into a pattern matching itself.
+        source_path = source_path[:-1] + "[" + source_path[-1] + "]"
     reader = spark.readStream.schema(SCHEMAS["vital_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
