@@ -189,3 +189,17 @@ def test_filters_reach_the_parquet_scan(spark):
     summary = _executed(queries.dashboard_summary(spark, base))
     schemas = [line for line in summary.splitlines() if line.startswith("ReadSchema:")]
     assert schemas and all("features" not in s and "message" not in s for s in schemas)
+
+
+def test_shallow_and_deep_pages_agree(spark):
+    from wardflow.operators import patients as Pm
+    base = data_dir("sf0.01")
+    people = read_table(spark, base, "patients")
+    shallow = Pm.page(people, 20, 20).collect()
+    saved = Pm.TOP_K_LIMIT
+    try:
+        Pm.TOP_K_LIMIT = 0
+        deep = Pm.page(people, 20, 20).collect()
+    finally:
+        Pm.TOP_K_LIMIT = saved
+    assert shallow == deep and [r.position for r in shallow] == list(range(21, 41))
