@@ -168,3 +168,10 @@ def test_ingest_and_alerts_survive_a_restart(spark):
     raised_now = {a.alert_id for a in queries.raise_alerts(spark, base).collect()}
     # alerts raised on early partial means stay; later triggers may only add
     assert len(raised_now - {a.alert_id for a in alerts}) <= 0.02 * max(1, len(raised_now))
+
+
+def test_late_drop_report_covers_every_record(spark):
+    base = data_dir("sf0.001")
+    report = jobs.stream_late_drops(spark, base, triggers=3).collect()
+    assert sum(r.input_rows for r in report) == read_table(spark, base, "vital_messages").count()
+    assert all(r.dropped_late >= 0 for r in report) and len({r.batch_id for r in report}) == len(report)

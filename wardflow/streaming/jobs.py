@@ -160,6 +160,21 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
     return spark.createDataFrame(rows, schema)
 
 
+def stream_late_drops(spark: SparkSession, base_dir: str, triggers: int = 8) -> DataFrame:
+    """Per micro-batch of an update-mode scoring stream fed in ``triggers`` arrival-ordered
+    slices: input rows, readings dropped as late and the watermark, from its progress table."""
+    records = read_table(spark, base_dir, "vital_messages")
+    patients = _patients(spark, base_dir)
+    root = session.new_run_dir(spark, "late-drops")
+    landing = f"{root}/landing"
+    cuts = replay.arrival_cuts(records, triggers)
+    for i in range(len(cuts) + 1):
+        replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
+        scoring.run_scoring(_stream(spark, base_dir, f"{landing}/*/*.parquet"), patients, root, quarantine=False)
+    progress = spark.read.parquet(f"{root}/progress")
+    return progress.dropDuplicates(["batch_id"]).where(F.col("input_rows") > 0)
+
+
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the six vital topics as one stream of records."""
     root = session.new_run_dir(spark, "ingest")
