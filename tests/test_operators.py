@@ -203,3 +203,32 @@ def test_shallow_and_deep_pages_agree(spark):
     finally:
         Pm.TOP_K_LIMIT = saved
     assert shallow == deep and [r.position for r in shallow] == list(range(21, 41))
+
+
+def test_merge_rewrites_only_touched_partitions(spark):
+    import glob
+    import os
+
+    from wardflow import session
+    from wardflow.operators import decode
+    base = data_dir("sf0.01")
+    accepted = decode.accepted_readings(read_table(spark, base, "vital_messages"), read_table(spark, base, "patients"))
+    cut = T.utc("2025-06-05T00:00:00Z")
+    out = session.new_run_dir(spark, "merge-files")
+    if "://" in out:
+        pytest.skip("file listing below needs a local checkpoint folder")
+    table = f"{out}/current_scores"
+    from wardflow.operators import windows
+    jobs.write_score_table(windows.window_scores(accepted.where(F.col("arrival_time") < cut)), table)
+
+    def files():
+        return {os.path.relpath(p, table): os.path.getmtime(p) for p in glob.glob(f"{table}/*/*.parquet")}
+
+    before = files()
+    late = accepted.where(F.col("arrival_time") >= cut)
+    touched = {f"window_date={r[0]}" for r in late.select(
+        T.utc_date(F.window("event_time", "5 minutes").start)).distinct().collect()}
+    jobs.merge_into_table(spark, table, late, accepted, out)
+    after = files()
+    untouched = {k: v for k, v in before.items() if k.split("/")[0] not in touched}
+    assert untouched and all(after.get(k) == v for k, v in untouched.items())

@@ -206,6 +206,33 @@ def merge_late_readings(existing: DataFrame, late: DataFrame, all_readings: Data
     return merged, A.raise_alerts(newly)
 
 
+def write_score_table(scores: DataFrame, table: str) -> None:
+    """Write a current-score table partitioned by window date (merge target)."""
+    rows = scores.select(*MERGE_COLUMNS).withColumn("revised", F.lit(False))
+    _overwrite(rows.withColumn("window_date", T.utc_date(F.col("window_start"))), table, ("window_date",))
+
+
+def merge_into_table(spark: SparkSession, table: str, late: DataFrame, accepted: DataFrame,
+                     work_dir: str) -> DataFrame:
+    """Merge ``late`` readings into the score table at ``table``; only the window-date partitions
+    they touch are rewritten. Returns the alerts of windows newly reaching the threshold (also
+    appended to ``work_dir/alerts``)."""
+    existing = spark.read.parquet(table).drop("window_date")
+    merged, new_alerts = merge_late_readings(existing, late, accepted)
+    touched_dates = late.select(
+        T.utc_date(F.window("event_time", spec.WINDOW).start).alias("window_date")
+    ).distinct()
+    rewrite = merged.withColumn("window_date", T.utc_date(F.col("window_start"))).join(
+        touched_dates, "window_date", "left_semi"
+    )
+    # both outputs read the current table, so write them before its partitions are replaced
+    staged = f"{work_dir}/_staged"
+    rewrite.write.mode("errorifexists").parquet(staged)
+    new_alerts.write.mode("append").parquet(f"{work_dir}/alerts")
+    _overwrite(spark.read.parquet(staged), table, ("window_date",))
+    return spark.read.parquet(f"{work_dir}/alerts")
+
+
 def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                   cutoff: str = "2025-06-05T00:00:00Z") -> DataFrame:
     """Score readings that arrived before ``cutoff``, then merge those arriving later.
@@ -215,30 +242,14 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out = _out(spark, out_dir, "rescore-merge")
     records = read_table(spark, base_dir, "vital_messages")
     patients = read_table(spark, base_dir, "patients")
-    # four plans below read the accepted readings; decode them once for this job
+    # several plans below read the accepted readings; decode them once for this job
     accepted = decode.accepted_readings(records, patients).persist(StorageLevel.MEMORY_AND_DISK)
     cut = T.utc(cutoff)
-    before = accepted.where(F.col("arrival_time") < cut)
-    late = accepted.where(F.col("arrival_time") >= cut)
     table = f"{out}/current_scores"
-    initial = W.window_scores(before).select(*MERGE_COLUMNS).withColumn("revised", F.lit(False))
-    _overwrite(initial.withColumn("window_date", T.utc_date(F.col("window_start"))), table, ("window_date",))
-    existing = spark.read.parquet(table).drop("window_date")
-    merged, new_alerts = merge_late_readings(existing, late, accepted)
-    touched_dates = late.select(
-        T.utc_date(F.window("event_time", spec.WINDOW).start).alias("window_date")
-    ).distinct()
-    rewrite = merged.withColumn("window_date", T.utc_date(F.col("window_start"))).join(
-        touched_dates, "window_date", "left_semi"
-    )
-    # both outputs read the current table, so write them before its partitions are replaced
-    staged = f"{out}/_staged"
-    rewrite.write.mode("overwrite").parquet(staged)
-    new_alerts.write.mode("append").parquet(f"{out}/alerts")
-    _overwrite(spark.read.parquet(staged), table, ("window_date",))
+    write_score_table(W.window_scores(accepted.where(F.col("arrival_time") < cut)), table)
+    merge_into_table(spark, table, accepted.where(F.col("arrival_time") >= cut), accepted, out)
     accepted.unpersist()
-    final = spark.read.parquet(table).drop("window_date")
-    return final.select(*MERGE_COLUMNS, "revised")
+    return spark.read.parquet(table).select(*MERGE_COLUMNS, "revised")
 
 
 # forecasting -------------------------------------------------------------------------------------
