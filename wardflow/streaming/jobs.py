@@ -138,11 +138,16 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
     progress: dict[str, list] = {m: [] for m in modes}
     for i in range(len(cuts) + 1):
         replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
-        for mode in modes:
-            run = scoring.run_scoring(
+        # the three modes are independent queries: run them side by side
+        started = {
+            mode: scoring.start_scoring(
                 _stream(spark, base_dir, f"{landing}/*/*.parquet"), patients, f"{base}/{mode}",
                 mode, None if mode == "complete" else spec.WATERMARK, quarantine=False,
             )
+            for mode in modes
+        }
+        for mode, queries in started.items():
+            run = scoring.finish_scoring(spark, f"{base}/{mode}", queries)
             progress[mode].extend(p for p in run.progress if p.get("numInputRows", 0) > 0)
     rows = []
     for mode in modes:

@@ -103,7 +103,7 @@ class ScoringRun:
         return sinks.dropped_by_watermark(self.progress)
 
 
-def run_scoring(
+def start_scoring(
     records: DataFrame,
     patients: DataFrame,
     root: str,
@@ -111,12 +111,11 @@ def run_scoring(
     watermark: str | None = spec.WATERMARK,
     available_now: bool = True,
     quarantine: bool = True,
-    timeout_seconds: float | None = None,
-) -> ScoringRun:
-    """Run the scoring stream into ``root`` (checkpoints under ``root/_checkpoints``).
+) -> list:
+    """Start the scoring stream (and its quarantine stream) into ``root``; returns the queries.
 
-    With ``available_now`` the query processes what the source holds and stops; restarting with
-    the same ``root`` resumes from the last committed batch. Returns the run's progress.
+    Checkpoints live under ``root/_checkpoints``; restarting with the same ``root`` resumes from
+    the last committed batch.
     """
     if mode not in ("update", "append", "complete"):
         raise ValueError(f"unknown output mode {mode!r}")
@@ -127,10 +126,9 @@ def run_scoring(
         .foreachBatch(ScoreAndAlertWriter(root, patients))
         .option("checkpointLocation", f"{checkpoint}/scores")
     )
-    queries = []
     if available_now:
         writer = writer.trigger(availableNow=True)
-    queries.append(writer.start())
+    queries = [writer.start()]
     if quarantine:
         q = (
             rejected_stream(records, patients).writeStream.format("parquet")
@@ -140,20 +138,45 @@ def run_scoring(
         if available_now:
             q = q.trigger(availableNow=True)
         queries.append(q.start())
-    run = ScoringRun(root=root, checkpoint=checkpoint)
+    return queries
+
+
+def finish_scoring(spark: SparkSession, root: str, queries: list,
+                   timeout_seconds: float | None = None) -> ScoringRun:
+    """Wait for started scoring queries, stop them, and record their progress under ``root``."""
     for q in queries:
         if timeout_seconds:
             q.awaitTermination(timeout_seconds)
         else:
             q.awaitTermination()
-    run.progress = [p for p in queries[0].recentProgress]
+    run = ScoringRun(root=root, checkpoint=f"{root}/_checkpoints")
+    run.progress = list(queries[0].recentProgress)
     for q in queries:
         if q.isActive:
             q.stop()
-    record_progress(records.sparkSession, run)
+    record_progress(spark, run)
     return run
 
 
+def run_scoring(
+    records: DataFrame,
+    patients: DataFrame,
+    root: str,
+    mode: str = "update",
+    watermark: str | None = spec.WATERMARK,
+    available_now: bool = True,
+    quarantine: bool = True,
+    timeout_seconds: float | None = None,
+) -> ScoringRun:
+    """Run the scoring stream into ``root`` and wait for it (see :func:`start_scoring`).
+
+    With ``available_now`` the query processes what the source holds and stops. Returns the
+    run's progress.
+    """
+    queries = start_scoring(records, patients, root, mode, watermark, available_now, quarantine)
+    return finish_scoring(records.sparkSession, root, queries, timeout_seconds)
+
+
 def record_progress(spark: SparkSession, run: ScoringRun) -> None:
     """Append one row per micro-batch of this run to ``root/progress``: input rows, rows dropped
     as late by the window state, and the watermark."""
