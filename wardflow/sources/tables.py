@@ -43,12 +43,16 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+SMALL_INPUT_SPLITS = 8  # fewer read splits than this means a small input (under ~1 GB)
+SPREAD_TASKS = 64  # most tasks a small input is spread over
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one monitoring table with its declared schema.
 
-    The broker records are parsed row by row; when the files give fewer read tasks than the
-    cluster has cores (a small table in one row group), the rows are spread round-robin so the
-    parse uses every core. Large inputs already split into many tasks and are left as read.
+    The broker records are parsed row by row; a small record table that reads as very few
+    splits (one Parquet row group) is spread round-robin over the cores before parsing. Larger
+    inputs already read as many splits and are left as they are: no shuffle is added at scale.
     """
     reader = spark.read
     if name in SCHEMAS:
@@ -59,10 +63,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions when it has fewer (small inputs only)."""
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
+def spread(df: DataFrame, parallelism: int) -> DataFrame:
+    """``df`` spread over up to ``min(parallelism, SPREAD_TASKS)`` tasks when it reads as fewer
+    than ``SMALL_INPUT_SPLITS`` splits; otherwise ``df`` unchanged."""
+    splits = df.rdd.getNumPartitions()
+    target = min(parallelism, SPREAD_TASKS)
+    if splits < min(target, SMALL_INPUT_SPLITS):
+        return df.repartition(target)
     return df
 
 
