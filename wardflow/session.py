@@ -43,15 +43,12 @@ def configure(spark: SparkSession, overrides: dict[str, str] | None = None,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), or a folder in the
+    warehouse where that is not set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    return root
+    return root or join(spark.conf.get("spark.sql.warehouse.dir"), "_runs")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
