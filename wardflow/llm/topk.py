@@ -63,7 +63,9 @@ class Index:
 
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """``(id, vector)`` rows as blocks of at most ``size`` integer vectors of one width."""
+    """``(id, vector)`` rows as blocks of at most ``size`` integer vectors of one width, few of them
+    much smaller."""
+    rows = rows.repartition(-(-rows.count() // size) or 1)
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ slot: scoring adds up numbers, and each Python worker scores a distinct word onc
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ WINDOW = 3
 SLOTS, SIZE = 2**18, 8
 GRAMS = (3, 4, 5)
 #: The training sample is bounded: so many documents of each label, and characters in all.
-SAMPLE_DOCS, SAMPLE_CHARS = 2000, 16_000_000
+SAMPLE_DOCS, SAMPLE_CHARS = 1500, 10_000_000
 STEPS, RATE = 40, 0.2
 #: Pull of the vectors towards zero, and the slope under which a step shrinks with the slope. A slot
 #: whose words occur in fewer than MIN_DOCS sampled documents stays at zero.
@@ -105,10 +106,14 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     index = {w: i for i, w in enumerate(dict.fromkeys(w for d in docs for w in d))}
     sequence = np.fromiter((index[w] for d in docs for w in d), np.int64)
     sizes = np.array([len(d) for d in docs])
-    grams = [slots(w) for w in index]
-    gram_sizes = np.array([len(g) for g in grams])
+    flat, lengths = array("i"), array("i")
+    for word in index:
+        own = slots(word)
+        flat.extend(own)
+        lengths.append(len(own))
+    gram_sizes = np.array(lengths, np.int64)
     gram_first = np.cumsum(gram_sizes) - gram_sizes
-    used_slots, gram = np.unique(np.fromiter((s for g in grams for s in g), np.int64), return_inverse=True)
+    used_slots, gram = np.unique(np.array(flat), return_inverse=True)
     evidence, shared = _evidence(sequence, sizes, toxic, gram, gram_sizes, len(used_slots))
 
     softmax = np.random.default_rng(7).normal(0, 0.5, (SIZE, 2)).astype(np.float32)
