@@ -16,7 +16,7 @@ from wardflow import session
 
 #: Rows Spark hands to Python at once, and characters that one vectorised step works on.
 BATCH_ROWS = 1000
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

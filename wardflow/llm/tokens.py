@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 #: Words remembered by one Python worker (about 150 bytes each); the memory is emptied when full.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 _INNER_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 #: A space-led word of letters, then punctuation: always two separate pieces for the tokenizer.

@@ -33,7 +33,7 @@ STEPS, RATE = 40, 0.2
 #: Pull of the vectors towards zero, and the slope under which a step shrinks with the slope. A slot
 #: whose words occur in fewer than MIN_DOCS sampled documents stays at zero.
 DECAY, FLOOR, MIN_DOCS, SMOOTH = 1e-6, 1e-3, 3, 0.5
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 _MARKS = ".,;:!?\"'()[]{}<>|*#$%&_-"
 
 
