@@ -191,18 +191,12 @@ def test_filters_reach_the_parquet_scan(spark):
     assert schemas and all("features" not in s and "message" not in s for s in schemas)
 
 
-def test_shallow_and_deep_pages_agree(spark):
+def test_page_rows_and_positions(spark):
     from wardflow.operators import patients as Pm
-    base = data_dir("sf0.01")
-    people = read_table(spark, base, "patients")
-    shallow = Pm.page(people, 20, 20).collect()
-    saved = Pm.TOP_K_LIMIT
-    try:
-        Pm.TOP_K_LIMIT = 0
-        deep = Pm.page(people, 20, 20).collect()
-    finally:
-        Pm.TOP_K_LIMIT = saved
-    assert shallow == deep and [r.position for r in shallow] == list(range(21, 41))
+    people = read_table(spark, data_dir("sf0.01"), "patients")
+    ids = sorted(r.patient_id for r in people.select("patient_id").collect())
+    page = Pm.page(people, 20, 20).collect()
+    assert [(r.position, r.patient_id) for r in page] == list(zip(range(21, 41), ids[20:40]))
 
 
 def test_merge_rewrites_only_touched_partitions(spark):

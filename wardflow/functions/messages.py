@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 from wardflow import spec
 
 PAYLOAD_SCHEMA = (
-    "struct<patient_id:variant, vital_type:variant, value:variant, unit:string, "
-    "timestamp:string, _corrupt_record:string>"
+    "array<struct<patient_id:variant, vital_type:variant, value:variant, unit:string, "
+    "timestamp:string>>"
 )
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
 
 # ISO-8601 instant with an explicit zone: date, 'T', time, up to six fraction digits, Z or +-HH:MM.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
@@ -46,8 +45,13 @@ def payload_text(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Struct of the five fields as VARIANTs plus ``_corrupt_record`` (set when not an object)."""
-    return F.from_json(text, PAYLOAD_SCHEMA, JSON_OPTIONS)
+    """Struct of the payload's fields, or null when the text is not exactly one JSON object.
+
+    The parser stops after the first value of a text. Here the text is the first of two elements of an
+    array: anything after the object breaks the array or adds an element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    return F.when(F.size(parsed) == 2, parsed[0])
 
 
 def _json_type(v: Column) -> Column:
@@ -83,7 +87,7 @@ def typed_fields(p: Column) -> dict[str, Column]:
     is parsed once per record.
     """
     return {
-        "_malformed": p.isNull() | p["_corrupt_record"].isNotNull(),
+        "_malformed": p.isNull(),
         "_pid": F.when(is_json_string(p["patient_id"]), as_string(p["patient_id"])),
         "_pid_is_text": is_json_string(p["patient_id"]),
         "_vital": F.when(is_json_string(p["vital_type"]), as_string(p["vital_type"])),

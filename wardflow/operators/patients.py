@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import spec
-from wardflow.operators.ordering import global_position
 from wardflow.operators.scores import latest_scores
 
 PATIENT_COLUMNS = ("patient_id", "name", "age", "gender", "ward", "admitted_at")
@@ -31,28 +30,14 @@ def detail(patients: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-TOP_K_LIMIT = 100_000  # deepest page end served by a top-k instead of a full range sort
-
-
 def page(patients: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
-    """Patients ordered by id as text, rows ``offset + 1 .. offset + limit``, with ``position``.
-
-    A page ending within :data:`TOP_K_LIMIT` rows is a top-k (each task keeps at most
-    ``offset + limit`` rows); deeper pages number the whole range-sorted table.
-    """
+    """Patients ordered by id as text, rows ``offset + 1 .. offset + limit``, with ``position``."""
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
-    rows = patients.select(*PATIENT_COLUMNS)
-    order = [F.col("patient_id").asc()]
-    if offset + limit <= TOP_K_LIMIT:
-        top = rows.orderBy(*order).limit(offset + limit)
-        # at most offset + limit rows: numbering them in one task is bounded
-        ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
-        ranked = global_position(rows, order)
-    return ranked.where(
-        (F.col("position") > offset) & (F.col("position") <= offset + limit)
-    ).select("position", *PATIENT_COLUMNS)
+    rows = patients.select(*PATIENT_COLUMNS).orderBy("patient_id").offset(offset).limit(limit)
+    # only the page's own rows are numbered in one task
+    place = F.row_number().over(Window.orderBy("patient_id")) + F.lit(offset)
+    return rows.select(place.cast("long").alias("position"), *PATIENT_COLUMNS)
 
 
 def valid_age(age: Column) -> Column:

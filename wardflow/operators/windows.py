@@ -1,8 +1,8 @@
 """Per-patient 5-minute event-time windows, their vital means and their early-warning scores.
 
-Means are exact: each reading is summed as ``decimal(18,6)`` and the exact sum is divided by the
-count once, so results do not depend on row order or partitioning and a mean that lands on a band
-bound scores that band. One aggregation computes all six means with conditional sums (a static
+Means are exact: readings are summed as ``decimal(28,16)`` and the exact sum is divided by the count
+once, so results do not depend on row order or partitioning and a mean that lands on a band bound
+scores that band. Only values outside that type's range (1e12 and more) are summed as doubles. One aggregation computes all six means with conditional sums (a static
 pivot), which is a single shuffle and a single state operator on a stream.
 
 All functions accept batch or streaming DataFrames.
@@ -10,13 +10,13 @@ All functions accept batch or streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import spec
 from wardflow.functions import scoring as S
 
-EXACT = "decimal(18,6)"
+EXACT = "decimal(28,16)"
 
 WINDOW_VITALS_COLUMNS = (
     "patient_id", "window_start", "window_end", "readings", *spec.VITALS,
@@ -27,6 +27,19 @@ SCORE_COLUMNS = (
 )
 
 
+def exact_sums(value: Column, name: str) -> list[Column]:
+    """Aggregates behind :func:`exact_mean`: the exact sum, and that of values too large for it."""
+    exact = value.try_cast(EXACT)
+    return [F.sum(exact).alias(f"_sum{name}"), F.sum(F.when(exact.isNull(), value)).alias(f"_far{name}")]
+
+
+def exact_mean(name: str, count: str) -> Column:
+    """Mean of the values summed by :func:`exact_sums` (null without values)."""
+    exact, far = F.col(f"_sum{name}").cast("double"), F.col(f"_far{name}")
+    total = F.when(far.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + far)
+    return F.when(F.col(count) > 0, total / F.col(count))
+
+
 def _window(time_col: str, duration: str):
     return F.window(F.col(time_col), duration)
 
@@ -38,14 +51,14 @@ def window_means(readings: DataFrame, time_col: str = "event_time",
         "patient_id", _window(time_col, duration).alias("window"), "vital_type"
     ).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum(F.col("value").cast(EXACT)).alias("_sum"),
+        *exact_sums(F.col("value"), ""),
     )
     return agg.select(
         "patient_id",
         F.col("window.start").alias("window_start"),
         "vital_type",
         "readings",
-        (F.col("_sum").cast("double") / F.col("readings")).alias("mean"),
+        exact_mean("", "readings").alias("mean"),
     )
 
 
@@ -54,7 +67,7 @@ def vital_sum_aggs() -> list:
     aggs = [F.count(F.lit(1)).alias("readings")]
     for v in spec.VITALS:
         is_v = F.col("vital_type") == F.lit(v)
-        aggs.append(F.sum(F.when(is_v, F.col("value").cast(EXACT))).alias(f"_sum_{v}"))
+        aggs += exact_sums(F.when(is_v, F.col("value")), f"_{v}")
         aggs.append(F.count(F.when(is_v, F.lit(1))).alias(f"_n_{v}"))
     return aggs
 
@@ -69,7 +82,7 @@ def window_sums(readings: DataFrame, time_col: str = "event_time",
 
 def _means() -> list:
     return [
-        F.when(F.col(f"_n_{v}") > 0, F.col(f"_sum_{v}").cast("double") / F.col(f"_n_{v}")).alias(v)
+        exact_mean(f"_{v}", f"_n_{v}").alias(v)
         for v in spec.VITALS
     ]
 

@@ -7,6 +7,8 @@ overwrite, so re-running a job on the same input replaces its partitions instead
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,17 @@ def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return written.drop("window_date")
 
 
+def _append_new(df: DataFrame, path: str, key: list[str], partition: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
+    stored = sinks.read_log(df.sparkSession, path)
+    if stored is not None:
+        known = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
+        same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(known[f"_{k}"]) for k in key])
+        df = df.join(known, same, "left_anti")
+    df.repartitionByRange(partition, *key).sortWithinPartitions(partition, *key) \
+        .write.mode("append").partitionBy(partition).parquet(path)
+
+
 # loads ------------------------------------------------------------------------------------------
 
 def load_patients(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -93,16 +106,17 @@ def load_patients(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def load_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load valid, de-duplicated readings partitioned by date; invalid rows go to rejects."""
+    """Add valid, de-duplicated readings to the history, partitioned by date; invalid rows go to
+    rejects. Readings and rejects that are already stored are not added again."""
     out = _out(spark, out_dir, "load-readings")
     history = read_table(spark, base_dir, "vital_signs")
     patients = read_table(spark, base_dir, "patients")
-    _overwrite(R.clean_history(history, patients).sortWithinPartitions("patient_id", "recorded_at"),
-               f"{out}/vital_signs", ("recorded_date",))
+    clean = R.clean_history(history, patients)
+    _append_new(clean, f"{out}/vital_signs", ["patient_id", "vital_type", "recorded_at", "value"], "recorded_date")
     rejects = R.history_rejects(history, patients).withColumn(
         "recorded_date", T.utc_date(F.col("recorded_at"))
     )
-    _overwrite(rejects, f"{out}/vital_signs_rejected", ("recorded_date",))
+    _append_new(rejects, f"{out}/vital_signs_rejected", ["id"], "recorded_date")
     return spark.read.parquet(f"{out}/vital_signs").select(*R.HISTORY_COLUMNS, "recorded_date")
 
 
@@ -122,12 +136,12 @@ def patient_vitals_timeline(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def message_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every rejected broker record with its reason to the quarantine table."""
+    """Add every rejected broker record with its reason to the quarantine table, once."""
     out = _out(spark, out_dir, "quarantine")
     rejected = decode.rejected_messages(
         read_table(spark, base_dir, "vital_messages"), read_table(spark, base_dir, "patients")
     )
-    _overwrite(rejected, f"{out}/quarantine", ("reason",))
+    _append_new(rejected, f"{out}/quarantine", ["topic", "partition", "offset"], "reason")
     return spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason", "raw")
 
 

@@ -3,6 +3,8 @@ de-duplication, latest vitals per patient and per-minute ingestion monitoring.""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,6 @@ from wardflow.functions import time as T
 from wardflow.operators import decode
 from wardflow.streaming import sinks
 
-REDELIVERY_WINDOW = "7 days"  # longest broker redelivery delay the de-duplication covers
-
 
 def _await(queries, available_now: bool) -> list[dict]:
     progress = []
@@ -80,64 +80,39 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history")
 
 
-def dedup_stream(records: DataFrame, within: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Per content (equal topic, key and value) and ``within``-long window of broker time: the
-    earliest copy (by broker time, then partition, then offset) and the latest copy's time.
+def first_copies(records: DataFrame) -> DataFrame:
+    """Per content (equal topic, key and value) the earliest copy by broker time, partition, offset."""
+    return records.groupBy("topic", "key", "value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
 
-    ``min(struct(timestamp, partition, offset))`` makes the earliest copy win whatever order the
-    copies are read in; the watermark on broker time evicts a window's state once it has passed.
-    Copies on both sides of a window edge are joined again when the table is read.
-    """
-    return (
-        records.withWatermark("timestamp", within)
-        .groupBy("topic", "key", "value", F.window("timestamp", within).alias("_w"))
-        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
-             F.max("timestamp").alias("_last"))
-    )
 
+def run_dedup(records: DataFrame, root: str, available_now: bool = True) -> list[dict]:
+    """Write each micro-batch's first copies. No state is kept, so a copy may arrive however late."""
+    return _run_partial(records, first_copies, root, "copies", available_now)
+
+
+def read_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """First copies over all micro-batches: ``topic, partition, offset, arrival_time``."""
+    log = sinks.read_log(spark, f"{root}/copies")
+    merged = log.groupBy("topic", "key", "value").agg(F.min("_first").alias("_first"))
+    return merged.select("topic", "_first.partition", "_first.offset",
+                         F.col("_first.timestamp").alias("arrival_time"))
 
-def run_dedup(records: DataFrame, root: str, within: str = REDELIVERY_WINDOW,
-              available_now: bool = True) -> list[dict]:
+
+def _run_partial(records: DataFrame, reduce: Callable[[DataFrame], DataFrame], root: str, name: str,
+                 available_now: bool) -> list[dict]:
+    """Stream ``records`` into ``root/name``: every micro-batch is reduced on its own and written under
+    its id, for the reader to merge."""
+    writer = RevisionWriter(f"{root}/{name}")
     w = (
-        dedup_stream(records, within).writeStream.outputMode("update")
-        .foreachBatch(RevisionWriter(f"{root}/copies"))
-        .option("checkpointLocation", f"{root}/_checkpoints/dedup")
+        records.writeStream.foreachBatch(lambda batch, batch_id: writer(reduce(batch), batch_id))
+        .option("checkpointLocation", f"{root}/_checkpoints/{name}")
     )
     if available_now:
         w = w.trigger(availableNow=True)
     return _await([w.start()], available_now)
 
 
-def read_dedup(spark: SparkSession, root: str, within: str = REDELIVERY_WINDOW) -> DataFrame:
-    """First copies kept by the de-duplication stream: ``topic, partition, offset, arrival_time``.
-
-    The newest revision of each (content, window) is taken; then the windows of one content are
-    chained with a session window: a window joins the previous one when its first copy arrived
-    within ``within`` of the previous window's last copy, and each chain keeps its earliest copy.
-    """
-    log = sinks.read_log(spark, f"{root}/copies")
-    current = sinks.newest_revision(log, ["topic", "key", "value", "_w"])
-    within_us = int(duration_micros(within))
-    span = F.concat(
-        (F.unix_micros("_last") - F.unix_micros("_first.timestamp") + F.lit(within_us)).cast("string"),
-        F.lit(" microseconds"),
-    )
-    merged = current.groupBy(
-        "topic", "key", "value", F.session_window(F.col("_first.timestamp"), span).alias("_m")
-    ).agg(F.min("_first").alias("_first"))
-    return merged.select(
-        "topic", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
-        F.col("_first.timestamp").alias("arrival_time"),
-    )
-
-
-def duration_micros(text: str) -> int:
-    """Microseconds of a duration such as ``3 days`` or ``90 minutes``."""
-    n, unit = text.split()
-    per = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6, "day": 86400 * 10**6}
-    return int(n) * per[unit.rstrip("s")]
-
-
 def latest_vitals_stream(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Per patient and vital: newest reading (event time, then arrival order) and reading count."""
     acc = decode.accepted_readings(records, patients)
@@ -175,36 +150,26 @@ def read_latest_vitals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def monitor_stream(records: DataFrame, patients: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Per topic, arrival minute and accepted patient: records received and rejected.
-
-    Keeping the accepted patient in the key makes the distinct-patient count of a minute exact
-    (a count of keys), with state evicted by a watermark on broker time.
-    """
-    c = decode.classify_messages(records, patients).withWatermark("arrival_time", watermark)
+def minute_counts(classified: DataFrame) -> DataFrame:
+    """Per topic, arrival minute and accepted patient: records received and rejected."""
     pid = F.when(F.col("reason").isNull(), F.col("patient_id")).alias("accepted_patient")
-    return c.groupBy("topic", F.window("arrival_time", "1 minute").alias("minute"), pid).agg(
+    return classified.groupBy("topic", F.date_trunc("minute", "arrival_time").alias("minute_start"), pid).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
     )
 
 
 def run_monitor(records: DataFrame, patients: DataFrame, root: str, available_now: bool = True) -> list[dict]:
-    w = (
-        monitor_stream(records, patients).writeStream.outputMode("update")
-        .foreachBatch(RevisionWriter(f"{root}/monitor"))
-        .option("checkpointLocation", f"{root}/_checkpoints/monitor")
-    )
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return _await([w.start()], available_now)
+    """Write each micro-batch's counts. No state is kept, so records of a lagging partition count too."""
+    return _run_partial(decode.classify_messages(records, patients), minute_counts, root, "monitor", available_now)
 
 
 def read_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and minute: messages, rejected, distinct accepted patients."""
     log = sinks.read_log(spark, f"{root}/monitor")
-    current = sinks.newest_revision(log, ["topic", "minute", "accepted_patient"])
-    return current.groupBy("topic", F.col("minute.start").alias("minute_start")).agg(
+    by_patient = log.groupBy("topic", "minute_start", "accepted_patient").agg(
+        F.sum("messages").alias("messages"), F.sum("rejected").alias("rejected"))
+    return by_patient.groupBy("topic", "minute_start").agg(
         F.sum("messages").cast("long").alias("messages"),
         F.sum("rejected").cast("long").alias("rejected"),
         F.count("accepted_patient").cast("long").alias("patients"),

@@ -39,8 +39,7 @@ def scored_stream(records: DataFrame, patients: DataFrame | None = None,
                   watermark: str | None = spec.WATERMARK) -> DataFrame:
     """Streaming DataFrame of scored patient windows (the columns of the score table).
 
-    With ``patients`` the readings are semi-joined to the registry inside the stream; the
-    scoring job passes none and filters the (much fewer) changed windows per micro-batch.
+    With ``patients`` only readings of registered patients count, for the watermark too.
     """
     readings = decode.valid_readings(records)
     if patients is not None:
@@ -63,14 +62,11 @@ class ScoreAndAlertWriter:
     number of batches the stream has run, and a replayed batch replaces its own partitions.
     """
 
-    def __init__(self, root: str, patients: DataFrame | None = None):
+    def __init__(self, root: str):
         self.scores_root = f"{root}/scores"
         self.alerts_root = f"{root}/alerts"
-        self.patients = patients
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.patients is not None:
-            batch = decode.keep_registered(batch, self.patients)
         batch = batch.withColumn("window_date", T.utc_date(F.col("window_start"))).persist()
         try:
             if batch.isEmpty():
@@ -120,10 +116,11 @@ def start_scoring(
     if mode not in ("update", "append", "complete"):
         raise ValueError(f"unknown output mode {mode!r}")
     checkpoint = f"{root}/_checkpoints"
-    scored = scored_stream(records, None, watermark)
+    # registration is checked before the watermark: an unregistered device must not move it
+    scored = scored_stream(records, patients, watermark)
     writer = (
         scored.writeStream.outputMode(mode)
-        .foreachBatch(ScoreAndAlertWriter(root, patients))
+        .foreachBatch(ScoreAndAlertWriter(root))
         .option("checkpointLocation", f"{checkpoint}/scores")
     )
     if available_now:
