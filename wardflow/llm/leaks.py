@@ -9,7 +9,6 @@ words (the whole item, if shorter) of which AGREE are the same in the same place
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,8 +111,3 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     return map_arrow(rows, run, "id long, place long, item_id long, matched long") \
         .groupBy(F.col("id").alias("doc_id"), "item_id") \
         .agg(F.max("matched").alias("matched_words"), F.min("place").alias("first_word"))
-
-
-def least_match(item_words: int) -> int:
-    """Agreeing words that a stretch needs for an item of so many words."""
-    return math.ceil(AGREE * min(item_words, WINDOW))

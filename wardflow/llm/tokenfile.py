@@ -8,7 +8,6 @@ and its words, so blocks decode on their own and without loops over ids.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -152,8 +151,3 @@ def read(spark: SparkSession, target: str) -> DataFrame:
 def checksums(ids: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``ids_crc32``, the unsigned CRC-32 of the packed ids."""
     return ids.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-
-
-def crc32_of(ids: list[int]) -> int:
-    """The checksum of a plain list of ids, as :func:`checksums` gives it."""
-    return zlib.crc32(np.array(ids, "<u4").tobytes())

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import staged
@@ -24,7 +24,7 @@ VECTORS, QUERIES = 4096, 1024
 LEVELS = 5
 #: Processing stops early once this share of a block, or less, can still be among the best.
 POSSIBLE = 0.02
-_BLOCK = "ids binary, vectors binary, width int, span int"
+_BLOCK = "ids binary, vectors binary, width int"
 
 
 class Index:
@@ -78,8 +78,8 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
                 own = np.flatnonzero(widths == width)
                 block = flat[starts[own][:, None] + np.arange(width)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[own].tobytes()]), pa.array([block.tobytes()]), pa.array([width], pa.int32()),
-                     pa.array([len(own)], pa.int32())], names=["ids", "vectors", "width", "span"])
+                    [pa.array([ids[own].tobytes()]), pa.array([block.tobytes()]), pa.array([width], pa.int32())],
+                    names=["ids", "vectors", "width"])
 
     return rows.mapInArrow(run, _BLOCK)
 
@@ -98,9 +98,8 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 5, id_col: str = "ve
         .where(F.col("vec_id").isNotNull() & F.col("v").isNotNull()
                & F.forall("v", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)))
     clean = staged(clean.groupBy("vec_id").agg(F.min("v").alias("v")), "vectors")
-    asked = staged(_blocks(clean.where(queries), QUERIES), "queries") \
-        .withColumn("block", F.monotonically_increasing_id())
-    asked = staged(asked, "queries")
+    asked = staged(_blocks(clean.where(queries), QUERIES)
+                   .withColumn("block", F.monotonically_increasing_id()), "queries")
     # block numbers only: one for each QUERIES queries
     numbers = F.lit([r.block for r in asked.select("block").collect()]).cast("array<long>")
     stored = staged(_blocks(clean, VECTORS), "index")
@@ -121,11 +120,5 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 5, id_col: str = "ve
 
     found = pairs.select("width", "ids", "vectors", "q_ids", "q_vectors") \
         .mapInArrow(run, "query_id long, vec_id long, score long")
-    ordered = F.row_number().over(_by_score())
+    ordered = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", ordered).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _by_score():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

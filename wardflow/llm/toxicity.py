@@ -196,14 +196,13 @@ def toxicity_scores(docs: DataFrame, model: Model, threshold: float = 0.7, id_co
     Null and empty texts get the score of a run without any evidence. Rows are independent; other
     columns are ignored.
     """
-    weights = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for lo, hi in slices(texts):
-                score = weights.scores(texts[lo:hi], known)
+                score = model.scores(texts[lo:hi], known)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), batch.column(1).slice(lo, hi - lo), pa.array(score),
                      pa.array((score >= threshold).astype(np.int32))],
