@@ -4,6 +4,10 @@ Paragraphs are lines. Their word-shingle sets are MinHashed, and runs of minima
 buckets; 12 bands of 3 miss a pair at similarity 0.8 with odds of 2 in 10,000. In a bucket, each paragraph
 is compared exactly with the best-connected one, and the recorded differences decide links that bypass
 it. Connected paragraphs form a cluster, of which the first occurrence stays.
+
+A passage may also repeat inside longer paragraphs or across line breaks. Such passages are found from
+runs of PIECE words at places that the words themselves choose: in every STRIDE adjacent places, the run of
+least hash. Two documents that share PIECE + STRIDE - 1 words or more thus always share a chosen run.
 """
 
 from __future__ import annotations
@@ -12,17 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import components
 from wardflow.llm.neardup import buckets, bypassing, compared, with_hub
-from wardflow.llm.shingles import mix, set_id, shingle_set
+from wardflow.llm.shingles import mix, set_id, shingle_set, word_hashes
 from wardflow.llm.tables import map_arrow, slices, staged, text_rows
 
 BANDS, ROWS = 12, 3
 #: Shorter paragraphs (headings, licence lines, phrases) may repeat freely.
 MIN_WORDS = 20
+#: Words of a run, a power of two, and places from which one is chosen: shared passages of 51 words or more
+#: are always found.
+PIECE, STRIDE = 32, 20
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,13 +72,71 @@ def paragraphs(docs: DataFrame, width: int, min_words: int) -> DataFrame:
                                 "n_shingles long, bands array<long>")
 
 
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` adjacent values."""
+    step = 1
+    while 2 * step <= width:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return pick(values[: len(values) - (width - step)], values[width - step:])
+
+
+def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of a text's chosen runs, each hash once; none for fewer than PIECE words."""
+    if len(words) < PIECE:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    runs, step = words, 1
+    while step < PIECE:
+        runs = mix(runs[:-step]) + runs[step:]
+        step *= 2
+    width = min(STRIDE, len(runs))
+    least = np.pad(_sliding(runs, width, np.minimum), width - 1)
+    hashes, places = np.unique(np.where(_sliding(least, width, np.maximum) == runs, runs, 0), return_index=True)
+    return places[hashes > 0], hashes[hashes > 0]
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Position of every word's first character."""
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+    blank = _BLANK[data]
+    at = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    return at if len(data) == len(text) else np.cumsum((data & 0xC0) != 0x80)[at] - 1
+
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """Passages that documents share, wherever they stand: ``doc_id, start, n_words, cluster_id,
+    occurrences, removed``. Overlapping runs form one passage; the smallest document id keeps it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in (0, 1))):
+                places, hashes = chosen_runs(word_hashes(text))
+                if len(places):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(places), doc_id)), pa.array(places), pa.array(word_starts(text)[places]),
+                         pa.array(hashes.view(np.int64))], names=["doc_id", "place", "start", "run"])
+
+    runs = staged(map_arrow(docs, run, "doc_id long, place long, start long, run long"), "runs")
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("occurrences"), F.min("doc_id").alias("cluster_id"),
+                                     F.max("doc_id").alias("last")).where("cluster_id < last")
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    new = F.coalesce(F.col("place") - F.lag("place").over(in_order) > PIECE, F.lit(True))
+    return runs.join(common, "run").withColumn("new", new.cast("int")) \
+        .withColumn("passage", F.sum("new").over(in_order)).groupBy("doc_id", "passage") \
+        .agg(F.min("start").alias("start"), (F.max("place") - F.min("place") + PIECE).alias("n_words"),
+             F.min("cluster_id").alias("cluster_id"), F.max("occurrences").alias("occurrences")) \
+        .drop("passage").withColumn("removed", F.col("doc_id") != F.col("cluster_id"))
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                         percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence of a paragraph that occurs more than once, exactly or nearly.
+    """Every occurrence of a paragraph that occurs more than once, exactly or nearly, and every shared
+    passage.
 
     Returns ``doc_id, line, start, n_words, cluster_id`` (smallest document id of the cluster),
-    ``occurrences`` and ``removed`` (false for the first occurrence by document id and line). Documents
-    without repeated paragraphs do not appear; null and empty texts have none. Rows without an id are
+    ``occurrences`` and ``removed`` (false for the first occurrence by document id and line). Passages of
+    :func:`shared_passages` have no ``line`` and may cover repeated paragraphs. Documents without any
+    repeat do not appear; null and empty texts have none. Rows without an id are
     left out. Other columns are ignored.
     """
     docs = text_rows(docs, id_col, text_col).where("doc_id is not null")
@@ -90,12 +156,13 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                         F.min(F.struct("doc_id", "line")).alias("first")).where("occurrences > 1")
     return rows.join(clusters, "root").select(
         "doc_id", "line", "start", "n_words", F.col("first.doc_id").alias("cluster_id"), "occurrences",
-        (F.struct("doc_id", "line") != F.col("first")).alias("removed"))
+        (F.struct("doc_id", "line") != F.col("first")).alias("removed")) \
+        .unionByName(shared_passages(docs).withColumn("line", F.lit(None).cast("int")))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all rows and columns, without the lines marked ``removed`` in ``repeats``."""
-    gone = repeats.where("removed").groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("_gone"))
+    gone = repeats.where("removed and line is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("_gone"))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
