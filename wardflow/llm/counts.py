@@ -79,7 +79,7 @@ class MergeRanks:
 def counter(path: str) -> Remembered:
     """Words to token counts, by the tokenizer file at ``path``; one per Python worker."""
     ranks = MergeRanks(path)
-    piece = functools.lru_cache(REMEMBERED // 2)(ranks.count)
+    piece = functools.lru_cache(REMEMBERED // 4)(ranks.count)
 
     def count(word: str) -> int:
         if ranks.special and ranks.special.search(word):

@@ -14,8 +14,8 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
-#: Words remembered by one Python worker (about 150 bytes each); the memory is emptied when full.
-REMEMBERED = 200_000
+#: Words in each of the two generations that one Python worker remembers (about 150 bytes a word).
+REMEMBERED = 250_000
 _INNER_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
 #: A space-led word of letters, then punctuation: always two separate pieces for the tokenizer.
@@ -28,20 +28,28 @@ def words(text: str) -> list[str]:
 
 
 class Remembered:
-    """Values of space-led words, computed in bulk by ``compute`` on first sight."""
+    """Values of space-led words, computed in bulk by ``compute`` on first sight.
+
+    When ``limit`` words are known they become the older generation, and the one before is forgotten;
+    a word that is met again moves back, so frequent words stay.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = REMEMBERED):
-        self.compute, self.limit, self.known = compute, limit, {}
+        self.compute, self.limit = compute, limit
+        self.known: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
     def of(self, texts: list[str]) -> Iterator[tuple[object, Iterable]]:
         """For each text, the value of its first word and those of all others in order."""
         cut = [words(t) for t in texts]
         heads = self.compute([x.pop(0) for x in cut])
         wanted = set().union(*cut)
-        new = list(wanted - self.known.keys())
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = list(wanted)
+        missing = wanted - self.known.keys()
+        if len(self.known) + len(missing) > self.limit:
+            self.older, self.known, missing = self.known, {}, wanted
+        back = missing & self.older.keys()
+        self.known.update((x, self.older[x]) for x in back)
+        new = list(missing - back)
         self.known.update(zip(new, self.compute([" " + x for x in new])))
         return ((head, map(self.known.__getitem__, rest)) for head, rest in zip(heads, cut))
 
@@ -68,7 +76,7 @@ def encoder(path: str) -> Remembered:
     tokenizer = Tokenizer.from_file(path)
     merge, letters = tokenizer.model.tokenize, byte_letters()
 
-    @functools.lru_cache(REMEMBERED // 2)
+    @functools.lru_cache(REMEMBERED // 4)
     def piece(word: str) -> bytes:
         spelled = word.encode().decode("latin-1").translate(letters)
         return array("I", [t.id for t in merge(spelled)]).tobytes()
