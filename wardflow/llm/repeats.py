@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.components import components
 from wardflow.llm.neardup import buckets, bypassing, compared, with_hub
-from wardflow.llm.shingles import mix, set_id, shingle_set, word_hashes
+from wardflow.llm.shingles import mix, set_id, shingle_hashes, word_hashes
 from wardflow.llm.tables import map_arrow, slices, staged, text_rows
 
 BANDS, ROWS = 12, 3
@@ -36,6 +36,8 @@ _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash bucket keys of non-empty hash sets, BANDS for each."""
+    if not sets:
+        return np.empty((0, BANDS), np.int64)
     flat = np.concatenate(sets)
     first = np.cumsum([0, *map(len, sets[:-1])])
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64)[:, None], (BANDS, len(sets))).copy()
@@ -45,33 +47,6 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.T.astype(np.int64)
 
 
-def paragraphs(docs: DataFrame, width: int, min_words: int) -> DataFrame:
-    """Long paragraphs: document, line number, first character, words, set id, size and bucket keys."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = (batch.column(c).to_pylist() for c in (0, 1))
-            for lo, hi in slices(texts):
-                rows, sets = [], []
-                for doc_id, text in zip(ids[lo:hi], texts[lo:hi]):
-                    at = 0
-                    for line, part in enumerate(text.split("\n")):
-                        words = len(part.split()) if len(part) >= 2 * min_words - 1 else 0
-                        if words >= min_words:
-                            sets.append(shingle_set(part, width))
-                            rows.append((doc_id, line, at, words, set_id(sets[-1]), len(sets[-1])))
-                        at += len(part) + 1
-                if rows:
-                    types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(c, t) for c, t in zip(zip(*rows), types)),
-                         pa.array(list(band_keys(sets)), pa.list_(pa.int64()))],
-                        names=["doc_id", "line", "start", "n_words", "node", "n_shingles", "bands"])
-
-    return map_arrow(docs, run, "doc_id long, line int, start long, n_words long, node long, "
-                                "n_shingles long, bands array<long>")
-
-
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` adjacent values."""
     step = 1
@@ -103,20 +78,46 @@ def word_starts(text: str) -> np.ndarray:
     return at if len(data) == len(text) else np.cumsum((data & 0xC0) != 0x80)[at] - 1
 
 
-def shared_passages(docs: DataFrame) -> DataFrame:
-    """Passages that documents share, wherever they stand: ``doc_id, start, n_words, cluster_id,
-    occurrences, removed``. Overlapping runs form one passage; the smallest document id keeps it."""
+def paragraphs(docs: DataFrame, width: int, min_words: int) -> DataFrame:
+    """Long paragraphs: document, line number, first character, words, set id, size and bucket keys. One
+    more row for each document, without a line, lists its chosen runs: word places, first characters, hashes."""
+    types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 4
+    names = ["doc_id", "line", "start", "n_words", "node", "n_shingles", "places", "starts", "runs", "bands"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in (0, 1))):
-                places, hashes = chosen_runs(word_hashes(text))
-                if len(places):
+            ids, texts = (batch.column(c).to_pylist() for c in (0, 1))
+            for lo, hi in slices(texts):
+                rows, sets = [], []
+                for doc_id, text in zip(ids[lo:hi], texts[lo:hi]):
+                    words, starts = word_hashes(text), word_starts(text)
+                    lines = np.cumsum([0, *(len(part) + 1 for part in text.split("\n"))])
+                    edges = np.searchsorted(starts, lines)
+                    for line in np.flatnonzero(np.diff(edges) >= min_words).tolist():
+                        first, end = edges[line], edges[line + 1]
+                        sets.append(np.unique(shingle_hashes(words[first:end], width)))
+                        rows.append((doc_id, line, lines[line], end - first, set_id(sets[-1]), len(sets[-1]),
+                                     None, None, None))
+                    places, hashes = chosen_runs(words)
+                    if len(places):
+                        sets.append(None)
+                        rows.append((doc_id, *[None] * 5, places, starts[places], hashes.view(np.int64)))
+                if rows:
+                    keys = iter(band_keys([s for s in sets if s is not None]))
+                    bands = [None if s is None else next(keys) for s in sets]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(places), doc_id)), pa.array(places), pa.array(word_starts(text)[places]),
-                         pa.array(hashes.view(np.int64))], names=["doc_id", "place", "start", "run"])
+                        [pa.array(c, t) for c, t in zip([*zip(*rows), bands], types)], names=names)
+
+    return map_arrow(docs, run, "doc_id long, line int, start long, n_words long, node long, n_shingles long, "
+                                "places array<long>, starts array<long>, runs array<long>, bands array<long>")
+
 
-    runs = staged(map_arrow(docs, run, "doc_id long, place long, start long, run long"), "runs")
+def shared_passages(found: DataFrame) -> DataFrame:
+    """Passages that documents share, wherever they stand, from the runs that :func:`paragraphs` lists:
+    ``doc_id, start, n_words, cluster_id, occurrences, removed``. Overlapping runs form one passage; the
+    smallest document id keeps it."""
+    runs = found.where("line is null").select("doc_id", F.inline(F.arrays_zip("places", "starts", "runs"))) \
+        .toDF("doc_id", "place", "start", "run")
     common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("occurrences"), F.min("doc_id").alias("cluster_id"),
                                      F.max("doc_id").alias("last")).where("cluster_id < last")
     in_order = Window.partitionBy("doc_id").orderBy("place")
@@ -140,7 +141,8 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     left out. Other columns are ignored.
     """
     docs = text_rows(docs, id_col, text_col).where("doc_id is not null")
-    found = staged(paragraphs(docs, width, min_words), "paragraphs")
+    read = staged(paragraphs(docs, width, min_words), "paragraphs")
+    found = read.where("line is not null").drop("places", "starts", "runs")
     classes = staged(found.groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("doc_id"),
                                                F.first("bands").alias("bands")), "paragraph_classes")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n"))) \
@@ -157,12 +159,14 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return rows.join(clusters, "root").select(
         "doc_id", "line", "start", "n_words", F.col("first.doc_id").alias("cluster_id"), "occurrences",
         (F.struct("doc_id", "line") != F.col("first")).alias("removed")) \
-        .unionByName(shared_passages(docs).withColumn("line", F.lit(None).cast("int")))
+        .unionByName(shared_passages(read).withColumn("line", F.lit(None).cast("int")))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs``, all rows and columns, without the lines marked ``removed`` in ``repeats``."""
-    gone = repeats.where("removed and line is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line").alias("_gone"))
+    """``docs``, all rows and columns, without the lines marked ``removed`` in ``repeats``. Shared passages
+    inside other lines stay."""
+    gone = repeats.where("removed and line is not null").groupBy(F.col("doc_id").alias(id_col)) \
+        .agg(F.collect_set("line").alias("_gone"))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
