@@ -59,7 +59,27 @@ def test_repeated_paragraphs(spark):
             (2, lines[3]), (3, None), (4, "short line\nshort line"), (5, f"\n{' '.join(passage)}"), (None, lines[3])]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, line int")
     found = repeats.repeated_paragraphs(docs)
-    got = {(r.doc_id, r.line, r.cluster_id, r.occurrences, r.removed) for r in found.collect()}
+    got = {(r.doc_id, r.line, r.cluster_id, r.occurrences, r.removed) for r in found.where("line is not null").collect()}
     assert got == {(0, 1, 0, 3, False), (1, 0, 0, 3, True), (5, 1, 0, 3, True)}
+    assert {r.doc_id for r in found.where("line is null").collect()} >= {0, 5}
     texts = {r.doc_id: r.text for r in repeats.without_repeats(docs, found).collect()}
     assert texts[0] == rows[0][1] and texts[1] == lines[2] and texts[5] == "" and texts[3] is None
+
+
+def test_passages_inside_longer_lines(spark):
+    rng = random.Random(9)
+    rows = []
+    for pair in range(20):
+        passage = words(rng, 51)
+        passage[20] += "\u00e9"
+        for k in (0, 1):
+            inside = " ".join(passage[:25 + 9 * k]) + "\n " + " ".join(passage[25 + 9 * k:])
+            rows.append((2 * pair + k, f"{' '.join(words(rng, 70 + 40 * k))} {inside} {' '.join(words(rng, 90))}"))
+    rows += [(100, " ".join(words(rng, 300))), (101, "same " * 500), (102, "  ")]
+    found = repeats.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(40))
+    texts = dict(rows)
+    for r in found:
+        passage = texts[r.doc_id][r.start:].split()[:r.n_words]
+        assert r.cluster_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1)
+        assert " ".join(passage) in " ".join(texts[r.doc_id ^ 1].split())
