@@ -13,7 +13,6 @@ slot: scoring adds up numbers, and each Python worker scores a distinct word onc
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,11 +36,26 @@ REMEMBERED = 150_000
 _MARKS = ".,;:!?\"'()[]{}<>|*#$%&_-"
 
 
-def slots(word: str) -> list[int]:
-    """Table slots of a word's character n-grams (ends marked) and of the whole word."""
-    data = f"<{word}>".encode("utf-8", "surrogatepass")
-    return [zlib.crc32(data) % SLOTS,
-            *(zlib.crc32(data[i:i + n]) % SLOTS for n in GRAMS for i in range(len(data) - n + 1))]
+def slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Table slots of all words' character n-grams (ends marked) and of the whole words, word after word,
+    and how many slots each word has."""
+    data = [f"<{word}>".encode("utf-8", "surrogatepass") for word in words]
+    sizes = np.array([len(d) for d in data], np.int64)
+    last = np.cumsum(sizes)
+    letters = np.frombuffer(b"".join(data) + bytes(max(GRAMS)), np.uint8).astype(np.uint32)
+    count = len(letters) - max(GRAMS)
+    left = np.repeat(last, sizes) - np.arange(count)  # letters from here to the word's end
+    table = np.zeros((count, 1 + len(GRAMS)), np.int32)
+    used = np.zeros(table.shape, bool)
+    table[last - sizes, 0] = [zlib.crc32(d) % SLOTS for d in data]
+    used[last - sizes, 0] = True
+    for k, n in enumerate(GRAMS, 1):
+        gram = np.full(count, n, np.uint32)
+        for i in range(n):
+            gram = (gram ^ letters[i: i + count]) * np.uint32(0x01000193)
+        table[:, k] = (gram ^ gram >> np.uint32(15)) % np.uint32(SLOTS)
+        used[:, k] = left >= n
+    return table[used], np.add.reduceat(used.sum(1), last - sizes)
 
 
 def tokens(text: str) -> list[str]:
@@ -76,9 +90,14 @@ class Model:
     weights: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        word = bare(word)
-        return float(self.weights[slots(word)].mean()) if word else 0.0
+    def words(self, words: list[str]) -> list[float]:
+        """Each word's mean over its slots; 0 for words of punctuation only."""
+        if not words:
+            return []
+        words = [bare(w) for w in words]
+        slot, sizes = slots(words)
+        means = np.add.reduceat(self.weights[slot], np.cumsum(sizes) - sizes, dtype=np.float64) / sizes
+        return np.where([bool(w) for w in words], means, 0.0).tolist()
 
     def scores(self, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
         """Probability of toxicity of every text. ``known`` keeps word values between calls."""
@@ -86,7 +105,8 @@ class Model:
         distinct = set().union(*words)
         if len(known) + len(distinct) > REMEMBERED:
             known.clear()
-        known.update((w, self.word(w)) for w in distinct - known.keys())
+        new = list(distinct - known.keys())
+        known.update(zip(new, self.words(new)))
         sizes = np.array([len(w) for w in words], np.int64)
         odds = np.zeros(len(texts))
         if distinct:
@@ -106,14 +126,9 @@ def train(texts: list[str], toxic: np.ndarray) -> Model:
     index = {w: i for i, w in enumerate(dict.fromkeys(w for d in docs for w in d))}
     sequence = np.fromiter((index[w] for d in docs for w in d), np.int64)
     sizes = np.array([len(d) for d in docs])
-    flat, lengths = array("i"), array("i")
-    for word in index:
-        own = slots(word)
-        flat.extend(own)
-        lengths.append(len(own))
-    gram_sizes = np.array(lengths, np.int64)
+    flat, gram_sizes = slots(list(index))
     gram_first = np.cumsum(gram_sizes) - gram_sizes
-    used_slots, gram = np.unique(np.array(flat), return_inverse=True)
+    used_slots, gram = np.unique(flat, return_inverse=True)
     evidence, shared = _evidence(sequence, sizes, toxic, gram, gram_sizes, len(used_slots))
 
     softmax = np.random.default_rng(7).normal(0, 0.5, (SIZE, 2)).astype(np.float32)
