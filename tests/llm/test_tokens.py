@@ -85,3 +85,18 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert packing.pack(empty, tokenizer_path()).count() == 0
     assert counts.token_counts(empty, tokenizer_path()).count() == 0
+
+
+def test_packing_hands_on_few_bins_and_still_merges_them(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OPEN", 2)
+    docs = spark.createDataFrame([(i, "word " * (30 + 7 * (i % 9))) for i in range(400)], "doc_id long, text string")
+    rows = packing.pack(docs.repartition(20), tokenizer_path(), capacity=256).collect()
+    by_sequence = defaultdict(list)
+    for r in rows:
+        by_sequence[r.sequence_id].append((r.offset, r.length))
+    assert len(rows) == 400
+    for placed in by_sequence.values():
+        ends = [0, *(offset + length for offset, length in sorted(placed))]
+        assert [offset for offset, _ in sorted(placed)] == ends[:-1] and ends[-1] <= 256
+    # no two sequences fit together, but for those that one partition at most left open
+    assert sum(sum(n for _, n in placed) <= 128 for placed in by_sequence.values()) <= 1

@@ -1,8 +1,9 @@
 """Best-fit packing of tokenised documents into training sequences, by a tree of residual merges.
 
 Every partition packs its own pieces best-fit (longest first). Bins that are nearly full are final.
-The others become items themselves: fewer, larger partitions pack them again, level by level, until
-one small partition is left. Only lengths and ids travel; no level sees all pieces.
+The others become items themselves: fewer partitions pack them again, level by level, until one is left.
+Two bins only merge if one of them is at most half full, and a best-fit partition has one such bin at
+most. So each partition hands on its OPEN emptiest bins and no more, whatever the size of the input.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardflow.llm.tables import map_arrow, slices, staged, text_rows
 from wardflow.llm.tokens import token_ids
@@ -23,6 +25,7 @@ from wardflow.llm.tokens import token_ids
 #: partitions than the one before.
 FREE_SHARE = 1 / 128
 FAN_IN = 8
+OPEN = 4096
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,19 +83,26 @@ def pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
 
 
 def _packed(items: DataFrame, capacity: int, level: int) -> DataFrame:
-    """Each partition's ``(item, length)`` rows packed on their own: ``item, bin, place, filled``."""
+    """Each partition's items packed on their own, by their ``length``: all columns, with ``bin``, ``place``
+    and ``left``, which is the bin's fill on the first item of each bin that goes to the next level."""
+    final = int(capacity * (1 - FREE_SHARE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if table:
-            item, length = (np.concatenate(x) for x in zip(*table))
-            bins, places, filled = best_fit(length, capacity)
+        found = list(batches)
+        if found:
+            rows = pa.Table.from_batches(found)
+            bins, places, filled = best_fit(rows.column("length").to_numpy(), capacity)
+            emptiest = np.argsort(filled, kind="stable")[:OPEN]
+            is_open = np.zeros(len(filled), bool)
+            is_open[emptiest[filled[emptiest] < final]] = True
             first = (level << 56) + (TaskContext.get().partitionId() << 32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (item, bins + first, places, filled[bins])],
-                names=["item", "bin", "place", "filled"])
+            left = pa.array(filled[bins], mask=~(is_open[bins] & (places == 0)))
+            for name, column in ("bin", pa.array(bins + first)), ("place", pa.array(places)), ("left", left):
+                rows = rows.append_column(name, column)
+            yield from rows.to_batches()
 
-    return items.select("item", "length").mapInArrow(run, "item long, bin long, place long, filled long")
+    schema = T.StructType([*items.schema, *(T.StructField(n, T.LongType()) for n in ("bin", "place", "left"))])
+    return items.mapInArrow(run, schema)
 
 
 def pack(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 0,
@@ -103,21 +113,19 @@ def pack(docs: DataFrame, path: str, capacity: int = 2048, end_id: int = 0,
     sequence follow each other without gaps. Null and empty texts are a lone end token. Rows that
     share an id are packed separately, and an empty table gives an empty result.
     """
-    rows = staged(pieces(text_rows(docs, id_col, text_col), path, capacity, end_id)
-                  .withColumn("item", F.monotonically_increasing_id()), "pieces")
-    done = int(capacity * (1 - FREE_SHARE))
-    level, parts = 0, rows.rdd.getNumPartitions()
-    packed = staged(_packed(rows, capacity, level), "bins")
-    where = packed.select("item", F.col("bin").alias("sequence_id"), F.col("place").alias("offset"))
+    rows = staged(_packed(pieces(text_rows(docs, id_col, text_col), path, capacity, end_id), capacity, 0), "pieces")
+    levels = [rows]
+    parts = rows.select(F.shiftright("bin", 32)).distinct().count()
     while parts > 1:
         parts = -(-parts // FAN_IN)
-        level += 1
-        open_bins = packed.where((F.col("place") == 0) & (F.col("filled") < done)) \
-            .select(F.col("bin").alias("item"), F.col("filled").alias("length"))
-        packed = staged(_packed(open_bins.repartition(parts, "item"), capacity, level), "bins")
-        moved = packed.select(F.col("item").alias("sequence_id"), "bin", "place")
-        where = where.join(moved, "sequence_id", "left").select(
-            "item", F.coalesce("bin", "sequence_id").alias("sequence_id"),
-            (F.col("offset") + F.coalesce("place", F.lit(0))).alias("offset"))
-    return rows.join(where, "item").select("doc_id", "piece", "start", "length", "ids_crc32",
-                                           "sequence_id", "offset")
+        items = levels[-1].where("left is not null").select(F.col("bin").alias("item"), F.col("left").alias("length"))
+        levels.append(staged(_packed(items.repartition(parts, "item"), capacity, len(levels)), "bins"))
+    # from the last level down: the sequence of each bin that was handed on, and where the bin begins in it
+    moved = rows.sparkSession.createDataFrame([], "bin long, sequence_id long, shift long")
+    for level in reversed(levels):
+        placed = level.join(moved, "bin", "left").withColumns({
+            "sequence_id": F.coalesce("sequence_id", "bin"), "offset": F.col("place") + F.coalesce("shift", F.lit(0))})
+        if level is not rows:
+            moved = staged(placed.select(F.col("item").alias("bin"), "sequence_id", F.col("offset").alias("shift")),
+                           "moved")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

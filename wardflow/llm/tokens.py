@@ -78,7 +78,8 @@ def encoder(path: str) -> Remembered:
 
     @functools.lru_cache(REMEMBERED // 4)
     def piece(word: str) -> bytes:
-        spelled = word.encode().decode("latin-1").translate(letters)
+        spelled = word.replace(" ", letters[32]) if word.isascii() \
+            else word.encode().decode("latin-1").translate(letters)
         return array("I", [t.id for t in merge(spelled)]).tobytes()
 
     def compute(new: list[str]) -> list[bytes]:
