@@ -13,13 +13,18 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
+
+import numpy as np
 
 #: Words in each of the two generations that one Python worker remembers (about 150 bytes a word).
 REMEMBERED = 250_000
 _INNER_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
-#: A space-led word of letters, then punctuation: always two separate pieces for the tokenizer.
-_PLAIN = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: A space-led word of letters, then punctuation: two pieces for the tokenizer at most.
+_PLAIN = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*")
+#: Plain words that the merge model reads as one string.
+TOGETHER = 500
 
 
 def words(text: str) -> list[str]:
@@ -67,33 +72,39 @@ def byte_letters() -> dict[int, str]:
 def encoder(path: str) -> Remembered:
     """Words to packed ids, by the tokenizer file at ``path``; one per Python worker.
 
-    Plain words go straight to the file's merge model; whatever may hold digits, contractions,
-    special tokens or other scripts goes through the whole tokenizer.
+    Usually no merge joins a letter to punctuation, or either to a space after it. So plain words go
+    straight to the file's merge model, many in one string, and each token that begins with a space
+    begins a word. Whatever may hold digits, contractions, special tokens or other scripts goes through
+    the whole tokenizer, and so do all words if the file has a merge of that kind.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    merge, letters = tokenizer.model.tokenize, byte_letters()
-
-    @functools.lru_cache(REMEMBERED // 4)
-    def piece(word: str) -> bytes:
-        spelled = word.replace(" ", letters[32]) if word.isascii() \
-            else word.encode().decode("latin-1").translate(letters)
-        return array("I", [t.id for t in merge(spelled)]).tobytes()
+    merges, letters = Tokenizer(tokenizer.model), byte_letters()
+    space = letters[32]
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    leads = np.zeros(1 + max(vocabulary.values()), bool)
+    leads[[i for token, i in vocabulary.items() if token[0] == space]] = True
+    accented = f"{letters[0xC3]}."  # the two bytes of an accented letter
+    across = re.compile(rf"(?:[!-~]|{accented}){space}|(?:[A-Za-z]|{accented})[!-/:-@\[-`{{-~]")
+    separate = not any(map(across.search, vocabulary))
+
+    def plain(new: list[str]) -> list[bytes]:
+        spelled = ["".join(new[i: i + TOGETHER]) for i in range(0, len(new), TOGETHER)]
+        spelled = [x.replace(" ", space) if x.isascii() else x.encode().decode("latin-1").translate(letters)
+                   for x in spelled]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in merges.encode_batch_fast(spelled, add_special_tokens=False)])
+        ends = [*(4 * np.flatnonzero(leads[ids])).tolist(), 4 * len(ids)]
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
     def compute(new: list[str]) -> list[bytes]:
-        out: list = [None] * len(new)
-        rest = []
-        for i, word in enumerate(new):
-            if plain := _PLAIN.fullmatch(word):
-                out[i] = piece(plain[1]) + (piece(plain[2]) if plain[2] else b"")
-            else:
-                rest.append(i)
-        found = tokenizer.encode_batch_fast([new[i] for i in rest], add_special_tokens=False)
-        for i, encoding in zip(rest, found):
-            out[i] = array("I", encoding.ids).tobytes()
-        return out
+        is_plain = [separate and _PLAIN.fullmatch(word) is not None for word in new]
+        easy = iter(plain(list(compress(new, is_plain))) if any(is_plain) else ())
+        rest = [word for word, simple in zip(new, is_plain) if not simple]
+        hard = (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(easy if simple else hard) for simple in is_plain]
 
     return Remembered(compute)
 
