@@ -5,10 +5,10 @@ import json
 
 import pytest
 
-from wardflow.operators import decode, windows
+from wardflow.operators import decode, scores, windows
 from wardflow.plans import jobs
 from wardflow.sources.tables import SCHEMAS
-from wardflow.streaming import ingest, scoring
+from wardflow.streaming import ingest, scoring, sinks
 
 START = dt.datetime(2025, 6, 2, 8, 0)
 
@@ -85,3 +85,22 @@ def test_unregistered_devices_do_not_close_windows(spark, tmp_path, patients):
     scoring.run_scoring(landed(spark, tmp_path / "in", batches), patients, root, quarantine=False)
     stored = spark.read.parquet(f"{root}/scores")
     assert stored.select("patient_id", "window_start").distinct().count() == 4
+
+
+def test_features_must_be_one_json_object(spark):
+    # deliberately broken texts, made up for the test
+    texts = ['{"heart_rate": 135}', '{"heart_rate": 135} x', '{"heart_rate": 135}{}', "[1]", "7", "", None, "{}"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, features string")
+    found = {r.id: (r.hr_score, r.missing_vitals) for r in scores.component_scores(rows).collect()}
+    assert found == {0: (3, 4), 7: (0, 5)}
+
+
+def test_only_a_missing_log_counts_as_empty(spark, tmp_path):
+    assert sinks.read_log(spark, str(tmp_path / "none")) is None
+    assert sinks.read_partitions(spark, str(tmp_path / "none"), "day", ["1", "2"]) is None
+    (tmp_path / "empty").mkdir()
+    assert sinks.read_log(spark, str(tmp_path / "empty")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_text("made up for the test, not Parquet")
+    with pytest.raises(Exception):
+        sinks.read_log(spark, str(tmp_path / "damaged")).count()

@@ -44,16 +44,21 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(text: Column) -> Column:
-    """Struct of the payload's fields, or null when the text is not exactly one JSON object.
+def parse_object(text: Column, schema: str) -> Column:
+    """Struct of a JSON object's fields, or null when the text is not exactly one JSON object.
 
-    The parser stops after the first value of a text. Here the text is the first of two elements of an
-    array: anything after the object breaks the array or adds an element.
+    ``schema`` is an array of the struct. The parser stops after the first value of a text. Here the text
+    is the first of two elements of an array: anything after the object breaks the array or adds an element.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, JSON_OPTIONS)
     return F.when(F.size(parsed) == 2, parsed[0])
 
 
+def parse_payload(text: Column) -> Column:
+    """Struct of the payload's fields, or null when the text is not exactly one JSON object."""
+    return parse_object(text, PAYLOAD_SCHEMA)
+
+
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 

@@ -87,16 +87,15 @@ def risk_transitions(scores: DataFrame) -> DataFrame:
 
 
 FEATURES_SCHEMA = (
-    "struct<heart_rate:variant, spo2:variant, bp_sys:variant, bp_dia:variant, "
-    "temperature:variant, resp_rate:variant, _corrupt_record:string>"
+    "array<struct<heart_rate:variant, spo2:variant, bp_sys:variant, bp_dia:variant, "
+    "temperature:variant, resp_rate:variant>>"
 )
 
 
 def _feature_means(scores: DataFrame) -> DataFrame:
     """Score rows with ``_obj`` (features is a JSON object) and the scored means as doubles."""
-    parsed = scores.withColumn("_f", F.from_json("features", FEATURES_SCHEMA, M.JSON_OPTIONS))
-    is_obj = F.col("_f").isNotNull() & F.col("_f._corrupt_record").isNull()
-    cols = {"_obj": F.coalesce(is_obj, F.lit(False))}
+    parsed = scores.withColumn("_f", M.parse_object(F.col("features"), FEATURES_SCHEMA))
+    cols = {"_obj": F.col("_f").isNotNull()}
     for vital in spec.SCORED_VITALS:
         field = F.col("_f")[spec.FEATURE_KEYS[vital]]
         cols[vital] = F.when(M.is_json_number(field), M.as_double(field))

@@ -94,8 +94,11 @@ def export_alerts(alerts: DataFrame, jdbc_url: str | None = None, table: str = "
 
 
 def alert_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts raised by the stream, in the relational alerts table's columns."""
-    return export_alerts(stream_alerts(spark, base_dir).select(*ALERT_COLUMNS))
+    """Write the alerts that the stream raised, in the relational alerts table's columns, and return
+    the written table."""
+    target = session.new_run_dir(spark, "alerts-export")
+    export_alerts(stream_alerts(spark, base_dir).select(*ALERT_COLUMNS)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def stream_restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:

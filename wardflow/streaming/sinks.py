@@ -13,6 +13,12 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 
+def _expect_missing(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that nothing was written yet: a damaged log is not an empty one."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite folder ``batch_id=<batch_id>`` under ``root`` with ``df``."""
     writer = df.write.mode("overwrite")
@@ -27,7 +33,8 @@ def read_log(spark: SparkSession, root: str, schema: StructType | None = None) -
     try:
         reader = spark.read.option("basePath", root)
         return reader.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
@@ -41,7 +48,8 @@ def read_partitions(spark: SparkSession, root: str, column: str, values: list[st
     pattern = f"{root}/{column}={{{','.join(values)}}}"
     try:
         return spark.read.option("basePath", root).parquet(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         return None
 
 
@@ -66,5 +74,3 @@ def dropped_by_watermark(progress: list[dict]) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
-
-
