@@ -83,3 +83,17 @@ def test_passages_inside_longer_lines(spark):
         passage = texts[r.doc_id][r.start:].split()[:r.n_words]
         assert r.cluster_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1)
         assert " ".join(passage) in " ".join(texts[r.doc_id ^ 1].split())
+
+
+def test_a_shared_passage_does_not_take_its_surroundings_along(spark):
+    rng = random.Random(12)
+    before, passage, after = (words(rng, 90) for _ in range(3))
+    copy = [*before, *passage, *after]
+    texts = {2: [*words(rng, 40), *passage, *words(rng, 40)], 5: copy, 9: copy}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    gone = {i: set() for i in texts}
+    for r in repeats.repeated_paragraphs(docs).where("line is null and removed").collect():
+        first = len(" ".join(texts[r.doc_id])[:r.start].split())
+        gone[r.doc_id].update(range(first, first + r.n_words))
+    assert not gone[2] and gone[5] and gone[5] <= set(range(90, 180))
+    assert len(gone[9]) > 230

@@ -114,18 +114,19 @@ def paragraphs(docs: DataFrame, width: int, min_words: int) -> DataFrame:
 
 def shared_passages(found: DataFrame) -> DataFrame:
     """Passages that documents share, wherever they stand, from the runs that :func:`paragraphs` lists:
-    ``doc_id, start, n_words, cluster_id, occurrences, removed``. Overlapping runs form one passage; the
-    smallest document id keeps it."""
+    ``doc_id, start, n_words, cluster_id, occurrences, removed``. Overlapping runs form one passage if the
+    same document is the smallest to hold them, and that document keeps it. Passages may overlap."""
     runs = found.where("line is null").select("doc_id", F.inline(F.arrays_zip("places", "starts", "runs"))) \
         .toDF("doc_id", "place", "start", "run")
     common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("occurrences"), F.min("doc_id").alias("cluster_id"),
                                      F.max("doc_id").alias("last")).where("cluster_id < last")
     in_order = Window.partitionBy("doc_id").orderBy("place")
-    new = F.coalesce(F.col("place") - F.lag("place").over(in_order) > PIECE, F.lit(True))
+    new = F.coalesce((F.col("place") - F.lag("place").over(in_order) > PIECE)
+                     | (F.col("cluster_id") != F.lag("cluster_id").over(in_order)), F.lit(True))
     return runs.join(common, "run").withColumn("new", new.cast("int")) \
         .withColumn("passage", F.sum("new").over(in_order)).groupBy("doc_id", "passage") \
         .agg(F.min("start").alias("start"), (F.max("place") - F.min("place") + PIECE).alias("n_words"),
-             F.min("cluster_id").alias("cluster_id"), F.max("occurrences").alias("occurrences")) \
+             F.first("cluster_id").alias("cluster_id"), F.max("occurrences").alias("occurrences")) \
         .drop("passage").withColumn("removed", F.col("doc_id") != F.col("cluster_id"))
 
 
