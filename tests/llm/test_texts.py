@@ -49,6 +49,20 @@ def test_disguises_map_back_to_the_source():
     assert personal.redacted("x a@b.cd y") == "x [EMAIL] y"
 
 
+def test_addresses_with_mixed_disguises():
+    """All addresses are made up for this test."""
+    for at in ("@", " @ ", " at ", " [at] ", "(AT)"):
+        for first in (".", " dot ", " [dot] ", "(dot)"):
+            for second in (".", " dot ", " [dot] ", "(dot)"):
+                address = f"jane{first}doe{at}example{second}com"
+                if at in (" @ ", " at ") and first == second == ".":
+                    continue  # reads like "we met at example.com"
+                assert personal.redacted(f"Write to: {address}, or call") == "Write to: [EMAIL], or call", address
+    for address in ("jane@example dot com", "jane [at] example dot com", "jane at example [dot] com"):
+        assert personal.redacted(f"{address}.") == "[EMAIL]."
+    assert personal.all_spans("we met at example.com, a dot at noon")[1] == []
+
+
 def test_personal_data_table(spark):
     docs = spark.createDataFrame([(1, "a@b.cd", "x"), (2, None, "x"), (None, "", "x")], "doc_id long, text string, spans string")
     rows = {r.doc_id: r for r in personal.personal_data(docs).collect()}

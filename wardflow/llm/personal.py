@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,8 +37,12 @@ _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _STRANGE = re.compile("[\u0370-\u04ff\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 _SPELLED = re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT}){{3,}}\b", re.I)
 _BRACKETED = re.compile(r"\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.I)
-_SPOKEN = re.compile(r"(?<=[\w%+-])( +at +)[\w-]+(?: +dot +[\w-]+)+", re.I)
-_SPOKEN_DOT = re.compile(r" +dot +", re.I)
+#: Characters of the words around a disguised sign; invisible ones may stand among them.
+_PART = r"\w\u200b-\u200d\u2060\ufeff%+-"
+_AT = re.compile(rf"(?:(?<!\s)\s+)?[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[{_PART}]) +at +|(?:(?<! ) +)?[@＠] *", re.I)
+_DOT = re.compile(rf"(?:(?<!\s)\s+)?[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[{_PART}]) +dot +(?=[{_PART}])", re.I)
+_LOCAL_PART = re.compile(rf"[.{_PART}]")
+_HOST = re.compile(rf"[{_PART}]++(?:(?:\.|{_DOT.pattern})[{_PART}]++)++", re.I)
 
 Span = tuple[int, int, str]
 
@@ -83,10 +88,8 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     if "dot" in low or "at" in low:
         if any(x in text for x in "[({<"):
             found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
-        if " dot " in low:
-            for m in _SPOKEN.finditer(text):
-                found.append((*m.span(1), "@"))
-                found += [(*d.span(), ".") for d in _SPOKEN_DOT.finditer(text, m.end(1), m.end())]
+        if "dot" in low:
+            found += _address_signs(text)
     for m in _SPELLED.finditer(text):
         found.append((*m.span(), "".join(str(_DIGITS.index(w)) for w in re.split("[ -]", m[0].lower()))))
     kept: list[tuple[int, int, str]] = []
@@ -96,6 +99,33 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def _address_signs(text: str) -> list[tuple[int, int, str]]:
+    """Disguised at-signs, and disguised dots on both sides of any at-sign, as :func:`_rewrites` has them.
+    A spoken "at" or a spaced sign counts only if a dot of the same address is disguised too, as in
+    "jane at example dot com": "we met at example.com" names no address."""
+    dots = {m.end(): m.start() for m in _DOT.finditer(text)}
+    found: list[tuple[int, int, str]] = []
+    last = 0
+    for at in _AT.finditer(text) if dots else ():
+        host = _HOST.match(text, at.end())
+        if not host:
+            continue
+        signs = [(*m.span(), ".") for m in _DOT.finditer(text, at.end(), host.end())]
+        start = at.start()
+        while start > last:
+            if start in dots and start < at.start():
+                signs.append((dots[start], start, "."))
+                start = dots[start]
+            elif _LOCAL_PART.match(text, start - 1):
+                start -= 1
+            else:
+                break
+        last = at.end()
+        if signs:
+            found += signs if at[0] == "@" else [*signs, (*at.span(), "@")]
+    return found
+
+
 def _ascii(char: str) -> str:
     """The ASCII character that a strange one stands for; nothing for invisible ones."""
     digit = unicodedata.digit(char, None)
@@ -115,21 +145,28 @@ def disguised_spans(text: str) -> list[Span]:
         source_end += [*range(last + 1, start + 1), *[end] * len(plain)]
         changed.append((start, end))
         last = end
-    out = []
+    out, ends = [], [end for _, end in changed]
     for start, end, kind in plain_spans("".join(parts)):
         a, b = source_start[start], source_end[end - 1]
-        if any(x < b and y > a for x, y in changed[:-1]):
+        at = bisect_right(ends, a)
+        if at < len(rewrites) and changed[at][0] < b:
             out.append((a, b, kind))
     return out
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and plain and disguised ones together. A disguised span that touches a plain one
-    of its kind is left out."""
+    """Plain spans, and plain and disguised ones together. Of a disguised and a plain span of one kind that
+    touch, the disguised one counts if it holds the plain one and more, else the plain one."""
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text)
-            if not any(s[2] == p[2] and s[0] < p[1] and p[0] < s[1] for p in plain)]
-    return plain, sorted([*plain, *more], key=_order)
+    of_kind = {k: [p for p in plain if p[2] == k] for k in KINDS}
+    more, whole = [], set(plain)
+    for s in disguised_spans(text):
+        same = of_kind[s[2]]
+        touched = same[bisect_right(same, s[0], key=lambda p: p[1]): bisect_left(same, s[1], key=lambda p: p[0])]
+        if all(s[0] <= p[0] and p[1] <= s[1] and s != p for p in touched):
+            more.append(s)
+            whole.difference_update(touched)
+    return plain, sorted([*whole, *more], key=_order)
 
 
 def redacted(text: str) -> str:
