@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm import maintext, personal, toxicity
@@ -113,3 +114,20 @@ def test_toxicity_without_examples(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert toxicity.toxicity_scores(docs, toxicity.fit(docs, labels)).first().predicted == 0
+
+
+def test_a_long_text_does_not_displace_the_training_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 400_000)
+    rows = list(toxic_rows(300))
+    long = [(i, "word " * 100_000, i % 2) for i in range(1000, 1040)]
+    docs = spark.createDataFrame([*rows, *long], "doc_id long, text string, toxic int")
+    got = toxicity.toxicity_scores(docs.where("doc_id < 1000"), toxicity.fit(docs, docs)).collect()
+    assert sum(r.predicted == rows[r.doc_id][2] for r in got) >= 0.9 * len(got)
+    only_long = docs.where("toxic = 0 or doc_id >= 1000")
+    with pytest.raises(ValueError, match="one label"):
+        toxicity.fit(only_long, only_long)
+
+
+def test_each_label_has_its_share_of_the_sample():
+    many = [(i, i, 0, 10) for i in range(100)]
+    assert toxicity.within_limit([*many, (-1, 200, 1, 300), (101, 201, 1, 250)], 800) == {*range(50), 200}

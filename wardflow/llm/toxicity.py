@@ -178,12 +178,32 @@ def held_out(id_col: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def within_limit(sizes: list[tuple[int, int, int, int]], limit: int) -> set[int]:
+    """Ids of at most ``limit`` characters in all, from ``(order, id, label, characters)``.
+
+    Either label can count on half of the limit, and on what the other leaves. An id that does not fit is
+    skipped, and very long ones come last, so that they never displace many short examples.
+    """
+    labels = [sorted((size > limit // 40, order, i, size) for order, i, label, size in sizes if label == k)
+              for k in (0, 1)]
+    chosen, left = set(), limit
+    for share, rows in zip((limit // 2, limit), sorted(labels, key=lambda rows: sum(r[3] for r in rows))):
+        room = min(share, left)
+        for *_, i, size in rows:
+            if size <= room:
+                chosen.add(i)
+                room -= size
+                left -= size
+    return chosen
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> Model:
     """Train on a bounded sample of labelled documents outside the held-out third.
 
-    The sample takes SAMPLE_DOCS ids of each label in hash order, then drops its last documents until
-    SAMPLE_CHARS characters are left. Null labels and labels without a document are ignored.
+    The sample takes SAMPLE_DOCS ids of each label in hash order, and of those what :func:`within_limit`
+    keeps of SAMPLE_CHARS characters. Null labels and labels without a document are ignored. If there are
+    labels of both kinds but texts of one only, nothing can be learned and a ValueError is raised.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull() & ~held_out(id_col)) \
         .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
@@ -192,15 +212,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ids = spark.createDataFrame(picked[0].unionByName(picked[1]).collect(), "id long, label int")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).where("body is not null") \
         .join(F.broadcast(ids), "id")
-    sizes = sorted(texts.select(F.xxhash64("id").alias("order"), "id", F.length("body").alias("size")).collect())
-    total, chosen = 0, set()
-    for row in sizes:
-        total += row.size
-        if total > SAMPLE_CHARS:
-            break
-        chosen.add(row.id)
+    sizes = texts.groupBy("id", "label").agg(F.sum(F.length("body")).alias("size")) \
+        .select(F.xxhash64("id"), "id", "label", "size").collect()
+    chosen = within_limit(sizes, SAMPLE_CHARS)
     kept = spark.createDataFrame([(i,) for i in chosen], "id long")
     rows = sorted(texts.join(F.broadcast(kept), "id", "left_semi").select("id", "label", "body").collect())
+    if ids.select("label").distinct().count() > len({r.label for r in rows}):
+        raise ValueError("the training sample lacks texts of one label")
     return train([r.body for r in rows], np.array([r.label for r in rows]))
 
 
