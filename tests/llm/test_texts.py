@@ -85,6 +85,15 @@ def test_main_text():
     assert [maintext.main_text(x) for x in (None, "", "<nav>menu</nav>", "<p", "plain")] == ["", "", "", "<p", "plain"]
 
 
+def test_wrappers_do_not_hide_the_article():
+    body = "The only paragraph, which is long enough to count, stands in a wrapper."
+    for wrapper in ('div style="overflow:hidden"', 'div class="overflow-hidden"', 'div class="content has-sidebar"',
+                    'form id="search"', 'div class="sidebar"'):
+        for inner in (f"<p>{body}</p>", f"<article><p>{body}</p></article>"):
+            page = f"<body><nav>Menu</nav><{wrapper}>{inner}</{wrapper.split()[0]}><div hidden>Not shown</div></body>"
+            assert maintext.main_text(page) == body, page
+
+
 def toxic_rows(count):
     """Invented remarks; the marked ones hold an invented insult with a random ending."""
     rng = random.Random(9)

@@ -4,8 +4,8 @@ A page is read as text blocks, each under the path of elements that hold it. Per
 punctuation are added up and divided by its number of blocks: article paragraphs share a path with much
 text, menus and notices have paths with little. Ratios are smoothed over neighbouring blocks and fused
 with the ratio of the path's parent, which keeps headings and short paragraphs with their article. Paths
-above a share of the page's best ratio are content. Elements that never hold the article (forms,
-navigation, scripts) and blocks that are all links do not take part.
+above a share of the page's best ratio are content. Parts marked as something else (forms, navigation, adverts, comments) do not take part, unless they turn
+out to wrap the article.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ THRESHOLD = 0.12
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _PUNCTUATION = re.compile(r"[,.;:!?。，、；：！？؟،]")
 _RAW = frozenset("script style textarea title noscript template iframe xmp noembed noframes".split())
@@ -43,15 +43,28 @@ _ASIDE = frozenset("ad ads advert adverts advertisement advertisements advertisi
                    "modal nav navbar navigation newsletter notice notices popup promo promoted recommended related "
                    "replies search share sharing sidebar signup skip social sponsor sponsored subscribe "
                    "subscription toolbar widget".split())
+#: Words that may stand beside those in such a name, as in "site-footer"; "has-sidebar" marks nothing.
+_BESIDE = frozenset("area bar block bottom box button buttons container global inner item items left links list main "
+                    "outer panel posts primary right secondary section site slot top wrap wrapper".split())
 _CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
            "th": ("tr", "table"), "option": ("select",)}
 
 
+@dataclass
+class Element:
+    """An open or closed element: its name, its parent's number, and whether it is marked as not the article."""
+
+    name: str
+    parent: int
+    marked: bool = False
+
+
 @dataclass
 class Block:
-    """Adjacent text under one path, and how many of its characters are links."""
+    """Adjacent text under one path, its element's number, and how many of its characters are links."""
 
     path: tuple[str, ...]
+    element: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -59,21 +72,61 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """``(path, text, linked characters)`` of a page's text blocks, in order, outside skipped parts."""
-    stack: list[tuple[str, bool]] = []
+def _marked(name: str, attributes: str) -> bool:
+    """Whether an element's name or attributes say that it is hidden or not part of an article."""
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    if name in _NEVER or "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
+        return True
+    for label in " ".join(values.get(k, "") for k in ("class", "id", "role")).split():
+        words = {w.lower() for w in _WORD.findall(label)}
+        if words & _ASIDE and words <= _ASIDE | _BESIDE:
+            return True
+    return False
+
+
+def _totals(elements: list[Element], sizes: list[tuple[int, int]]) -> list[int]:
+    """Characters in every element and all it holds, from ``(element, characters)``."""
+    total = [0] * len(elements)
+    for i, size in sizes:
+        total[i] += size
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].parent] += total[i]
+    return total
+
+
+def _skipped(elements: list[Element], total: list[int]) -> list[bool]:
+    """Whether each element lies in a marked one. A mark does not count on an element that holds an
+    article (teasers and comments, less than half as long as the longest, are none) or, in a page
+    without articles, most of the text."""
+    longest = max((n for e, n in zip(elements, total) if e.name in ("article", "main")), default=0)
+    holds = [False] * len(elements)
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        if holds[i] or longest and e.name in ("article", "main") and 2 * total[i] >= longest:
+            holds[e.parent] = True
+    out = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        wraps = holds[i] or not longest and e.name not in _NEVER - {"form", "header"} and 2 * total[i] > total[0]
+        out[i] = out[e.parent] or e.marked and not wraps
+    return out
+
+
+def blocks(page: str) -> tuple[list[Element], list[tuple[int, tuple[str, ...], str, int]]]:
+    """A page's elements, and ``(element, path, text, linked characters)`` of its text blocks, in order,
+    outside skipped parts."""
+    elements = [Element("", 0)]
+    stack: list[tuple[str, int]] = []
     found = [Block(())]
     links = last = 0
 
     def add(text: str) -> None:
-        if text and not (stack and stack[-1][1]):
+        if text:
             found[-1].parts.append(text)
             found[-1].linked += len(text.strip()) * (links > 0)
 
     def start() -> None:
         path = tuple(name for name, _ in stack)
-        if found[-1].parts or found[-1].path != path:
-            found.append(Block(path))
+        found.append(Block(path, stack[-1][1] if stack else 0))
 
     while match := _TAG.search(page, last):
         add(page[last:match.start()])
@@ -90,7 +143,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             add(" ")
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0].split(".")[0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
                 del stack[depth:]
             links = 0
@@ -101,31 +154,32 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             last = end.end() if end else len(page)
             continue
         for i in range(len(stack) - 1, -1, -1):  # elements that the new one ends
-            open_name = stack[i][0].split(".")[0]
+            open_name = stack[i][0]
             if open_name == "p" or open_name == name and name in _CLOSES:
                 del stack[i:]
                 break
             if open_name in _CLOSES.get(name, (open_name,)):
                 break
-        words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-        inside = bool(stack and stack[-1][1])
         outer = name in ("html", "body", "main", "article")
-        article = any(n.split(".")[0] in ("article", "main") for n, _ in stack)
-        skip = inside or not outer and (bool(words & _ASIDE) or bool(_HIDDEN.search(attributes)) or name in _NEVER
-                                        and not (name == "header" and article))
-        stack.append((name, skip))
+        heading = name == "header" and any(n in ("article", "main") for n, _ in stack)
+        marked = not outer and _marked("" if heading else name, attributes)
+        elements.append(Element(name, stack[-1][1] if stack else 0, marked))
+        stack.append((name, len(elements) - 1))
         start()
     add(page[last:])
-    out = ((b.path, b.text(), b.linked) for b in found if b.parts)
-    return [(path, text, linked) for path, text, linked in out if text]
+    out = [(b.element, b.path, text, b.linked) for b in found if b.parts and (text := b.text())]
+    skipped = _skipped(elements, _totals(elements, [(i, max(len(t) - linked, 0)) for i, _, t, linked in out]))
+    return elements, [b for b in out if not skipped[b[0]]]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by blank lines; empty if the page has none."""
-    rows = [(p, t) for p, t, linked in blocks(page or "") if linked < 0.6 * len(t) or len(t) > 200]
+    elements, every = blocks(page or "")
+    shown = [linked < 0.6 * len(t) or len(t) > 200 for _, _, t, linked in every]
+    rows = [(p, t) for (_, p, t, _), ok in zip(every, shown) if ok]
     if not rows:
         return ""
-    ratio = _ratios([(p, t) for p, t in rows])
+    ratio = _ratios(rows)
     parent = _ratios([(p[:-1], t) for p, t in rows])
     own = [ratio[p] for p, _ in rows]
     smooth = [(2 * own[i] + own[max(i - 1, 0)] + own[min(i + 1, len(own) - 1)]) / 4 for i in range(len(own))]
@@ -134,7 +188,7 @@ def main_text(page: str | None) -> str:
         by_path[path].append(value)
     fused = {p: (sum(v) / len(v) + parent[p[:-1]]) / 2 for p, v in by_path.items()}
     least = THRESHOLD * max(fused.values())
-    return "\n\n".join(t for p, t in rows if fused[p] >= least)
+    return "\n\n".join(t for (_, p, t, _), ok in zip(every, shown) if ok and fused[p] >= least)
 
 
 def _ratios(rows: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
