@@ -94,6 +94,14 @@ def test_wrappers_do_not_hide_the_article():
             assert maintext.main_text(page) == body, page
 
 
+def test_short_items_stay_in_a_long_article():
+    long = "<p>" + "A sentence of the article, told at length. " * 14 + "</p>"
+    rest = "<ul>" + "<li>An item of the short list</li>" * 5 + "</ul><table><tr><td>1<td>2</table>"
+    for start, end in (("<article>", "</article>"), ("<div class=text>", "</div>"), ("", "")):
+        text = maintext.main_text(f"<body><nav>Menu</nav>{start}{long * 10}{rest}<div class=ad>Buy</div>{end}</body>")
+        assert text.count("An item") == 5 and text.endswith("1\n\n2")
+
+
 def toxic_rows(count):
     """Invented remarks; the marked ones hold an invented insult with a random ending."""
     rng = random.Random(9)

@@ -4,7 +4,9 @@ A page is read as text blocks, each under the path of elements that hold it. Per
 punctuation are added up and divided by its number of blocks: article paragraphs share a path with much
 text, menus and notices have paths with little. Ratios are smoothed over neighbouring blocks and fused
 with the ratio of the path's parent, which keeps headings and short paragraphs with their article. Paths
-above a share of the page's best ratio are content. Parts marked as something else (forms, navigation, adverts, comments) do not take part, unless they turn
+above a share of the page's best ratio are content. The element that holds nearly all of it is the
+article's container, and every block in it belongs to the text, short list items and table cells too.
+Parts marked as something else (forms, navigation, adverts, comments) do not take part, unless they turn
 out to wrap the article.
 """
 
@@ -24,6 +26,8 @@ from wardflow.llm.tables import map_arrow
 
 #: Share of the best fused ratio that a content path needs.
 THRESHOLD = 0.12
+#: Share of the content's characters that its container holds.
+HELD = 0.9
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>", re.S)
@@ -46,6 +50,7 @@ _ASIDE = frozenset("ad ads advert adverts advertisement advertisements advertisi
 #: Words that may stand beside those in such a name, as in "site-footer"; "has-sidebar" marks nothing.
 _BESIDE = frozenset("area bar block bottom box button buttons container global inner item items left links list main "
                     "outer panel posts primary right secondary section site slot top wrap wrapper".split())
+_HOLDERS = frozenset(["", "html", "body", "main", "article", "section", "div", "td"])
 _CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
            "th": ("tr", "table"), "option": ("select",)}
 
@@ -188,7 +193,25 @@ def main_text(page: str | None) -> str:
         by_path[path].append(value)
     fused = {p: (sum(v) / len(v) + parent[p[:-1]]) / 2 for p, v in by_path.items()}
     least = THRESHOLD * max(fused.values())
-    return "\n\n".join(t for (_, p, t, _), ok in zip(every, shown) if ok and fused[p] >= least)
+    content = [ok and fused[p] >= least for (_, p, _, _), ok in zip(every, shown)]
+    inside = _in_container(elements, [(b[0], len(b[2])) for b, ok in zip(every, content) if ok])
+    return "\n\n".join(b[2] for b, ok, known in zip(every, shown, content) if known or inside[b[0]] > (not ok))
+
+
+def _in_container(elements: list[Element], content: list[tuple[int, int]]) -> list[int]:
+    """For each element 0 outside the content's container, else 2; 1 if the container is the whole page,
+    whose blocks of links are menus."""
+    total = _totals(elements, content)
+    at = max(i for i, e in enumerate(elements) if e.name in _HOLDERS and total[i] >= HELD * total[0])
+    article = at
+    while article and elements[article].name != "article":
+        article = elements[article].parent
+    at = article or at
+    inside = [0] * len(elements)
+    inside[at] = 1 if elements[at].name in ("", "html", "body") else 2
+    for i in range(at + 1, len(elements)):
+        inside[i] = inside[elements[i].parent]
+    return inside
 
 
 def _ratios(rows: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
