@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import session
-from wardflow.llm import (counts, leaks, maintext, neardup, packing, personal, repeats, tokenfile, topk,
-                          toxicity)
+from wardflow.llm import (counts, leaks, maintext, merkle, mixing, neardup, packing, personal, ranking, repeats,
+                          tokenfile, topk, toxicity)
 from wardflow.llm.tables import table
 from wardflow.llm.tokens import tokenizer_path
 
@@ -63,3 +63,32 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles overlap by 80 percent or more."""
     return neardup.near_duplicates(table(spark, base_dir, "documents"), width=2)
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether a copy with edited texts still verifies.
+
+    In the checked copy, one document in five has its text's A-Z lower-cased.
+    """
+    docs = table(spark, base_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    edited = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    copy = F.when(edited, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    proofs = merkle.manifest(merkle.document_leaves(docs, claimed={"text": copy}))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), ""), 256)
+        .alias("proof_sha256"),
+        merkle.fold(F.col("claimed"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty best documents for every benchmark item."""
+    return ranking.best_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learnt from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return mixing.text_scores(table(spark, base_dir, "documents"), held_out)
