@@ -18,6 +18,7 @@ shuffle, and each block of texts gets back the totals of its own words only.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -32,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardflow.llm.tables import SLICE_CHARS, map_arrow, slices, staged
 
-SLOT_BITS = 22
+SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 #: Byte contexts by length; the last context is the word so far (its last seven letters).
 LENGTHS = (3, 5)
@@ -42,6 +43,8 @@ _PAD = bytes(8)
 PART = 1 << 14
 #: Decisions that one run adapts to, symbols prepared at a time, and the least probability of a decision.
 RUN, PIECE, LEAST = 1024, 8192, np.float32(1e-4)
+#: Decisions of every run that are laid out for the mixer at a time.
+AHEAD = 16
 #: Log-odds are kept as bytes, in steps of 1 / SCALE. Weights are halved because the mixer works with tanh.
 SCALE = 16
 RATE = np.float32(2e-5)
@@ -71,9 +74,9 @@ def context_hashes(data: np.ndarray) -> np.ndarray:
     size = len(data) - len(_PAD)
     # the eight bytes before each symbol, the last one highest
     last = np.ndarray(size, "<u8", data, strides=(1,))
-    hashes = np.empty((size, CONTEXTS), np.uint32)
+    hashes = np.empty((CONTEXTS, size), np.uint32)
     for c, length in enumerate(LENGTHS):
-        hashes[:, c] = (last >> np.uint64(64 - 8 * length)) * _ODD64 >> np.uint64(40)
+        hashes[c] = (last >> np.uint64(64 - 8 * length)) * _ODD64 >> np.uint64(40)
     before = data[len(_PAD) - 1: -1]
     place = np.arange(1, size + 1, dtype=np.int32)
     start = np.maximum.accumulate(np.where(before <= 32, place, 1))
@@ -84,10 +87,19 @@ def context_hashes(data: np.ndarray) -> np.ndarray:
     if accented.any():
         accent = np.maximum.accumulate(np.where(accented, place, 0))[start - 1]
         word = word * _ODD64 + data[len(_PAD) - 1:][accent - 1] * (accent > 0)
-    hashes[:, -1] = (word ^ word >> np.uint64(31)) * _ODD64 >> np.uint64(40)
+    hashes[-1] = (word ^ word >> np.uint64(31)) * _ODD64 >> np.uint64(40)
     return hashes << np.uint32(8)
 
 
+def compact(values: np.ndarray) -> bytes:
+    """32-bit integers with all lowest bytes first, so that the mostly empty high bytes compress away."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def restored(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0].astype(np.int64)
+
+
 class Code:
     """A binary code of all 256 symbols by their ``counts``: where each symbol's decisions begin, and the tree
     node of every decision.
@@ -122,17 +134,16 @@ class Code:
         self.steps = np.array(steps, np.uint32)
 
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many decisions each symbol takes, and all of them in order."""
+        """All decisions that ``symbols`` take, in order: the symbol's place, and the step."""
         lengths = self.lengths[symbols]
         ends = np.cumsum(lengths, dtype=np.int32)
-        at = np.arange(ends[-1], dtype=np.int32) + np.repeat(self.begins[symbols] - ends + lengths, lengths)
-        return lengths, self.steps[at]
+        place = np.repeat(np.arange(len(symbols), dtype=np.int32), lengths)
+        return place, self.steps[np.arange(len(place), dtype=np.int32) + (self.begins[symbols] - ends + lengths)[place]]
 
 
-def slots(hashes: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The table slots of each decision, for symbols in contexts with the given ``hashes``."""
-    groups = (np.repeat(hashes, lengths, axis=0) + steps[:, None]) >> np.uint32(36 - SLOT_BITS) << np.uint32(4)
-    return groups | (steps >> np.uint32(1) & np.uint32(15))[:, None]
+def slots(hashes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The table slot of each decision, made in the context with the given hash."""
+    return (hashes + steps) >> np.uint32(36 - SLOT_BITS) << np.uint32(4) | (steps >> np.uint32(1) & np.uint32(15))
 
 
 def symbol_counts(texts: DataFrame) -> np.ndarray:
@@ -152,12 +163,12 @@ def symbol_counts(texts: DataFrame) -> np.ndarray:
 
 def count_into(table: np.ndarray, data: list[np.ndarray], code: Code) -> None:
     """Add the decisions of :func:`padded` texts to ``table`` (contexts x slots, each with no and yes)."""
-    pairs = np.concatenate([context_hashes(d) | d[len(_PAD):, None] for d in data])
+    pairs = np.concatenate([context_hashes(d) | d[len(_PAD):] for d in data], axis=1)
     for c in range(CONTEXTS):
-        found, times = np.unique(pairs[:, c], return_counts=True)
-        lengths, steps = code.decisions(found & np.uint32(255))
-        at = slots((found & np.uint32(0xFFFFFF00))[:, None], lengths, steps)[:, 0]
-        np.add.at(table[c], (at.astype(np.int64) << 1) | (steps & np.uint32(1)), np.repeat(times.astype(np.uint32), lengths))
+        found, times = np.unique(pairs[c], return_counts=True)
+        place, steps = code.decisions(found & np.uint32(255))
+        at = slots((found & np.uint32(0xFFFFFF00))[place], steps)
+        np.add.at(table[c], (at.astype(np.int64) << 1) | (steps & np.uint32(1)), times.astype(np.uint32)[place])
 
 
 def fit(texts: DataFrame, code: Code) -> np.ndarray:
@@ -172,18 +183,18 @@ def fit(texts: DataFrame, code: Code) -> np.ndarray:
         for c in range(CONTEXTS):
             for part in range(SLOTS // PART):
                 counts = table[c, 2 * PART * part: 2 * PART * (part + 1)]
-                used = np.flatnonzero(counts)
-                if len(used):
+                used = counts > 0
+                if used.any():
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([c * (SLOTS // PART) + part], pa.int32()),
-                         pa.array([used.astype("<u2").tobytes()]), pa.array([counts[used].astype("<u4").tobytes()])],
+                         pa.array([np.packbits(used).tobytes()]), pa.array([compact(counts[used])])],
                         names=["part", "used", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(2 * PART, np.int64))
         for batch in batches:
             for part, used, counts in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                sums[part][np.frombuffer(used, "<u2")] += np.frombuffer(counts, "<u4")
+                sums[part][np.unpackbits(np.frombuffer(used, np.uint8)).view(bool)] += restored(counts)
         for part, total in sums.items():
             no, yes = total.reshape(-1, 2).T + 0.2
             odds = np.clip(np.rint(SCALE * np.log(yes / no)), -127, 127).astype(np.int8)
@@ -210,17 +221,17 @@ def log10_probabilities(texts: list[bytes], model: np.ndarray, code: Code) -> np
     order = np.argsort(-size, kind="stable")
     rank = np.empty(lanes, np.int64)
     rank[order] = np.arange(lanes)
-    planes = np.zeros((lanes, RUN + 16, CONTEXTS + 1), np.int8)
-    offset = np.arange(CONTEXTS, dtype=np.uint32) << np.uint32(SLOT_BITS)
-    flat = model.ravel()
+    # one decision is four bytes: the log-odds of the contexts, and the outcome
+    planes = np.zeros((lanes, RUN + 16), np.uint32)
     for d, lane in zip(data, np.cumsum(runs) - runs):
         hashes, parts = context_hashes(d), []
-        for lo in range(0, len(hashes), PIECE):
-            lengths, steps = code.decisions(d[len(_PAD) + lo: len(_PAD) + lo + PIECE])
+        for lo in range(0, hashes.shape[1], PIECE):
+            place, steps = code.decisions(d[len(_PAD) + lo: len(_PAD) + lo + PIECE])
             part = np.empty((len(steps), CONTEXTS + 1), np.int8)
-            part[:, :-1] = flat[slots(hashes[lo: lo + PIECE], lengths, steps) + offset]
+            for c in range(CONTEXTS):
+                part[:, c] = model[c].take(slots(hashes[c, lo: lo + PIECE].take(place), steps))
             part[:, -1] = steps & np.uint32(1)
-            parts.append(part)
+            parts.append(part.view(np.uint32)[:, 0])
         inputs = np.concatenate(parts) if len(parts) > 1 else parts[0]
         for k in range(-(-len(inputs) // RUN)):
             own = inputs[k * RUN: (k + 1) * RUN]
@@ -232,7 +243,9 @@ def log10_probabilities(texts: list[bytes], model: np.ndarray, code: Code) -> np
     chance = np.ones((RUN, lanes), np.float32)
     for t in range(int(size.max())):
         n = active[t]
-        x = planes[:n, t].T.astype(np.float32, order="C")
+        if t % AHEAD == 0:
+            ahead = np.ascontiguousarray(planes[:n, t: t + AHEAD].T)
+        x = ahead[t % AHEAD, :n].view(np.int8).reshape(n, -1).T.astype(np.float32, order="C")
         outcome, x = x[-1], x[:-1]
         known = (x[-1] != 0).astype(np.float32)
         a, b = common[:, :n], extra[:, :n]
@@ -263,15 +276,18 @@ def _blocks(texts: DataFrame, model: np.ndarray, code: Code) -> DataFrame:
                     words += map(index.__getitem__, held)
                     times += held.values()
                     ends.append(len(words))
-                words, times, ends = np.array(words, "<i4"), np.array(times, "<i4"), np.array(ends, "<i4")
-                learnt = np.repeat(~np.array(held_out[lo:hi], bool), np.diff(ends, prepend=0))
+                words, times, ends = np.array(words), np.array(times), np.array(ends)
+                text = np.repeat(np.arange(hi - lo), np.diff(ends, prepend=0))
+                order = np.argsort(text * len(index) + words)
+                words, times = words[order], times[order]
+                learnt = ~np.array(held_out[lo:hi], bool)[text]
                 seen = np.bincount(words[learnt], times[learnt], minlength=len(index)).astype(np.int32)
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, index), np.uint64, len(index)).view(np.int64)
                 scores = np.concatenate([log10_probabilities(data[a:b], *shared.value)
                                          for a, b in slices(own[lo:hi])])
                 total = np.add.reduceat(times, np.concatenate([[0], ends[:-1]])).astype(np.int64)
                 values = [part | next(number), doc_ids[lo:hi], held_out[lo:hi], total, [len(t) for t in data], scores,
-                          hashes, seen, ends.tobytes(), words.tobytes(), times.tobytes()]
+                          hashes, seen, compact(ends), compact(np.diff(words, prepend=0)), compact(times)]
                 yield pa.RecordBatch.from_arrays([pa.array([v], field.type) for v, field in zip(values, BLOCK)],
                                                  schema=BLOCK)
 
@@ -294,12 +310,11 @@ def text_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "seen"))) \
         .select("block", F.col("pos").alias("place"), "col.words", "col.seen")
     same = Window.partitionBy("words")
-    totals = staged(words.select(
-        "block", "place", "seen", F.sum("seen").over(same).alias("total"),
-        (F.row_number().over(same.orderBy("block")) == 1).alias("first")), "word-totals")
-    n, v = totals.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count(F.when(F.col("first") & (F.col("total") > 0), 1))).first()
-    scale = np.log10(n + 0.5 * (v + 1))
-    per_block = totals.groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("totals"))
+    totals = words.select(
+        "block", "place", F.sum("seen").over(same).alias("total"),
+        ((F.row_number().over(same.orderBy("block")) == 1) & (F.sum("seen").over(same) > 0)).alias("first"))
+    per_block = totals.groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("totals"),
+                                            F.count_if("first").alias("new_words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -307,17 +322,24 @@ def text_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 found = batch.column("totals")[i].values
                 total = np.zeros(len(found), np.int64)
                 total[found.field("place").to_numpy()] = found.field("total").to_numpy()
-                ends, words, times = (np.frombuffer(batch.column(c)[i].as_py(), "<i4") for c in ("ends", "own", "times"))
+                ends, words, times = (restored(batch.column(c)[i].as_py()) for c in ("ends", "own", "times"))
+                words = np.cumsum(words.astype(np.int32), dtype=np.int32)
                 begins = np.concatenate([[0], ends[:-1]])
-                logs = np.log10(total + 0.5) - scale
+                # counted with the block's first text only, to be summed over all
+                new_words = np.zeros(len(ends), np.int64)
+                new_words[0] = batch.column("new_words")[i].as_py()
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(c)[i].values for c in ("doc_ids", "held_out", "n_bytes", "n_tokens")),
-                    pa.array(np.add.reduceat(times * (total > 0)[words], begins).astype(np.int64)),
-                    pa.array(np.full(len(ends), n, np.int64)),
-                    pa.array(np.add.reduceat(times * logs[words], begins)), batch.column("scores")[i].values,
-                ], names=["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    pa.array(np.add.reduceat(times * (total > 0)[words], begins)), pa.array(new_words),
+                    pa.array(np.add.reduceat(times * np.log10(total + 0.5)[words], begins)), batch.column("scores")[i].values,
+                ], names=["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "new_words", "logs", "score"])
 
     joined = blocks.drop("words", "seen").join(per_block, "block")
-    scored = map_arrow(joined, run, "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, "
-                                    "train_tokens long, base_score double, score double")
-    return scored.withColumn("bits_per_byte", F.try_divide(-F.col("score") / F.lit(float(np.log10(2))), F.col("n_bytes")))
+    scored = staged(map_arrow(joined, run, "doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, "
+                                           "new_words long, logs double, score double"), "scored-texts")
+    n, v = scored.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)),
+                      F.coalesce(F.sum("new_words"), F.lit(0))).first()
+    return scored.select(
+        "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * F.lit(math.log10(n + 0.5 * (v + 1)))).alias("base_score"), "score",
+        F.try_divide(-F.col("score") / F.lit(math.log10(2)), F.col("n_bytes")).alias("bits_per_byte"))
