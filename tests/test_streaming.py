@@ -47,6 +47,8 @@ def test_append_mode_emits_closed_windows_once(spark):
     assert_same_rows(appended, expected.collect(), "append")
 
 
+RECORD = ("key binary, value binary, topic string, `partition` int, `offset` bigint, `timestamp` timestamp, "
+          "timestampType int")
 MSG = '{"patient_id": "P1", "vital_type": "heart_rate", "value": %s, "unit": "bpm", "timestamp": "%s"}'
 
 
@@ -54,8 +56,7 @@ def _land(spark, folder, batch, minute_second, value):
     # made-up broker record for the test: one reading of patient P1
     ts = f"2025-06-02T00:{minute_second}+00:00"
     row = (b"P1", (MSG % (value, ts)).encode(), "vitals.heart_rate", 0, batch, dt.datetime(2025, 6, 2, 1, batch), 0)
-    spark.createDataFrame([row], "key binary, value binary, topic string, `partition` int, `offset` bigint, "
-                          "`timestamp` timestamp, timestampType int").coalesce(1).write.parquet(f"{folder}/b{batch}")
+    spark.createDataFrame([row], RECORD).coalesce(1).write.parquet(f"{folder}/b{batch}")
 
 
 @pytest.mark.parametrize("mode", ["complete", "update", "append"])
@@ -174,4 +175,21 @@ def test_late_drop_report_covers_every_record(spark):
     base = data_dir("sf0.001")
     report = jobs.stream_late_drops(spark, base, triggers=3).collect()
     assert sum(r.input_rows for r in report) == read_table(spark, base, "vital_messages").count()
-    assert all(r.dropped_late >= 0 for r in report) and len({r.batch_id for r in report}) == len(report)
+    assert len({r.batch_id for r in report}) == len(report)
+
+
+def test_every_late_reading_is_counted(spark):
+    patients = spark.createDataFrame([("P1",)], "patient_id string")
+    root = session.new_run_dir(spark, "late-count")
+    # 40 readings of one closed window, and 3 of a window that is still open
+    steps = [["01:00"], ["30:00"], ["30:30"], ["02:00"] * 40 + ["31:00"] * 3]
+    for i, times in enumerate(steps):
+        rows = [(b"P1", (MSG % (60, f"2025-06-02T00:{t}+00:00")).encode(), "vitals.heart_rate", 0, 100 * i + k,
+                 dt.datetime(2025, 6, 2, 1, i), 0) for k, t in enumerate(times)]
+        spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(f"{root}/in/b{i}")
+        scoring.run_scoring(file_message_stream(spark, f"{root}/in/*/*.parquet"), patients, root, quarantine=False)
+    assert [(r.input_rows, r.dropped_late) for r in scoring.batch_reports(spark, root).orderBy("batch_id").collect()] \
+        == [(1, 0), (1, 0), (1, 0), (43, 40)]
+    assert scoring.dropped_late(spark, root) == 40
+    # what was not dropped is in the scores
+    assert {r.window_start.minute: r.heart_rate for r in scoring.current_scores(spark, root).collect()} == {0: 60.0, 30: 60.0}

@@ -48,10 +48,14 @@ def parse_object(text: Column, schema: str) -> Column:
     """Struct of a JSON object's fields, or null when the text is not exactly one JSON object.
 
     ``schema`` is an array of the struct. The parser stops after the first value of a text. Here the text
-    is the first of two elements of an array: anything after the object breaks the array or adds an element.
+    is the first of two elements of an array: anything after the object breaks the array or adds an element,
+    unless it closes the array itself. Such a text cannot also be a field's value in an object, which is
+    checked for the few texts that hold a closing bracket at all.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), schema, JSON_OPTIONS)
-    return F.when(F.size(parsed) == 2, parsed[0])
+    field = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "a variant", JSON_OPTIONS)["a"]
+    alone = ~F.contains(text, F.lit("]")) | F.when(F.contains(text, F.lit("]")), field.isNotNull())
+    return F.when((F.size(parsed) == 2) & alone, parsed[0])
 
 
 def parse_payload(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,19 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def _instant(text: str) -> datetime:
+    value = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return (value if value.tzinfo else value.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
+
+
 def utc(text: str) -> Column:
     """Literal instant from ISO-8601 text with an offset or ``Z``."""
-    value = datetime.fromisoformat(text.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    return F.lit(value.astimezone(timezone.utc)).cast("timestamp")
+    return F.lit(_instant(text)).cast("timestamp")
+
+
+def micros(text: str) -> int:
+    """Epoch microseconds of ISO-8601 text with an offset or ``Z``."""
+    return (_instant(text) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
 
 
 def floor_to(ts: Column, micros: int) -> Column:

@@ -7,7 +7,7 @@ before any shuffle on ``patient_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import time as T
@@ -152,3 +152,59 @@ def ingest_lag(records: DataFrame, patients: DataFrame, accuracy: int = 10_000)
         "topic", "readings", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p99_seconds"),
         "max_seconds",
     )
+
+
+def hourly_history(scores: DataFrame, alerts: DataFrame, acks: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The dashboard as it stood at every full hour from ``first`` to ``last``.
+
+    Nothing is looked up per hour. A patient's newest known score changes at some hours only; each change
+    adds the new score to the figures and takes the old one off, and an alert adds one when it is created
+    and takes it off at its first request. The sums of all changes up to an hour are its figures, so every
+    table is read once.
+    """
+    def hour(t: Column) -> Column:
+        """The first hour of the period that knows of something at ``t``; null after the period."""
+        up = T.utc_hour(t - F.make_dt_interval(secs=F.lit(0.000001))) + F.make_dt_interval(hours=F.lit(1))
+        return F.when(up <= last, F.greatest(up, first))
+
+    known = scores.withColumn("as_of", hour(F.col("created_at"))).where(F.col("as_of").isNotNull())
+    order = Window.partitionBy("patient_id").orderBy("as_of")
+    newest = known.groupBy("patient_id", "as_of").agg(
+        F.max(F.struct("window_start", "created_at", "id", "score", "risk_level")).alias("_own")
+    ).withColumn("_now", F.max("_own").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    steps = newest.withColumn("_old", F.lag("_now").over(order)).where(~F.col("_now").eqNullSafe(F.col("_old")))
+
+    def change(row: str, sign: int) -> Column:
+        return F.struct(F.col(f"{row}.risk_level").alias("risk_level"), F.lit(sign).cast("long").alias("patients"),
+                        (F.col(f"{row}.score") * sign).cast("long").alias("score"), F.lit(0).cast("long").alias("active"))
+
+    changes = steps.select("as_of", F.inline(F.when(F.col("_old").isNull(), F.array(change("_now", 1)))
+                                             .otherwise(F.array(change("_now", 1), change("_old", -1)))))
+
+    asked = acks.groupBy(F.col("alert_id").alias("id")).agg(F.min("requested_at").alias("_asked"))
+    opened = hour(F.col("created_at"))
+    spans = alerts.join(asked, "id", "left").where(F.col("_asked").isNotNull() | ~F.col("acknowledged")).select(
+        opened.alias("_open"), hour(F.col("_asked")).alias("_closed")).where(
+        F.col("_open").isNotNull() & (F.col("_closed").isNull() | (F.col("_open") < F.col("_closed"))))
+    no = F.lit(0).cast("long")
+    counted = spans.select(F.explode(F.array(
+        F.struct(F.col("_open").alias("as_of"), F.lit(1).cast("long").alias("active")),
+        F.struct(F.col("_closed").alias("as_of"), F.lit(-1).cast("long").alias("active")))).alias("_c")).select(
+        "_c.as_of", F.lit(None).cast("string").alias("risk_level"), no.alias("patients"), no.alias("score"), "_c.active"
+    ).where(F.col("as_of").isNotNull())
+
+    every = scores.sparkSession.range(1).select(
+        first.alias("as_of"), F.lit(None).cast("string").alias("risk_level"), no.alias("patients"), no.alias("score"), no.alias("active"))
+    sums = ("patients", "score", "active")
+    per_hour = changes.unionByName(counted).groupBy("as_of", "risk_level").agg(*[F.sum(c).alias(c) for c in sums])
+    # from here on there is one row per hour and risk level; each counts for all hours that follow
+    lasting = per_hour.unionByName(every).withColumn(
+        "as_of", F.explode(F.sequence("as_of", last, F.make_dt_interval(hours=F.lit(1)))))
+    levels = lasting.groupBy("as_of", "risk_level").agg(*[F.sum(c).alias(c) for c in sums])
+    of_level = F.when(F.col("risk_level").isNotNull() & (F.col("patients") > 0), F.struct("risk_level", "patients"))
+    return levels.groupBy("as_of").agg(
+        *[F.sum(c).alias(c) for c in sums], F.map_from_entries(F.array_sort(F.collect_list(of_level))).alias("patients_by_risk")
+    ).select(
+        "as_of", F.col("patients").alias("scored_patients"),
+        F.coalesce(round_half_up_ratio(F.col("score"), F.col("patients")), F.lit(0.0)).alias("avg_score"),
+        "patients_by_risk", F.col("active").alias("active_alerts"))

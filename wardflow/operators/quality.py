@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import spec
+from wardflow.functions import time as T
 from wardflow.operators.dashboard import one_row
-from wardflow.operators.decode import rejected_messages
+from wardflow.operators.decode import classify_messages, registered_ids, rejected_messages
 from wardflow.operators.patients import _rule_array, constraint_rules
-from wardflow.operators.readings import COPY_KEY
-from wardflow.operators.scores import score_audit
+from wardflow.operators.readings import COPY_KEY, classify_history
+from wardflow.operators.scores import audited_scores, score_audit
 
 
 def _orphans(child: DataFrame, ref: str, parent: DataFrame, parent_key: str, row_id: str,
@@ -132,3 +133,41 @@ def quality_checks(patients: DataFrame, history: DataFrame, scores: DataFrame, a
         F.when(F.col("violations") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
         F.col("violations").cast("long"), F.col("checked").cast("long"), run_date.alias("run_date"),
     )
+
+
+def _daily(name: str, rows: DataFrame, at: str) -> DataFrame:
+    """One row per UTC date of ``at``: rows checked, faulty ones, and how many have each ``reason``."""
+    counts = rows.where(F.col(at).isNotNull()).groupBy(T.utc_date(F.col(at)).alias("run_date"), "reason").agg(
+        F.count(F.lit(1)).alias("n"))
+    cause = F.when(F.col("reason").isNotNull(), F.struct("reason", "n"))
+    faulty = F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("n"))), F.lit(0))
+    return counts.groupBy("run_date").agg(
+        F.sum("n").alias("checked"), faulty.alias("violations"),
+        F.map_from_entries(F.array_sort(F.collect_list(cause))).alias("details"),
+    ).select(F.lit(name).alias("check_name"), "run_date",
+             F.when(F.col("violations") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+             "checked", "violations", "details")
+
+
+def unlinked_alerts(alerts: DataFrame, patients: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every alert with the first ``reason`` why it leads nowhere: its patient, or its score row, is missing."""
+    known = registered_ids(patients).select(F.col("patient_id").alias("_p"))
+    ids = scores.select(F.col("id").alias("_s"))
+    joined = alerts.join(known, alerts["patient_id"] == known["_p"], "left").join(
+        ids, F.col("ews_score_id") == F.col("_s"), "left")
+    return joined.withColumn("reason", F.when(F.col("_p").isNull(), F.lit("unknown_patient"))
+                             .when(F.col("ews_score_id").isNull(), F.lit("no_score"))
+                             .when(F.col("_s").isNull(), F.lit("unknown_score")))
+
+
+def daily_checks(patients: DataFrame, history: DataFrame, scores: DataFrame, alerts: DataFrame,
+                 records: DataFrame) -> DataFrame:
+    """Four checks per UTC date, each in one pass over its table, with the causes of the violations.
+
+    A faulty row counts once, under the first reason that applies.
+    """
+    return (
+        _daily("messages_rejected", classify_messages(records, patients), "arrival_time")
+        .unionByName(_daily("readings_invalid", classify_history(history, patients), "recorded_at"))
+        .unionByName(_daily("scores_inconsistent", audited_scores(scores, keep=("window_start",)), "window_start"))
+        .unionByName(_daily("alerts_unlinked", unlinked_alerts(alerts, patients, scores), "created_at")))

@@ -2,8 +2,9 @@
 
 Means are exact: readings are summed as ``decimal(28,16)`` and the exact sum is divided by the count
 once, so results do not depend on row order or partitioning and a mean that lands on a band bound
-scores that band. Only values outside that type's range (1e12 and more) are summed as doubles. One aggregation computes all six means with conditional sums (a static
-pivot), which is a single shuffle and a single state operator on a stream.
+scores that band. Only values outside that type's range (1e12 and more) are summed as doubles. One
+aggregation computes all six means with conditional sums (a static pivot), which is a single shuffle and
+a single state operator on a stream.
 
 All functions accept batch or streaming DataFrames.
 """
@@ -98,6 +99,12 @@ def means_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
+def merge_sums(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add up partial window sums (see :func:`vital_sum_aggs`) of the same ``keys``."""
+    sums = ["readings", *[f"{part}_{v}" for v in spec.VITALS for part in ("_sum", "_far", "_n")]]
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def means_from_keyed_sums(sums: DataFrame, start_col: str,
                           seconds: int = spec.WINDOW_SECONDS) -> DataFrame:
     """Like :func:`means_from_sums` for sums grouped by a window-start column."""
@@ -139,12 +146,15 @@ def window_scores(readings: DataFrame, time_col: str = "event_time") -> DataFram
     return score_windows(window_vitals(readings, time_col)).select(*SCORE_COLUMNS)
 
 
-def features_json(scores: DataFrame) -> DataFrame:
-    """``score_id, features``: the six means as a JSON object, null means kept as JSON null."""
+def features() -> Column:
+    """The six means of a score row as a JSON object; null means are kept as JSON null."""
     payload = F.struct(*[F.col(v).alias(spec.FEATURE_KEYS[v]) for v in spec.VITALS])
-    return scores.select(
-        "score_id", F.to_json(payload, {"ignoreNullFields": "false"}).alias("features")
-    )
+    return F.to_json(payload, {"ignoreNullFields": "false"})
+
+
+def features_json(scores: DataFrame) -> DataFrame:
+    """``score_id, features`` of every score row."""
+    return scores.select("score_id", features().alias("features"))
 
 
 def window_completeness(readings: DataFrame, time_col: str = "event_time") -> DataFrame:

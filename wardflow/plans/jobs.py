@@ -18,6 +18,7 @@ from wardflow.functions import time as T
 from wardflow.operators import alerts as A
 from wardflow.operators import decode, patients as P, quality as Q, readings as R, scores as S
 from wardflow.operators import windows as W
+from wardflow.plans import migration
 from wardflow.sources import read_table
 from wardflow.streaming import sinks
 
@@ -185,6 +186,48 @@ def quality_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     )
 
 
+def quality_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    dates: list[str] | None = None) -> DataFrame:
+    """Write the data-quality log of every day (or of the given ``dates`` only), with the causes as details.
+
+    The log is partitioned by date; running a date again replaces its rows and no others.
+    """
+    out = _out(spark, out_dir, "quality-history")
+    log = Q.daily_checks(*[read_table(spark, base_dir, n) for n in
+                           ("patients", "vital_signs", "ews_scores", "alerts", "vital_messages")])
+    if dates is not None:
+        log = log.where(F.col("run_date").isin(dates))
+    rows = log.withColumns({"details": F.to_json("details"), "created_at": F.current_timestamp()})
+    _overwrite(rows.repartition("run_date"), f"{out}/data_quality_log", ("run_date",))
+    return spark.read.parquet(f"{out}/data_quality_log").select(
+        "check_name", F.col("run_date").cast("date"), "status", "checked", "violations",
+        F.from_json("details", "map<string,bigint>").alias("details"))
+
+
+# moving between table layouts ----------------------------------------------------------------------
+
+def legacy_import(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the integer-keyed score log and alerts into current tables; returns the alert table."""
+    return migration.import_alerts(*[read_table(spark, base_dir, n) for n in ("ews_scores", "alerts", "alert_acks")],
+                                   _out(spark, out_dir, "legacy-import"))
+
+
+def relational_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      cut: str = "2025-06-05T00:00:00Z") -> DataFrame:
+    """Export scores and alerts twice, first as of broker time ``cut``, then of all readings; returns the
+    exported alerts with their keys after both exports."""
+    export = migration.RelationalExport(spark, _out(spark, out_dir, "relational-export"))
+    records, patients = (read_table(spark, base_dir, n) for n in ("vital_messages", "patients"))
+    first = None
+    for part in (records.where(F.col("timestamp") < T.utc(cut)), records):
+        scores = decode.keep_registered(W.window_scores(decode.valid_readings(part)), patients).checkpoint()
+        export.export(scores, A.raise_alerts(scores))
+        if first is None:
+            first = export.alerts().select("alert_id", F.col("id").alias("first_id")).checkpoint()
+    return export.alerts().join(first, "alert_id", "left").select(
+        "id", "alert_id", "patient_id", "ews_score_id", "severity", "message", "created_at", "first_id")
+
+
 # late-data merge -----------------------------------------------------------------------------------
 
 MERGE_COLUMNS = ("score_id", "patient_id", "window_start", "missing_vitals", "score", "risk_level")

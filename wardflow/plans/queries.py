@@ -348,3 +348,22 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Natural keys held by more than one row."""
     return Q.duplicate_keys(_t(spark, base_dir, "vital_signs"), _t(spark, base_dir, "ews_scores"))
+
+
+# studies over the stored score log -----------------------------------------------------------
+
+def dashboard_hourly(spark: SparkSession, base_dir: str, first: str = "2025-06-02T00:00:00Z",
+                     last: str = "2025-06-09T00:00:00Z") -> DataFrame:
+    """The dashboard as it stood at every full hour of a week."""
+    return D.hourly_history(_t(spark, base_dir, "ews_scores"), _t(spark, base_dir, "alerts"),
+                            _t(spark, base_dir, "alert_acks"), T.utc(first), T.utc(last))
+
+
+def alert_threshold_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert thresholds compared: critical patients announced beforehand, how early, and number of alarms."""
+    return S.threshold_study(_t(spark, base_dir, "ews_scores"))
+
+
+def alert_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which vitals contribute to each ward's alerts, and which alone decide them."""
+    return S.alert_drivers(_t(spark, base_dir, "ews_scores"), _patients(spark, base_dir))

@@ -91,6 +91,7 @@ RISK_LEVELS: tuple[tuple[int, str], ...] = ((12, "CRITICAL"), (7, "HIGH"), (5, "
 ALERT_THRESHOLD = 5  # a total at or above this raises an alert
 CRITICAL_THRESHOLD = 12  # a total at or above this makes the alert CRITICAL
 ALERT_TYPE = "THRESHOLD_BREACH"
+SILENCE_ALERT_TYPE = "MONITOR_SILENT"
 
 WINDOW = "5 minutes"
 WINDOW_SECONDS = 300

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import session, spec
+from wardflow.functions import time as T
 from wardflow.operators.alerts import ALERT_COLUMNS
 from wardflow.plans import queries as batch_queries
 from wardflow.sources import file_message_stream, read_table, table_path
-from wardflow.streaming import ingest, replay, scoring, sinks
+from wardflow.streaming import ingest, replay, scoring
+from wardflow.streaming.monitoring import Monitor
 
 
 def _stream(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -135,7 +137,6 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
     base = session.new_run_dir(spark, "late-data")
     landing = f"{base}/landing"
     modes = ("update", "append", "complete")
-    progress: dict[str, list] = {m: [] for m in modes}
     for i in range(len(cuts) + 1):
         replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
         # the three modes are independent queries: run them side by side
@@ -146,9 +147,8 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
             )
             for mode in modes
         }
-        for mode, queries in started.items():
-            run = scoring.finish_scoring(spark, f"{base}/{mode}", queries)
-            progress[mode].extend(p for p in run.progress if p.get("numInputRows", 0) > 0)
+        for running in started.values():
+            scoring.finish_scoring(running)
     rows = []
     for mode in modes:
         root = f"{base}/{mode}"
@@ -158,8 +158,8 @@ def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> D
         diff = batch.join(final, ["patient_id", "window_start"], "left").where(
             ~F.col("score").eqNullSafe(F.col("_batch_score"))
         ).count()
-        dropped = sinks.dropped_by_watermark(progress[mode])
-        rows.append((mode, len(progress[mode]), dropped, emitted, current.count(), diff))
+        reports = scoring.batch_reports(spark, root).collect()
+        rows.append((mode, len(reports), sum(r.dropped_late for r in reports), emitted, current.count(), diff))
     schema = ("mode string, triggers int, dropped_late bigint, emitted_rows bigint, "
               "windows bigint, windows_differing bigint")
     return spark.createDataFrame(rows, schema)
@@ -176,8 +176,7 @@ def stream_late_drops(spark: SparkSession, base_dir: str, triggers: int = 8) ->
     for i in range(len(cuts) + 1):
         replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
         scoring.run_scoring(_stream(spark, base_dir, f"{landing}/*/*.parquet"), patients, root, quarantine=False)
-    progress = spark.read.parquet(f"{root}/progress")
-    return progress.dropDuplicates(["batch_id"]).where(F.col("input_rows") > 0)
+    return scoring.batch_reports(spark, root)
 
 
 def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,3 +214,29 @@ def stream_ingest_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.read_monitor(spark, root)
 
 
+def _monitored(spark: SparkSession, base_dir: str, job: str, cuts: list[int]):
+    """Feed the records to a monitor in arrival order, one trigger per slice between ``cuts`` (epoch
+    microseconds), and yield the monitor after each. Every trigger restarts the stream from its checkpoint."""
+    records = read_table(spark, base_dir, "vital_messages")
+    monitor = Monitor(spark, session.new_run_dir(spark, job), _patients(spark, base_dir))
+    landing = f"{monitor.root}/landing"
+    for i in range(len(cuts) + 1):
+        replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
+        monitor.run(_stream(spark, base_dir, f"{landing}/*/*.parquet")).awaitTermination()
+        yield monitor
+
+
+def live_monitoring(spark: SparkSession, base_dir: str, cut: str = "2025-06-05T00:00:00Z") -> DataFrame:
+    """Monitor the stream in two triggers, split at broker time ``cut``, and acknowledge all alerts in between;
+    returns every patient's newest score and alerts, read from the tables that the stream maintains."""
+    monitors = _monitored(spark, base_dir, "live-monitoring", [T.micros(cut)])
+    monitor = next(monitors)
+    monitor.acknowledge_all(monitor.active_alerts(), "ward round")
+    next(monitors)
+    return monitor.patient_states()
+
+
+def stream_silent_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every time a patient's monitor fell silent for more than ten minutes, with the risk known then."""
+    *_, monitor = _monitored(spark, base_dir, "silent-monitors", [])
+    return monitor.silences()

@@ -1,11 +1,8 @@
 """Streaming window scores and alerts (the monitoring pipeline's main job).
 
-Plan: broker records -> decode and validate (stateless) -> event-time watermark -> one windowed
-aggregation of exact sums per vital (one state store) -> scores -> ``foreachBatch``:
+Plan: broker records -> decode and validate, registered patients only (stateless) -> event-time watermark
+-> one windowed aggregation of exact sums per vital (one state store) -> scores -> ``foreachBatch``:
 
-- windows of unregistered patients are dropped by a semi-join with the registry; it runs on the
-  batch's changed windows, not on readings, and in batch planning (adaptive execution picks
-  broadcast or a skew-split sort-merge join from measured sizes);
 - the batch's window rows are written to a score revision log (``scores/batch_id=<n>/``);
 - alerts for rows scoring 5 or more are appended (``alerts/window_date=<d>/batch_id=<n>/``)
   unless an earlier batch already raised the same alert id; only the window dates present in
@@ -20,7 +17,7 @@ never evicted).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +27,8 @@ from wardflow.functions import time as T
 from wardflow.operators import alerts as A
 from wardflow.operators import decode
 from wardflow.operators import windows as W
-from wardflow.streaming import sinks
+from wardflow.streaming import progress, sinks
+from wardflow.streaming.progress import ProgressLog
 
 RESULT_COLUMNS = ("patient_id", "window_start", "window_end", "missing_vitals", "score", "risk_level")
 
@@ -45,7 +43,7 @@ def scored_stream(records: DataFrame, patients: DataFrame | None = None,
     if patients is not None:
         readings = decode.keep_registered(readings, patients)
     if watermark:
-        readings = readings.withWatermark("event_time", watermark)
+        readings = progress.observe_windows(readings).withWatermark("event_time", watermark)
     return W.score_windows(W.means_from_sums(W.window_sums(readings))).select(*W.SCORE_COLUMNS)
 
 
@@ -86,17 +84,11 @@ class ScoreAndAlertWriter:
             batch.unpersist()
 
 
-@dataclass
-class ScoringRun:
-    """Where a scoring run wrote, and what its progress reports say."""
+class Running(NamedTuple):
+    """Started queries of a scoring run, and the log of what each micro-batch did."""
 
-    root: str
-    checkpoint: str
-    progress: list[dict] = field(default_factory=list)
-
-    @property
-    def dropped_late(self) -> int:
-        return sinks.dropped_by_watermark(self.progress)
+    queries: list
+    progress: ProgressLog
 
 
 def start_scoring(
@@ -107,8 +99,8 @@ def start_scoring(
     watermark: str | None = spec.WATERMARK,
     available_now: bool = True,
     quarantine: bool = True,
-) -> list:
-    """Start the scoring stream (and its quarantine stream) into ``root``; returns the queries.
+) -> Running:
+    """Start the scoring stream (and its quarantine stream) into ``root``.
 
     Checkpoints live under ``root/_checkpoints``; restarting with the same ``root`` resumes from
     the last committed batch.
@@ -118,8 +110,9 @@ def start_scoring(
     checkpoint = f"{root}/_checkpoints"
     # registration is checked before the watermark: an unregistered device must not move it
     scored = scored_stream(records, patients, watermark)
+    log = ProgressLog(records.sparkSession, f"{root}/progress")
     writer = (
-        scored.writeStream.outputMode(mode)
+        scored.writeStream.outputMode(mode).queryName(log.query)
         .foreachBatch(ScoreAndAlertWriter(root))
         .option("checkpointLocation", f"{checkpoint}/scores")
     )
@@ -135,24 +128,20 @@ def start_scoring(
         if available_now:
             q = q.trigger(availableNow=True)
         queries.append(q.start())
-    return queries
+    return Running(queries, log)
 
 
-def finish_scoring(spark: SparkSession, root: str, queries: list,
-                   timeout_seconds: float | None = None) -> ScoringRun:
-    """Wait for started scoring queries, stop them, and record their progress under ``root``."""
-    for q in queries:
+def finish_scoring(running: Running, timeout_seconds: float | None = None) -> None:
+    """Wait for started scoring queries, stop them, and for their last progress report to be stored."""
+    for q in running.queries:
         if timeout_seconds:
             q.awaitTermination(timeout_seconds)
         else:
             q.awaitTermination()
-    run = ScoringRun(root=root, checkpoint=f"{root}/_checkpoints")
-    run.progress = list(queries[0].recentProgress)
-    for q in queries:
+    for q in running.queries:
         if q.isActive:
             q.stop()
-    record_progress(spark, run)
-    return run
+    running.progress.close()
 
 
 def run_scoring(
@@ -164,36 +153,25 @@ def run_scoring(
     available_now: bool = True,
     quarantine: bool = True,
     timeout_seconds: float | None = None,
-) -> ScoringRun:
+) -> None:
     """Run the scoring stream into ``root`` and wait for it (see :func:`start_scoring`).
 
-    With ``available_now`` the query processes what the source holds and stops. Returns the
-    run's progress.
+    With ``available_now`` the query processes what the source holds and stops.
     """
-    queries = start_scoring(records, patients, root, mode, watermark, available_now, quarantine)
-    return finish_scoring(records.sparkSession, root, queries, timeout_seconds)
+    finish_scoring(start_scoring(records, patients, root, mode, watermark, available_now, quarantine), timeout_seconds)
+
 
+def batch_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch with input: ``batch_id, input_rows, dropped_late, watermark``, over all runs into ``root``.
 
-def record_progress(spark: SparkSession, run: ScoringRun) -> None:
-    """Append one row per micro-batch of this run to ``root/progress``: input rows, rows dropped
-    as late by the window state, and the watermark."""
-    rows = []
-    for p in run.progress:
-        dropped = sum(int(o.get("numRowsDroppedByWatermark", 0) or 0) for o in p.get("stateOperators", []) or [])
-        rows.append((int(p["batchId"]), int(p.get("numInputRows", 0)), dropped,
-                     (p.get("eventTime") or {}).get("watermark")))
-    if rows:
-        spark.createDataFrame(
-            rows, "batch_id long, input_rows long, dropped_late long, watermark string"
-        ).coalesce(1).write.mode("append").parquet(f"{run.root}/progress")
+    ``dropped_late`` counts readings whose window the watermark had closed when the batch began.
+    """
+    return progress.batch_reports(spark, f"{root}/progress")
 
 
 def dropped_late(spark: SparkSession, root: str) -> int:
-    """Readings dropped as late over every run recorded under ``root``."""
-    log = sinks.read_log(spark, f"{root}/progress")
-    if log is None:
-        return 0
-    return int(log.dropDuplicates(["batch_id"]).agg(F.sum("dropped_late")).first()[0] or 0)
+    """Readings dropped as late over every run into ``root``."""
+    return batch_reports(spark, root).agg(F.sum("dropped_late")).first()[0] or 0
 
 
 SCORE_LOG_SCHEMA = (

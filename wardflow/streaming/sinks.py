@@ -65,12 +65,3 @@ def first_revision(log: DataFrame, key: list[str], order: str = "batch_id") -> D
     cols = [c for c in log.columns if c not in key]
     first = F.min_by(F.struct(*cols), F.col(order)).alias("_r")
     return log.groupBy(*key).agg(first).select(*key, "_r.*")
-
-
-def dropped_by_watermark(progress: list[dict]) -> int:
-    """Rows dropped as late by stateful operators, summed over query progress reports."""
-    total = 0
-    for p in progress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
