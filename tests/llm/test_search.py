@@ -97,3 +97,11 @@ def test_a_shared_passage_does_not_take_its_surroundings_along(spark):
         gone[r.doc_id].update(range(first, first + r.n_words))
     assert not gone[2] and gone[5] and gone[5] <= set(range(90, 180))
     assert len(gone[9]) > 230
+
+
+def test_short_items_with_line_breaks_around_them_are_found_with_a_word_replaced(spark):
+    words = "one two three four five six seven eight nine".split()
+    items = spark.createDataFrame([(1, "\n\n" + " ".join(words) + "\n \n")], "item_id long, text string")
+    edited = " ".join([*words[:8], "changed"])
+    docs = spark.createDataFrame([(1, f"before {edited} after"), (2, "one two three")], "doc_id long, text string")
+    assert [r.doc_id for r in leaks.leaks(docs, items).collect()] == [1]

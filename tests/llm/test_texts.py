@@ -1,7 +1,8 @@
-"""Toxicity, personal data, page texts and the pipeline on made-up rows (all data is invented)."""
+"""Toxicity, personal data and page texts on made-up rows (all data is invented)."""
 
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -30,6 +31,20 @@ def brute_force(text):
     return [(a, b, kind) for a, _, kind, b in sorted(found)]
 
 
+def test_plain_spans_stay_beside_the_disguised_ones_that_hold_them():
+    text = "write to jane dot doe@example.com"
+    plain, every = personal.all_spans(text)
+    assert plain == [(18, 33, "email")] and every == [(9, 33, "email"), (18, 33, "email")]
+    assert personal.redacted(text) == "write to [EMAIL]"
+
+
+def test_long_runs_of_digits_and_spaces():
+    text = "0" * 10_000 + "1.2.3.4 " + " " * 1_000_000 + "( at )" + "9" * 5_000 + ".1.1.1"
+    started = time.process_time()
+    assert personal.all_spans(text)[0] == [(0, 10_007, "ip")]
+    assert time.process_time() - started < 10
+
+
 def test_plain_spans_match_the_patterns():
     rng = random.Random(8)
     parts = ["a@b.c", "@", ".", " ", "4111111111111111", "4111 1111 1111 1111", "-", "+1 (555) 010-9999", "10.0.0.255",

@@ -23,6 +23,8 @@ MASKS = ("11011001", "10110011", "11101001", "11111000")
 SPAN = len(MASKS[0])
 WINDOW, AGREE = 13, 0.75
 _PAD = WINDOW - 1
+#: A word as the seeds have it: no ASCII white space inside.
+WORD = r"[^\x20\x09-\x0D]+"
 BITMAP = 2**22
 _SEED_SCHEMA = "id long, place long, seed long, words binary"
 
@@ -88,7 +90,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     id. Other columns are ignored.
     """
     items = text_rows(benchmark, item_col, item_text_col)
-    lengths = items.groupBy("doc_id").agg(F.max(F.size(F.split(F.trim("text"), r"\s+"))).alias("size"))
+    lengths = items.groupBy("doc_id").agg(F.max(F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("size"))
     known = seeds(items).join(lengths.withColumnRenamed("doc_id", "id"), "id") \
         .select(F.col("id").alias("item_id"), "size", "seed", F.col("words").alias("item_words")).distinct()
     # the low bits of a signed hash are those of the unsigned one

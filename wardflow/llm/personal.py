@@ -36,7 +36,7 @@ _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 #: Greek and Cyrillic letters, Arabic and Indic digits, invisible characters, full-width forms.
 _STRANGE = re.compile("[\u0370-\u04ff\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u200b-\u200d\u2060\ufeff\uff01-\uff5e]")
 _SPELLED = re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT}){{3,}}\b", re.I)
-_BRACKETED = re.compile(r"\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.I)
+_BRACKETED = re.compile(r"(?:(?<!\s)\s+)?[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.I)
 #: Characters of the words around a disguised sign; invisible ones may stand among them.
 _PART = r"\w\u200b-\u200d\u2060\ufeff%+-"
 _AT = re.compile(rf"(?:(?<!\s)\s+)?[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[{_PART}]) +at +|(?:(?<! ) +)?[@＠] *", re.I)
@@ -65,7 +65,8 @@ def plain_spans(text: str) -> list[Span]:
                 end = m.end()
                 found.append((start, end, "email"))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := _NO_DIGIT.sub("", m[0])) <= 19 and _luhn(digits):
@@ -155,18 +156,17 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and plain and disguised ones together. Of a disguised and a plain span of one kind that
-    touch, the disguised one counts if it holds the plain one and more, else the plain one."""
+    """Plain spans, and plain and disguised ones together. A disguised span that touches plain ones of its kind
+    counts only if it holds them and more; they stay beside it."""
     plain = plain_spans(text)
     of_kind = {k: [p for p in plain if p[2] == k] for k in KINDS}
-    more, whole = [], set(plain)
+    more = []
     for s in disguised_spans(text):
         same = of_kind[s[2]]
         touched = same[bisect_right(same, s[0], key=lambda p: p[1]): bisect_left(same, s[1], key=lambda p: p[0])]
         if all(s[0] <= p[0] and p[1] <= s[1] and s != p for p in touched):
             more.append(s)
-            whole.difference_update(touched)
-    return plain, sorted([*whole, *more], key=_order)
+    return plain, sorted([*plain, *more], key=_order)
 
 
 def redacted(text: str) -> str:
