@@ -6,11 +6,15 @@ import datetime as dt
 import json
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import bruteforce as bf
 from tests.conftest import assert_same_rows, data_dir
-from wardflow.plans import queries as q
+from wardflow import spec
+from wardflow.functions import messages as M
+from wardflow.plans import jobs, queries as q
 
 SCALES = ["sf0.01", "odd"]
 
@@ -256,3 +260,47 @@ def test_ingest_monitor(spark, scale):
             g[2].add(f["patient_id"])
     expected = [(topic, t, n, r, len(p)) for (topic, t), (n, r, p) in groups.items()]
     assert_same_rows(stream_jobs.stream_ingest_monitor(spark, base).collect(), expected, "monitor")
+
+
+def test_missed_alerts(spark, case):
+    base, _, windows = case
+    expected = []
+    for (pid, ws), w in windows.items():
+        if not w["missing"] or w["score"] >= 5:
+            continue
+        carried = {}
+        for v in bf.BANDS:
+            if w["means"][v] is None:
+                earlier = [(t, x["means"][v]) for (p, t), x in windows.items()
+                           if p == pid and dt.timedelta(0) < ws - t <= dt.timedelta(minutes=30) and x["means"][v] is not None]
+                if earlier:
+                    carried[v] = bf.points(v, max(earlier)[1])
+        if w["score"] + sum(carried.values()) >= 5:
+            expected.append((pid, ws, w["score"], w["score"] + sum(carried.values()), carried))
+    assert_same_rows(q.missed_alerts(spark, base).collect(), expected)
+
+
+def test_learned_baselines(spark, case):
+    base = case[0]
+    ages = {p["patient_id"]: p["age"] for p in bf.table(base, "patients") if p["age"] is not None and 0 < p["age"] < 120}
+    windows = [r for r in jobs.batch_scoring(spark, base).collect() if r.risk_level == "LOW" and r.patient_id in ages]
+    found = {r.vital_type: r for r in jobs.fit_baselines(spark, base).collect()}
+    assert set(found) == set(bf.VITALS)
+    for v, r in found.items():
+        low, high = spec.RANGES[v]
+        points = [(ages[w.patient_id] / 60, w[v], w.patient_id) for w in windows if w[v] is not None and low <= w[v] <= high]
+        assert (r.windows, r.patients) == (len(points), len({p for _, _, p in points}))
+        if not points:
+            assert (r.intercept, r.slope, r["std"]) == (None, None, None)
+            continue
+        a, y = (np.array(c) for c in list(zip(*points))[:2])
+        slope, intercept = np.polyfit(a, y, 1) if len(set(a)) > 1 else (0.0, y.mean())
+        assert np.allclose((r.slope, r.intercept, r["std"]), (slope, intercept, np.sqrt(np.mean((y - intercept - slope * a) ** 2))), atol=1e-6)
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    good = '{"patient_id": "P1", "list": [1, {}], "value": 1}'
+    bad = [good + tail for tail in (",{}]", ",{}] x", " {}", "]", ",", "}", ',"b":1')] + ["[]", "1", "", "null", "{"]
+    rows = spark.createDataFrame([(t,) for t in [good, f" {good}\n", "{}", *bad]], "t string")
+    parsed = [r[0] for r in rows.select(M.parse_payload(F.col("t")).isNotNull()).collect()]
+    assert parsed == [True] * 3 + [False] * len(bad)

@@ -14,9 +14,10 @@ from wardflow import session
 from wardflow.functions import time as T
 from wardflow.operators import presence
 from wardflow.plans import queries
-from wardflow.sources import file_message_stream
+from wardflow.sources import SCHEMAS, file_message_stream, stream_table
 from wardflow.streaming import jobs
 from wardflow.streaming.epochs import EpochTable, first, newest
+from wardflow.streaming.escalation import EscalationWatch
 from wardflow.streaming.monitoring import Monitor
 
 CUT = dt.datetime(2025, 6, 5)
@@ -147,3 +148,22 @@ def test_presence_ranges_do_not_depend_on_batches(spark):
     assert_same_rows(merged.collect(), whole.collect())
     assert [(r.first.hour * 60 + r.first.minute, r.last.hour * 60 + r.last.minute) for r in whole.orderBy("first").collect()] \
         == [(0, 10), (21, 21), (40, 50), (61, 61), (200, 200)]
+
+
+def test_a_request_read_late_withdraws_the_escalation(spark):
+    root, start = session.new_run_dir(spark, "escalation-test"), dt.datetime(2025, 6, 2)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    alert = lambda i, created, acknowledged=False: (i, "P1", i, "T", "CRITICAL", "made up", acknowledged, at(created))
+    # per trigger: alerts, then requests as (alert, minute)
+    steps = [([alert(1, 0), alert(2, 0), alert(3, 0, None)], []), ([alert(4, 30)], [(9, 31)]), ([], [(1, 10), (2, 11), (2, 12)])]
+    seen = []
+    for i, (alerts, requests) in enumerate(steps):
+        spark.createDataFrame(alerts, SCHEMAS["alerts"]).coalesce(1).write.parquet(f"{root}/alerts/{i}")
+        spark.createDataFrame([(k, a, at(m), "x") for k, (a, m) in enumerate(requests)], SCHEMAS["alert_acks"]) \
+            .coalesce(1).write.parquet(f"{root}/requests/{i}")
+        watch = EscalationWatch(spark, root)
+        watch.run(stream_table(spark, f"{root}/alerts/*/*.parquet", "alerts"),
+                  stream_table(spark, f"{root}/requests/*/*.parquet", "alert_acks")).awaitTermination()
+        seen.append(sorted((r.alert_id, r.answered_at and r.answered_at.minute) for r in watch.current().collect()))
+    # request 1 was made exactly in time; alert 4 is not due yet
+    assert seen == [[], [(1, None), (2, None)], [(2, 11)]]

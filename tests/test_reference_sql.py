@@ -6,8 +6,10 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
 from wardflow.plans import jobs, queries, reference_sql
+from wardflow.streaming import jobs as streams
 
-QUERIES = {name: getattr(queries, name, None) or getattr(jobs, name) for name in reference_sql.all_sql()}
+QUERIES = {name: next(getattr(m, name) for m in (queries, jobs, streams) if hasattr(m, name))
+           for name in reference_sql.all_sql()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -47,8 +47,8 @@ def _request_summary(acks: DataFrame) -> DataFrame:
     )
 
 
-def acknowledge(alerts: DataFrame, acks: DataFrame) -> DataFrame:
-    """Alerts with acknowledgement requests applied: ``id, acknowledged, acknowledged_at, requests``.
+def acknowledge(alerts: DataFrame, acks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts with acknowledgement requests applied: ``id, acknowledged, acknowledged_at, requests``, then ``keep``.
 
     One-way and idempotent: a request sets the flag, nothing clears it, and applying the same
     requests again gives the same rows.
@@ -60,7 +60,7 @@ def acknowledge(alerts: DataFrame, acks: DataFrame) -> DataFrame:
     ).otherwise(F.col("acknowledged"))
     return joined.select(
         "id", acked.alias("acknowledged"), "acknowledged_at",
-        F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"),
+        F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"), *keep,
     )
 
 

@@ -133,3 +133,36 @@ def with_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
         else:
             out = out.withColumn(name, value)
     return out
+
+
+def learned_baselines(windows: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each vital's normal level by age, and its spread, from the means of calm ``windows``.
+
+    The level is ``intercept + slope * (age / 60)``, the line with the least squared error; ``std`` is the root
+    of its mean squared error. Only LOW windows of patients with a valid age and means inside the vital's range
+    count. As all windows of a patient share one age, they meet the line as one row per patient.
+    """
+    aged = patients.where((F.col("age") > 0) & (F.col("age") < 120)).select("patient_id", (F.col("age") / 60).alias("a"))
+    aggs = []
+    for v in spec.VITALS:
+        inside = F.when(F.col(v).between(*spec.RANGES[v]), F.col(v))
+        aggs.append(F.struct(F.lit(v).alias("vital_type"), F.count(inside).alias("n"), F.avg(inside).alias("mean"),
+                             F.var_pop(inside).alias("spread")).alias(v))
+    calm = windows.where(F.col("risk_level") == "LOW").groupBy("patient_id").agg(*aggs)
+    points = calm.join(aged, "patient_id").select("a", F.inline(F.array(*spec.VITALS))).where(F.col("n") > 0)
+    n, a, y = F.col("n"), F.col("a"), F.col("mean")
+    centre = points.groupBy("vital_type").agg(
+        F.sum(n).alias("windows"), F.count(F.lit(1)).alias("patients"),
+        (F.sum(n * a) / F.sum(n)).alias("_a"), (F.sum(n * y) / F.sum(n)).alias("_y"),
+        (F.min(a) == F.max(a)).alias("_flat"))
+    da, dy = a - F.col("_a"), y - F.col("_y")
+    sums = points.join(F.broadcast(centre), "vital_type").groupBy("vital_type", *centre.columns[1:]).agg(
+        F.sum(n * da * da).alias("_aa"), F.sum(n * da * dy).alias("_ay"), F.sum(n * (dy * dy + F.col("spread"))).alias("_yy"))
+    slope = F.when(F.col("_flat"), F.lit(0.0)).otherwise(F.col("_ay") / F.nullif("_aa", F.lit(0.0)))
+    fitted = sums.withColumn("slope", slope).select(
+        "vital_type", "windows", "patients", (F.col("_y") - F.col("slope") * F.col("_a")).alias("intercept"), "slope",
+        F.sqrt(F.greatest(F.lit(0.0), F.col("_yy") - F.col("slope") * F.col("_ay")) / F.col("windows")).alias("std"))
+    every = windows.sparkSession.createDataFrame([(v,) for v in spec.VITALS], "vital_type string")
+    return every.join(fitted, "vital_type", "left").select(
+        "vital_type", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("windows", "patients")],
+        "intercept", "slope", "std")

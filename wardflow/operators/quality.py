@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from wardflow import spec
 from wardflow.functions import time as T
-from wardflow.operators.dashboard import one_row
-from wardflow.operators.decode import classify_messages, registered_ids, rejected_messages
+from wardflow.operators.decode import classify_messages, registered_ids
 from wardflow.operators.patients import _rule_array, constraint_rules
 from wardflow.operators.readings import COPY_KEY, classify_history
-from wardflow.operators.scores import audited_scores, score_audit
+from wardflow.operators.scores import audited_scores
 
 
 def _orphans(child: DataFrame, ref: str, parent: DataFrame, parent_key: str, row_id: str,
@@ -93,46 +92,49 @@ def duplicate_keys(history: DataFrame, scores: DataFrame) -> DataFrame:
     return h.unionByName(s)
 
 
-def _check(name: str, violations: DataFrame, checked: DataFrame, counted: bool = False) -> DataFrame:
-    """One check row; ``violations`` is a DataFrame of violating rows, or one row already
-    holding the ``violations`` count when ``counted``."""
-    v = violations if counted else violations.agg(F.count(F.lit(1)).alias("violations"))
-    c = checked.agg(F.count(F.lit(1)).alias("checked"))
-    return one_row(v, c).select(F.lit(name).alias("check_name"), "violations", "checked")
-
-
-def _not_in(child: DataFrame, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(ref)).where(F.col(ref).isNotNull())
-    return child.where(F.col(ref).isNotNull()).join(keys, ref, "left_anti")
-
-
 def quality_checks(patients: DataFrame, history: DataFrame, scores: DataFrame, alerts: DataFrame,
                    records: DataFrame, run_date: Column) -> DataFrame:
-    """One row per check: ``check_name, status, violations, checked, run_date``."""
-    extra_copies = history.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations")
-    )
-    checks = [
-        _check("patients_constraints", patients.where(F.size(constraint_rules(patients)) > 0), patients),
-        _check("vital_signs_orphan_patient", _not_in(history, "patient_id", patients, "patient_id"), history),
-        _check("vital_signs_unknown_vital",
-               history.where(~F.coalesce(F.col("vital_type").isin(*spec.VITALS), F.lit(False))), history),
-        _check("vital_signs_duplicate_reading", extra_copies, history, counted=True),
-        _check("ews_scores_orphan_patient", _not_in(scores, "patient_id", patients, "patient_id"), scores),
-        _check("ews_scores_score_mismatch", score_audit(scores), scores),
-        _check("alerts_orphan_patient", _not_in(alerts, "patient_id", patients, "patient_id"), alerts),
-        _check("alerts_orphan_score", _not_in(alerts, "ews_score_id", scores, "id"), alerts),
-        _check("alerts_null_acknowledged", alerts.where(F.col("acknowledged").isNull()), alerts),
-        _check("messages_rejected", rejected_messages(records, patients), records),
+    """One row per check: ``check_name, status, violations, checked, run_date``.
+
+    All checks of a table come from one aggregation over it.
+    """
+    known = registered_ids(patients).select(F.col("patient_id").alias("_p"))
+    orphan = F.col("patient_id").isNotNull() & F.col("_p").isNull()
+
+    def checks(rows: DataFrame, rows_each: Column, **violations: Column) -> DataFrame:
+        """Sum of ``rows_each`` over ``rows``, and of each of ``violations``."""
+        sums = rows.agg(F.sum(rows_each).alias("_checked"), *[F.sum(v).alias(n) for n, v in violations.items()])
+        return sums.select(F.inline(F.array(*[F.struct(
+            F.lit(n).alias("check_name"), F.coalesce(n, F.lit(0)).cast("long").alias("violations"),
+            F.coalesce("_checked", F.lit(0)).cast("long").alias("checked")) for n in violations])))
+
+    def flag(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
+    # copies of a reading are one row with their number before the patients are looked up
+    copies = history.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    readings = copies.join(known, copies["patient_id"] == known["_p"], "left")
+    audited = audited_scores(scores, keep=("patient_id",))
+    rated = audited.join(known, audited["patient_id"] == known["_p"], "left")
+    n, one = F.col("_n"), F.lit(1)
+    found = [
+        checks(patients, one, patients_constraints=flag(F.size(constraint_rules(patients)) > 0)),
+        checks(readings, n, vital_signs_orphan_patient=flag(orphan) * n,
+               vital_signs_unknown_vital=flag(~F.coalesce(F.col("vital_type").isin(*spec.VITALS), F.lit(False))) * n,
+               vital_signs_duplicate_reading=n - 1),
+        checks(rated, one, ews_scores_orphan_patient=flag(orphan),
+               ews_scores_score_mismatch=flag(F.col("reason").isNotNull())),
+        checks(unlinked_alerts(alerts, patients, scores), one, alerts_orphan_patient=flag(orphan),
+               alerts_orphan_score=flag(F.col("ews_score_id").isNotNull() & F.col("_s").isNull()),
+               alerts_null_acknowledged=flag(F.col("acknowledged").isNull())),
+        checks(classify_messages(records, patients), one, messages_rejected=flag(F.col("reason").isNotNull())),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
     return out.select(
-        "check_name",
-        F.when(F.col("violations") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
-        F.col("violations").cast("long"), F.col("checked").cast("long"), run_date.alias("run_date"),
-    )
+        "check_name", F.when(F.col("violations") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+        "violations", "checked", run_date.alias("run_date"))
 
 
 def _daily(name: str, rows: DataFrame, at: str) -> DataFrame:

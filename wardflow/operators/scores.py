@@ -54,8 +54,8 @@ def score_history(patients: DataFrame, scores: DataFrame, limit: int = 20) -> Da
     w = Window.partitionBy("patient_id").orderBy(
         F.col("window_start").desc(), F.col("created_at").desc_nulls_last(), F.col("id").desc()
     )
-    ranked = keep_registered(scores, patients).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= limit).select(
+    newest = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    return keep_registered(newest, patients).select(
         "patient_id", F.col("rank").cast("int").alias("rank"), "id", "score", "risk_level",
         "window_start", "window_end", "created_at",
     )

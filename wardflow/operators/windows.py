@@ -11,7 +11,7 @@ All functions accept batch or streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import spec
@@ -173,3 +173,23 @@ def window_completeness(readings: DataFrame, time_col: str = "event_time") -> Da
         S.total(missing).alias("missing_scored"),
         per_vital.alias("per_vital"),
     )
+
+
+def missed_alerts(scores: DataFrame, carry_minutes: int = 30) -> DataFrame:
+    """Windows that would have alerted if a missing vital had been as it was measured last.
+
+    A scored vital without readings counts as healthy. Here the patient's newest mean of it is carried
+    over from a window at most ``carry_minutes`` earlier; carried means are never carried on. Returns
+    windows below the alert threshold that reach it with the points of the carried means.
+    """
+    recent = Window.partitionBy("patient_id").orderBy(F.unix_seconds("window_start")).rangeBetween(-60 * carry_minutes, -1)
+    carried = {v: F.when(F.col(v).isNull(), F.last(v, ignorenulls=True).over(recent)) for v in spec.SCORED_VITALS}
+    rows = scores.select("patient_id", "window_start", "score", "missing_vitals",
+                         *[c.alias(v) for v, c in carried.items()]).where(
+        (F.col("missing_vitals") > 0) & (F.col("score") < spec.ALERT_THRESHOLD))
+    points = [F.struct(F.lit(b.vital).alias("vital"), F.when(F.col(b.vital).isNotNull(), S.band_points(F.col(b.vital), b))
+                       .alias("points")) for b in spec.SCORE_BANDS]
+    found = rows.withColumn("_points", F.filter(F.array(*points), lambda p: p["points"].isNotNull()))
+    total = F.aggregate("_points", F.col("score"), lambda n, p: n + p["points"])
+    return found.withColumn("carried_score", total).where(F.col("carried_score") >= spec.ALERT_THRESHOLD).select(
+        "patient_id", "window_start", "score", "carried_score", F.map_from_entries("_points").alias("carried_points"))

@@ -163,11 +163,10 @@ def alerts_acknowledge(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "acknowledge")
     alerts = read_table(spark, base_dir, "alerts")
     acks = read_table(spark, base_dir, "alert_acks")
-    state = A.acknowledge(alerts, acks)
-    merged = alerts.drop("acknowledged").join(state.select("id", "acknowledged"), "id")
-    merged.write.mode("overwrite").parquet(f"{out}/alerts")
+    rest = tuple(c for c in alerts.columns if c not in ("id", "acknowledged"))
+    A.acknowledge(alerts, acks, keep=rest).write.mode("overwrite").parquet(f"{out}/alerts")
     A.unmatched_requests(alerts, acks).write.mode("overwrite").parquet(f"{out}/unmatched_requests")
-    return state
+    return spark.read.parquet(f"{out}/alerts").select("id", "acknowledged", "acknowledged_at", "requests")
 
 
 def quality_log(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -309,6 +308,17 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(table).select(*MERGE_COLUMNS, "revised")
 
 
+# learned baselines ---------------------------------------------------------------------------------
+
+def fit_baselines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn every vital's normal level by age from the calm windows of the history, and store the result."""
+    out = _out(spark, out_dir, "baselines")
+    patients = read_table(spark, base_dir, "patients")
+    windows = history_window_scores(read_table(spark, base_dir, "vital_signs"), patients)
+    P.learned_baselines(windows, patients).write.mode("overwrite").parquet(f"{out}/baselines")
+    return spark.read.parquet(f"{out}/baselines")
+
+
 # forecasting -------------------------------------------------------------------------------------
 
 def train_alert_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None,

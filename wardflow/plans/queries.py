@@ -350,6 +350,11 @@ def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.duplicate_keys(_t(spark, base_dir, "vital_signs"), _t(spark, base_dir, "ews_scores"))
 
 
+def missed_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patient windows that raised no alert only because a vital was missing."""
+    return W.missed_alerts(window_scores(spark, base_dir))
+
+
 # studies over the stored score log -----------------------------------------------------------
 
 def dashboard_hourly(spark: SparkSession, base_dir: str, first: str = "2025-06-02T00:00:00Z",

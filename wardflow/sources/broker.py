@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import spec
-from wardflow.sources.tables import SCHEMAS
+from wardflow.sources.tables import SCHEMAS, file_pattern
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -56,15 +56,10 @@ def file_message_stream(
     ``path`` is a folder of Parquet files or one Parquet file. Each file is read once, in the
     order the files appear; records on topics other than ``topics`` are left out.
     """
-    source_path = path.rstrip("/")
-    if not any(ch in source_path for ch in "*?[{"):
-        # The file source needs a folder or a pattern; a one-character class turns a plain path
-        # (a file or a folder, local or on a cluster file system) into a pattern matching itself.
-        source_path = source_path[:-1] + "[" + source_path[-1] + "]"
     reader = spark.readStream.schema(SCHEMAS["vital_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_path)
+    stream = reader.parquet(file_pattern(path))
     return stream.where(F.col("topic").isin(*topics)).select(*RECORD_COLUMNS)
 
 

@@ -43,6 +43,17 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def file_pattern(path: str) -> str:
+    """``path`` as the pattern that a file stream needs: a file or folder becomes one that matches only itself."""
+    path = path.rstrip("/")
+    return path if any(ch in path for ch in "*?[{") else path[:-1] + "[" + path[-1] + "]"
+
+
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream the Parquet files at ``path`` as they appear, as rows of monitoring table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(file_pattern(path))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one monitoring table with its declared schema."""
     reader = spark.read

@@ -13,8 +13,9 @@ from wardflow import session, spec
 from wardflow.functions import time as T
 from wardflow.operators.alerts import ALERT_COLUMNS
 from wardflow.plans import queries as batch_queries
-from wardflow.sources import file_message_stream, read_table, table_path
+from wardflow.sources import file_message_stream, read_table, stream_table, table_path
 from wardflow.streaming import ingest, replay, scoring
+from wardflow.streaming.escalation import EscalationWatch
 from wardflow.streaming.monitoring import Monitor
 
 
@@ -240,3 +241,10 @@ def stream_silent_monitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every time a patient's monitor fell silent for more than ten minutes, with the risk known then."""
     *_, monitor = _monitored(spark, base_dir, "silent-monitors", [])
     return monitor.silences()
+
+
+def stream_unanswered_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critical alerts that nobody acknowledged within ten minutes."""
+    watch = EscalationWatch(spark, session.new_run_dir(spark, "unanswered-alerts"))
+    watch.run(*[stream_table(spark, table_path(base_dir, n), n) for n in ("alerts", "alert_acks")]).awaitTermination()
+    return watch.current()
