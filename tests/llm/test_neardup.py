@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from wardflow.llm import neardup
 from wardflow.llm.shingles import shingle_set
@@ -44,8 +45,24 @@ def varied(rng, count=160):
     return rows + [(count, rows[20][1]), (count + 1, rows[20][1].upper())]
 
 
-def test_groups_match_brute_force(spark):
-    rows = varied(random.Random(3))
+def templated(rng, count=150):
+    """Made-up pages of two templates: mostly own words, some pages close to each other or to the bare template."""
+    shared = [[f"{t}{i}" for i in range(120)] for t in "ab"]
+    rows = []
+    for i in range(count):
+        own = [f"own{rng.randrange(10**9)}" for _ in range(rng.choice((0, 6, 20, 24, 24, 24, 40)))]
+        if rows and rng.random() < 0.3:
+            own = rng.choice(rows)[1].split()[120:]
+            own[:3] = [f"new{rng.randrange(10**9)}" for _ in own[:3]]
+        rows.append((i, " ".join(rng.choice(shared) + own)))
+    return rows
+
+
+@pytest.mark.parametrize("few", [1, 30])
+@pytest.mark.parametrize("made", [varied, templated])
+def test_groups_match_brute_force(spark, monkeypatch, made, few):
+    monkeypatch.setattr(neardup, "FEW", few)  # with 1, every hub counts as crowded
+    rows = made(random.Random(3))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
     for width in (2, 5):
         got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)

@@ -11,16 +11,18 @@
    hide links from each other.
 4. The comparison reads both full sets and keeps their symmetric difference. Two members x and y of
    one hub differ by exactly ``diff(x) ^ diff(y)``, so links that bypass the hub are decided exactly
-   from these short arrays, for members that the hub itself did not link.
+   from these short arrays, for members that the hub itself did not link. Crowded hubs, such as the pages
+   of one template, are searched by shared differences, not pair by pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import components
@@ -37,6 +39,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: it leaves the first. Jaccard distance is a metric: a partner (0.8 or more) of a member under FAR
 #: is under 0.5 itself, so both meet again; NEAR adds room for the estimate's error.
 FAR, NEAR = 0.3, 0.7
+#: Members up to which a hub's members are compared with each other directly.
+FEW = 30
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -202,26 +206,77 @@ def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
 
 def bypassing(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between members of one hub that are still in different components.
+    """Links ``(a, b)`` that join members of one hub which are still in different components.
 
-    At least one end is a member that its hub did not link. The exact test on the differences is
-    part of the join condition, after a test on their lengths alone that rules out most pairs.
+    At least one end is a member that its hub did not link. Members of hubs with few of them are compared
+    with each other; those of larger hubs as :func:`through_centre` describes.
     """
     rows = stars.join(roots, "node", "left").select(
-        "hub", "node", "linked", F.col("n1").alias("n"), "diff", F.size("diff").alias("d"),
-        F.coalesce("root", "node").alias("root"))
-    a, b = rows.where("not linked").alias("a"), rows.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-
-    def close(differing: F.Column) -> F.Column:
-        return 100 * (total - differing) >= percent * (total + differing)
-
-    common = F.size(F.array_intersect("a.diff", "b.diff"))
-    return a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.root") != F.col("b.root"))
-                  & (F.col("b.linked") | (F.col("a.node") < F.col("b.node")))
-                  & close(F.abs(F.col("a.d") - F.col("b.d")))
-                  & close(F.col("a.d") + F.col("b.d") - 2 * common)) \
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        "hub", "node", "linked", F.col("n1").alias("n"), "diff", F.coalesce("root", "node").alias("root"))
+    sizes = rows.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("linked")).alias("open")) \
+        .where("open > 0 and members > 1")
+    rows = rows.join(sizes, "hub")
+    few = rows.where(F.col("members") <= FEW)
+    pairs = _close_pairs(few.where("not linked"), few, ["hub"], percent)
+    return pairs.unionByName(through_centre(staged(rows.where(F.col("members") > FEW), "crowded"), percent))
+
+
+def _score(n: Column, differing: Column, percent: int) -> Column:
+    """Not above 0, summed over two sets, if they are linked with that many differing elements in all."""
+    return (100 + percent) * differing - (100 - percent) * n
+
+
+def _close_pairs(left: DataFrame, right: DataFrame, key: list[str], percent: int) -> DataFrame:
+    """Pairs of equal ``key`` in different components whose ``diff`` lists show that their sets are linked.
+
+    The exact test is part of the join condition, after one on the lengths that rules out most pairs.
+    """
+    a, b = left.alias("a"), right.alias("b")
+    sizes = F.size("a.diff"), F.size("b.diff")
+    least = _score(F.col("a.n") + F.col("b.n"), F.abs(sizes[0] - sizes[1]), percent)
+    exact = _score(F.col("a.n") + F.col("b.n"), sizes[0] + sizes[1] - 2 * F.size(F.array_intersect("a.diff", "b.diff")), percent)
+    same = reduce(lambda x, y: x & y, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key])
+    return a.join(b, same & (F.col("a.root") != F.col("b.root")) & (F.col("b.linked") | (F.col("a.node") < F.col("b.node")))
+                  & (least <= 0) & (exact <= 0)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
+def through_centre(rows: DataFrame, percent: int) -> DataFrame:
+    """The links of crowded hubs, without comparing all their members.
+
+    Pages of one template are all alike, yet not linked. What most members of a hub have in common, against the
+    hub, moves into a virtual centre; each member keeps only its differences from that.
+
+    - Two members whose differences are few enough together are linked whatever these are, and then both
+      are also linked with the member that is nearest to the centre. Links with that one are enough.
+    - Any other two linked members share a difference. Seen in one common order, rare differences first, a
+      shared one is among the first of both: a linked set can lack only so many. Only members that
+      share one of these first differences are compared.
+    """
+    elements = rows.select("hub", "members", F.explode("diff").alias("element")).groupBy("hub", "members", "element").agg(
+        F.count(F.lit(1)).alias("holders"))
+    common = elements.where(2 * F.col("holders") > F.col("members")).groupBy("hub").agg(
+        F.collect_list("element").alias("common"))
+    moved = F.when(F.col("common").isNull(), F.col("diff")).otherwise(
+        F.array_union(F.array_except("diff", "common"), F.array_except("common", "diff")))
+    centred = staged(rows.join(common, "hub", "left").withColumn("diff", moved)
+                     .withColumn("score", _score(F.col("n"), F.size("diff"), percent)).drop("common"), "centred")
+
+    nearest = centred.groupBy("hub").agg(F.min(F.struct("score", "node")).alias("_m"))
+    spokes = centred.join(nearest, "hub").where(
+        (F.col("score") + F.col("_m.score") <= 0) & (F.col("node") != F.col("_m.node"))).select(
+        F.col("node").alias("a"), F.col("_m.node").alias("b"))
+
+    own = centred.select("hub", "node", "n", "linked", F.explode("diff").alias("element"))
+    holders = own.groupBy("hub", "element").agg(F.count(F.lit(1)).alias("holders"), F.count_if(~F.col("linked")).alias("open"))
+    order = Window.partitionBy("hub", "node").orderBy("holders", "element")
+    first = own.join(holders, ["hub", "element"]).withColumn("place", F.row_number().over(order)).where(
+        (F.col("place") <= F.floor(F.col("n") * (100 - percent) / percent) + 1) & (F.col("holders") > 1) & (F.col("open") > 0))
+    a, b = first.where("not linked").alias("a"), first.alias("b")
+    met = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.element") == F.col("b.element"))
+                 & (F.col("a.node") != F.col("b.node"))).select("a.hub", F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
+    left = centred.join(met, ["hub", "node"])
+    right = centred.withColumn("other", F.col("node"))
+    return spokes.unionByName(_close_pairs(left, right, ["hub", "other"], percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
