@@ -138,12 +138,19 @@ class Code:
         lengths = self.lengths[symbols]
         ends = np.cumsum(lengths, dtype=np.int32)
         place = np.repeat(np.arange(len(symbols), dtype=np.int32), lengths)
-        return place, self.steps[np.arange(len(place), dtype=np.int32) + (self.begins[symbols] - ends + lengths)[place]]
+        return place, self.steps[np.arange(len(place), dtype=np.int32) + (self.begins[symbols] - ends + lengths).take(place)]
 
 
-def slots(hashes: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The table slot of each decision, made in the context with the given hash."""
-    return (hashes + steps) >> np.uint32(36 - SLOT_BITS) << np.uint32(4) | (steps >> np.uint32(1) & np.uint32(15))
+def slots(hashes: np.ndarray, steps: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The table slot of each decision, made in the context with the given hash (``hashes`` is overwritten).
+
+    ``places`` holds the steps' places in their groups.
+    """
+    hashes += steps
+    hashes >>= np.uint32(36 - SLOT_BITS)
+    hashes <<= np.uint32(4)
+    hashes |= places
+    return hashes
 
 
 def symbol_counts(texts: DataFrame) -> np.ndarray:
@@ -167,7 +174,7 @@ def count_into(table: np.ndarray, data: list[np.ndarray], code: Code) -> None:
     for c in range(CONTEXTS):
         found, times = np.unique(pairs[c], return_counts=True)
         place, steps = code.decisions(found & np.uint32(255))
-        at = slots((found & np.uint32(0xFFFFFF00))[place], steps)
+        at = slots((found & np.uint32(0xFFFFFF00)).take(place), steps, steps >> np.uint32(1) & np.uint32(15))
         np.add.at(table[c], (at.astype(np.int64) << 1) | (steps & np.uint32(1)), times.astype(np.uint32)[place])
 
 
@@ -177,7 +184,7 @@ def fit(texts: DataFrame, code: Code) -> np.ndarray:
         table = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
         for batch in batches:
             own = batch.column(0).to_pylist()
-            for lo, hi in slices(own):
+            for lo, hi in slices(own, 4 * SLICE_CHARS):  # the more text, the fewer distinct pairs in it
                 data = [padded(coded(text)) for text in own[lo:hi]]
                 count_into(table, data, code)
         for c in range(CONTEXTS):
@@ -227,9 +234,9 @@ def log10_probabilities(texts: list[bytes], model: np.ndarray, code: Code) -> np
         hashes, parts = context_hashes(d), []
         for lo in range(0, hashes.shape[1], PIECE):
             place, steps = code.decisions(d[len(_PAD) + lo: len(_PAD) + lo + PIECE])
-            part = np.empty((len(steps), CONTEXTS + 1), np.int8)
+            part, own = np.empty((len(steps), CONTEXTS + 1), np.int8), steps >> np.uint32(1) & np.uint32(15)
             for c in range(CONTEXTS):
-                part[:, c] = model[c].take(slots(hashes[c, lo: lo + PIECE].take(place), steps))
+                part[:, c] = model[c].take(slots(hashes[c, lo: lo + PIECE].take(place), steps, own))
             part[:, -1] = steps & np.uint32(1)
             parts.append(part.view(np.uint32)[:, 0])
         inputs = np.concatenate(parts) if len(parts) > 1 else parts[0]
