@@ -58,10 +58,10 @@ def templated(rng, count=150):
     return rows
 
 
-@pytest.mark.parametrize("few", [1, 30])
+@pytest.mark.parametrize("few", [0, 60])
 @pytest.mark.parametrize("made", [varied, templated])
 def test_groups_match_brute_force(spark, monkeypatch, made, few):
-    monkeypatch.setattr(neardup, "FEW", few)  # with 1, every hub counts as crowded
+    monkeypatch.setattr(neardup, "FEW", few)  # with 0, every hub counts as crowded
     rows = made(random.Random(3))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
     for width in (2, 5):

@@ -39,8 +39,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: it leaves the first. Jaccard distance is a metric: a partner (0.8 or more) of a member under FAR
 #: is under 0.5 itself, so both meet again; NEAR adds room for the estimate's error.
 FAR, NEAR = 0.3, 0.7
-#: Members up to which a hub's members are compared with each other directly.
-FEW = 30
+#: Members not linked with their hub up to which each is compared with all others of the hub directly.
+FEW = 60
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -208,17 +208,17 @@ def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 def bypassing(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join members of one hub which are still in different components.
 
-    At least one end is a member that its hub did not link. Members of hubs with few of them are compared
-    with each other; those of larger hubs as :func:`through_centre` describes.
+    At least one end is a member that its hub did not link. Where these are few, they are compared with all
+    members of the hub; where they are many, as :func:`through_centre` describes.
     """
     rows = stars.join(roots, "node", "left").select(
         "hub", "node", "linked", F.col("n1").alias("n"), "diff", F.coalesce("root", "node").alias("root"))
     sizes = rows.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("linked")).alias("open")) \
         .where("open > 0 and members > 1")
     rows = rows.join(sizes, "hub")
-    few = rows.where(F.col("members") <= FEW)
+    few = rows.where(F.col("open") <= FEW)
     pairs = _close_pairs(few.where("not linked"), few, ["hub"], percent)
-    return pairs.unionByName(through_centre(staged(rows.where(F.col("members") > FEW), "crowded"), percent))
+    return pairs.unionByName(through_centre(staged(rows.where(F.col("open") > FEW), "crowded"), percent))
 
 
 def _score(n: Column, differing: Column, percent: int) -> Column:
