@@ -58,15 +58,14 @@ def templated(rng, count=150):
     return rows
 
 
-@pytest.mark.parametrize("few", [0, 60])
+@pytest.mark.parametrize("direct", [0, None])
 @pytest.mark.parametrize("made", [varied, templated])
-def test_groups_match_brute_force(spark, monkeypatch, made, few):
-    monkeypatch.setattr(neardup, "FEW", few)  # with 0, every hub counts as crowded
+def test_groups_match_brute_force(spark, made, direct):
     rows = made(random.Random(3))
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
     for width in (2, 5):
         got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
-               for r in neardup.near_duplicates(docs, width=width).collect()}
+               for r in neardup.near_duplicates(docs, width=width, direct=direct).collect()}
         assert got == brute_force(rows, width, 80)
 
 

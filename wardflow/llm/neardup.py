@@ -11,8 +11,8 @@
    hide links from each other.
 4. The comparison reads both full sets and keeps their symmetric difference. Two members x and y of
    one hub differ by exactly ``diff(x) ^ diff(y)``, so links that bypass the hub are decided exactly
-   from these short arrays, for members that the hub itself did not link. Crowded hubs, such as the pages
-   of one template, are searched by shared differences, not pair by pair.
+   from these short arrays, for members that the hub itself did not link. On request, crowded hubs, such as
+   the pages of one template, are searched by shared differences, not pair by pair.
 """
 
 from __future__ import annotations
@@ -39,8 +39,6 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: it leaves the first. Jaccard distance is a metric: a partner (0.8 or more) of a member under FAR
 #: is under 0.5 itself, so both meet again; NEAR adds room for the estimate's error.
 FAR, NEAR = 0.3, 0.7
-#: Members not linked with their hub up to which each is compared with all others of the hub directly.
-FEW = 60
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -205,20 +203,22 @@ def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                      "node long, hub long, n1 long, n2 long, diff array<long>, linked boolean")
 
 
-def bypassing(stars: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def bypassing(stars: DataFrame, roots: DataFrame, percent: int, direct: int | None = None) -> DataFrame:
     """Links ``(a, b)`` that join members of one hub which are still in different components.
 
-    At least one end is a member that its hub did not link. Where these are few, they are compared with all
-    members of the hub; where they are many, as :func:`through_centre` describes.
+    At least one end is a member that its hub did not link. These are compared with all members of the hub; if
+    ``direct`` is given and a hub has more of them, as :func:`through_centre` describes.
     """
     rows = stars.join(roots, "node", "left").select(
         "hub", "node", "linked", F.col("n1").alias("n"), "diff", F.coalesce("root", "node").alias("root"))
+    if direct is None:
+        return _close_pairs(rows.where("not linked"), rows, ["hub"], percent)
     sizes = rows.groupBy("hub").agg(F.count(F.lit(1)).alias("members"), F.count_if(~F.col("linked")).alias("open")) \
         .where("open > 0 and members > 1")
     rows = rows.join(sizes, "hub")
-    few = rows.where(F.col("open") <= FEW)
+    few = rows.where(F.col("open") <= direct)
     pairs = _close_pairs(few.where("not linked"), few, ["hub"], percent)
-    return pairs.unionByName(through_centre(staged(rows.where(F.col("open") > FEW), "crowded"), percent))
+    return pairs.unionByName(through_centre(staged(rows.where(F.col("open") > direct), "crowded"), percent))
 
 
 def _score(n: Column, differing: Column, percent: int) -> Column:
@@ -280,7 +280,7 @@ def through_centre(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    width: int = 5, percent: int = 80) -> DataFrame:
+                    width: int = 5, percent: int = 80, direct: int | None = None) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by ``percent`` or more.
 
     Returns per row of ``docs``: ``doc_id``, ``n_shingles`` (set size), ``component_id`` (smallest id
@@ -289,6 +289,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shingle. Rows with the same id and different texts are separate documents that share the id. A
     row without an id gets no component and is kept. Other columns are ignored; an empty table gives
     an empty result.
+
+    Set ``direct`` (60, say) where thousands of pages may share a template without being near duplicates: the
+    groups stay the same, but such pages are no longer compared one by one.
     """
     docs = text_rows(docs, id_col, text_col)
     signed = staged(sketches(docs, width), "sketches")
@@ -298,7 +301,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = staged(least, "classes")
     stars = staged(compared(hub_pairs(classes), classes, docs, width, percent), "stars")
     links = stars.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    more = bypassing(stars, components(links), percent)
+    more = bypassing(stars, components(links), percent, direct)
     roots = components(links.unionByName(more))
     members = classes.select("node", "doc_id").join(roots, "node", "left") \
         .withColumn("root", F.coalesce("root", "node"))
