@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from wardflow import session, spec
 from wardflow.functions import time as T
 from wardflow.operators import alerts as A
-from wardflow.operators import decode, patients as P, quality as Q, readings as R, scores as S
+from wardflow.operators import decode, patients as P, quality as Q, readings as R, repair, scores as S
 from wardflow.operators import windows as W
-from wardflow.plans import migration
+from wardflow.plans import migration, retention
 from wardflow.sources import read_table
 from wardflow.streaming import sinks
 
@@ -121,6 +121,19 @@ def load_readings(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/vital_signs").select(*R.HISTORY_COLUMNS, "recorded_date")
 
 
+def history_retention(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      cutoff: str = "2025-06-06T00:00:00Z") -> DataFrame:
+    """Replace readings before ``cutoff`` by hourly summaries, and serve hourly trends from both.
+
+    Works on the reading history under ``out_dir``, which is loaded first if there is none.
+    """
+    out = _out(spark, out_dir, "retention")
+    if sinks.read_log(spark, f"{out}/vital_signs") is None:
+        load_readings(spark, base_dir, out)
+    retention.summarise_before(spark, f"{out}/vital_signs", cutoff)
+    return retention.trends(retention.read_history(spark, f"{out}/vital_signs"))
+
+
 def patient_vitals_timeline(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the reading history sorted by patient and newest time first, with positions.
 
@@ -308,6 +321,37 @@ def rescore_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(table).select(*MERGE_COLUMNS, "revised")
 
 
+def repair_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair misspelt messages and Fahrenheit temperatures, and replay them into history, scores and alerts.
+
+    Writes the repaired readings to ``vital_signs``, the scores with touched windows brought up to date to
+    ``current_scores``, alerts of windows that newly reach the threshold to ``alerts``, and what is still rejected
+    to ``quarantine``. Returns the touched windows with their scores before and after.
+    """
+    out = _out(spark, out_dir, "repair-replay")
+    # both sets of scores, the history and the rejects read the judged messages: parse them once
+    judged = repair.repaired_messages(read_table(spark, base_dir, "vital_messages"),
+                                      read_table(spark, base_dir, "patients")).checkpoint()
+    repaired = judged.where("repaired")
+    _append_new(R.first_copies(repaired.select(
+        F.xxhash64("topic", "partition", "offset").alias("id"), "patient_id", "vital_type", "value", "unit",
+        F.col("event_time").alias("recorded_at"), F.col("arrival_time").alias("ingested_at"),
+    )).withColumn("recorded_date", T.utc_date(F.col("recorded_at"))),
+        f"{out}/vital_signs", ["patient_id", "vital_type", "recorded_at", "value"], "recorded_date")
+    _append_new(judged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
+                f"{out}/quarantine", ["topic", "partition", "offset"], "reason")
+
+    table, window = f"{out}/current_scores", ["patient_id", "window_start"]
+    write_score_table(W.window_scores(repair.readings_before(judged)), table)
+    touched = repaired.groupBy("patient_id", F.window("event_time", spec.WINDOW).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("repaired"))
+    before = spark.read.parquet(table).select(*window, F.col("score").alias("old_score"))
+    before = touched.join(before, window, "left").checkpoint()  # the merge replaces these scores
+    merge_into_table(spark, table, repaired, repair.readings_after(judged), out)
+    after = spark.read.parquet(table).select(*window, F.col("score").alias("new_score"))
+    return before.join(after, window).select(*window, "repaired", "old_score", "new_score")
+
+
 # learned baselines ---------------------------------------------------------------------------------
 
 def fit_baselines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
