@@ -129,16 +129,19 @@ class Code:
                 steps.append(group | place << 1 | outcome)
                 place = 2 * place + outcome
             lengths.append(len(path))
-        self.lengths = np.array(lengths, np.int32)
-        self.begins = (np.cumsum(self.lengths) - self.lengths).astype(np.int32)
+        self.lengths = np.array(lengths, np.intp)
+        self.begins = (np.cumsum(self.lengths) - self.lengths)
         self.steps = np.array(steps, np.uint32)
 
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All decisions that ``symbols`` take, in order: the symbol's place, and the step."""
         lengths = self.lengths[symbols]
-        ends = np.cumsum(lengths, dtype=np.int32)
-        place = np.repeat(np.arange(len(symbols), dtype=np.int32), lengths)
-        return place, self.steps[np.arange(len(place), dtype=np.int32) + (self.begins[symbols] - ends + lengths).take(place)]
+        ends = np.cumsum(lengths)
+        # indices are of numpy's own index type, which it would otherwise convert them to at every use
+        place = np.repeat(np.arange(len(symbols), dtype=np.intp), lengths)
+        at = (self.begins[symbols] - ends + lengths).take(place)
+        at += np.arange(len(place))
+        return place, self.steps.take(at)
 
 
 def slots(hashes: np.ndarray, steps: np.ndarray, places: np.ndarray) -> np.ndarray:
