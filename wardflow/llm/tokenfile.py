@@ -31,13 +31,22 @@ def encode(ids: np.ndarray) -> np.ndarray:
     """Unsigned integers as Simple-8b words. The last word may hold zeros past the end."""
     size = len(ids)
     padded = np.concatenate([ids.astype(np.uint64), np.zeros(COUNTS[-1], np.uint64)])
-    choice = np.full(size, ESCAPE, np.uint8)
+    top = padded.max()
+    # how many selectors are wide enough for each id, then for the least of `reach` ids from each place on
+    wide_enough = np.zeros(len(padded), np.uint8)
+    for count in COUNTS:
+        limit = np.uint64(1 << 60 // count)
+        wide_enough += True if top < limit else padded < limit
+    fitting, least, reach = np.zeros(size, np.uint8), wide_enough, 1
     for selector, count in enumerate(COUNTS):
-        wide = np.concatenate([[0], np.cumsum(padded >> np.uint64(60 // count) != 0)])
-        fits = wide[count: count + size] == wide[:size]
+        while 2 * reach <= count:
+            least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+        ahead = np.minimum(least[:size], least[count - reach: count - reach + size])
+        fits = ahead > selector
         if not fits.any():
             break
-        choice[fits] = selector
+        fitting += fits
+    choice = np.where(fitting > 0, fitting - np.uint8(1), np.uint8(ESCAPE))
     step = np.array([*COUNTS, 0, 1])[choice].tolist()
     starts, at = [], 0
     while at < size:
@@ -53,9 +62,11 @@ def encode(ids: np.ndarray) -> np.ndarray:
         if selector == ESCAPE:
             words[place[own] + 1] = padded[first[own]]
             continue
-        width = 60 // COUNTS[selector]
-        for k in range(COUNTS[selector]):
-            words[place[own]] |= padded[first[own] + k] << np.uint64(k * width)
+        width, at = 60 // COUNTS[selector], first[own]
+        payload = padded.take(at)
+        for k in range(1, COUNTS[selector]):
+            payload |= padded.take(at + k) << np.uint64(k * width)
+        words[place[own]] |= payload
     return words
 
 
@@ -80,9 +91,9 @@ def decode(words: np.ndarray, size: int) -> np.ndarray:
         if s == ESCAPE:
             out[first[own]] = payload[own]
             continue
-        width = 60 // COUNTS[s]
+        width, at, packed = 60 // COUNTS[s], first[own], words[own]
         for k in range(COUNTS[s]):
-            out[first[own] + k] = (words[own] >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
+            out[at + k] = (packed >> np.uint64(k * width)) & np.uint64((1 << width) - 1)
     return out[:size]
 
 
