@@ -118,3 +118,11 @@ def test_single_repairs_and_repairing_twice(spark):
     twice = judged([{"patient_id": r.patient_id, "vital_type": r.vital_type, "value": r.value, "unit": r.unit, "timestamp": at}
                     for r in good])
     assert [(r.patient_id, r.value, r.unit, r.repaired) for r in twice] == [(r.patient_id, r.value, r.unit, False) for r in good]
+
+
+def test_a_record_is_quarantined_once_whatever_its_reason(spark):
+    out = session.new_run_dir(spark, "quarantine-test")
+    for reason in ("unknown_patient", "bad_value"):
+        rows = spark.createDataFrame([("t", 0, 1, reason, "{}")], "topic string, partition int, offset long, reason string, raw string")
+        jobs._append_new(rows, out, ["topic", "partition", "offset"], "reason", moves=True)
+    assert [r.reason for r in spark.read.parquet(out).collect()] == ["unknown_patient"]

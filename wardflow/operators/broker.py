@@ -91,10 +91,10 @@ def late_arrivals(records: DataFrame, patients: DataFrame, delay_seconds: int =
     """Accepted readings arriving after later-timed readings by more than ``delay_seconds``.
 
     ``prior_max`` is the greatest event time among readings strictly earlier in arrival order
-    (broker time, topic, partition, offset). It is the larger of a running maximum inside the
-    reading's arrival bucket and the maximum of all earlier buckets; the latter is a prefix over
-    one summary row per bucket, so no task sees the whole stream. One-second buckets keep the
-    running-maximum tasks small at any arrival rate; the prefix runs over one row per second.
+    (broker time, topic, partition, offset). It is the largest of a running maximum inside the
+    reading's arrival bucket, one over the earlier buckets of its day, and one over all earlier days.
+    One-second buckets keep the first of these small at any arrival rate; the second runs over one row
+    per second of a day, the third over one row per day.
     """
     acc = keep_registered(valid_readings(records), patients).withColumn(
         "_b", F.floor(F.unix_micros("arrival_time") / F.lit(bucket_micros))
@@ -103,10 +103,13 @@ def late_arrivals(records: DataFrame, patients: DataFrame, delay_seconds: int =
     w_in = Window.partitionBy("_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = acc.withColumn("_within", F.max("event_time").over(w_in))
     buckets = acc.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    w_pre = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("_b", F.max("_bmax").over(w_pre).alias("_before"))
-    j = within.join(prefix, "_b")
-    prior = F.greatest(F.col("_within"), F.col("_before"))
+    buckets = buckets.withColumn("_day", F.floor(F.col("_b") * F.lit(bucket_micros) / F.lit(T.MICROS_PER_DAY)))
+    in_day = Window.partitionBy("_day").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    days = buckets.groupBy("_day").agg(F.max("_bmax").alias("_dmax")).select(
+        "_day", F.max("_dmax").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    prefix = buckets.withColumn("_before", F.max("_bmax").over(in_day)).join(days, "_day")
+    j = within.join(prefix.select("_b", "_before", "_earlier"), "_b")
+    prior = F.greatest(F.col("_within"), F.col("_before"), F.col("_earlier"))
     late = j.withColumn("_prior", prior).where(
         F.col("_prior").isNotNull()
         & (F.col("event_time") < F.col("_prior") - F.make_dt_interval(secs=F.lit(delay_seconds)))

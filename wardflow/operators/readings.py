@@ -99,16 +99,24 @@ def grid(patients: DataFrame, end: Column, span_minutes: int = 24 * 60, step_min
 
 
 def missing_slots(history: DataFrame, patients: DataFrame, step_minutes: int = 5) -> DataFrame:
-    """5-minute slots between a patient's first and last reading with no reading of a vital."""
+    """5-minute slots between a patient's first and last reading with no reading of a vital.
+
+    Slots are listed a day at a time, so a long stay is never one array.
+    """
     reg = keep_registered(history, patients)
     span = reg.groupBy("patient_id").agg(
         F.min("recorded_at").alias("_first"), F.max("recorded_at").alias("_last")
     )
     vitals = F.array(*[F.lit(v) for v in spec.VITALS])
-    slots = span.select(
-        "patient_id",
-        F.explode(F.sequence("_first", "_last", F.make_dt_interval(mins=F.lit(step_minutes)))).alias("slot_time"),
-    ).select("patient_id", F.explode(vitals).alias("vital_type"), "slot_time")
+    step, per_day = step_minutes * T.MICROS_PER_MINUTE, 24 * 60 // step_minutes
+    first = F.unix_micros("_first")
+    spans = span.where(F.col("_first").isNotNull()).select(
+        "patient_id", first.alias("_first"), F.floor((F.unix_micros("_last") - first) / F.lit(step)).alias("_last"))
+    days = spans.select("*", F.explode(F.sequence(F.lit(0).cast("long"), "_last", F.lit(per_day).cast("long"))).alias("_k"))
+    slots = days.select(
+        "patient_id", "_first", F.explode(F.sequence("_k", F.least(F.col("_last"), F.col("_k") + F.lit(per_day - 1)))).alias("_k"),
+    ).select("patient_id", F.explode(vitals).alias("vital_type"),
+             F.timestamp_micros(F.col("_first") + F.col("_k") * F.lit(step)).alias("slot_time"))
     seen = reg.select("patient_id", "vital_type", F.col("recorded_at").alias("slot_time"))
     return slots.join(seen, ["patient_id", "vital_type", "slot_time"], "left_anti")
 

@@ -74,10 +74,22 @@ def batch_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return written.drop("window_date")
 
 
-def _append_new(df: DataFrame, path: str, key: list[str], partition: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet."""
-    stored = sinks.read_log(df.sparkSession, path)
+def _append_new(df: DataFrame, path: str, key: list[str], partition: str, moves: bool = False) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` does not hold yet.
+
+    Only the partitions that ``df`` falls on are read, unless the ``partition`` value of a key may change
+    from run to run (``moves``).
+    """
+    spark, incoming = df.sparkSession, session.new_run_dir(df.sparkSession, "incoming")
+    # stored first: the partitions, the join and the bounds of the sort each read these rows
+    df.write.parquet(incoming)
+    df = spark.read.schema(df.schema).parquet(incoming)
+    stored = sinks.read_log(spark, path)
     if stored is not None:
+        if not moves:
+            values = [r[0] for r in df.select(partition).distinct().collect()]
+            touched = F.col(partition).isin([v for v in values if v is not None])
+            stored = stored.where(touched | F.col(partition).isNull() if None in values else touched)
         known = stored.select(*[F.col(k).alias(f"_{k}") for k in key])
         same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(known[f"_{k}"]) for k in key])
         df = df.join(known, same, "left_anti")
@@ -155,7 +167,7 @@ def message_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = No
     rejected = decode.rejected_messages(
         read_table(spark, base_dir, "vital_messages"), read_table(spark, base_dir, "patients")
     )
-    _append_new(rejected, f"{out}/quarantine", ["topic", "partition", "offset"], "reason")
+    _append_new(rejected, f"{out}/quarantine", ["topic", "partition", "offset"], "reason", moves=True)
     return spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason", "raw")
 
 
@@ -339,7 +351,7 @@ def repair_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None
     )).withColumn("recorded_date", T.utc_date(F.col("recorded_at"))),
         f"{out}/vital_signs", ["patient_id", "vital_type", "recorded_at", "value"], "recorded_date")
     _append_new(judged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw"),
-                f"{out}/quarantine", ["topic", "partition", "offset"], "reason")
+                f"{out}/quarantine", ["topic", "partition", "offset"], "reason", moves=True)
 
     table, window = f"{out}/current_scores", ["patient_id", "window_start"]
     write_score_table(W.window_scores(repair.readings_before(judged)), table)
