@@ -4,10 +4,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from wardflow.llm import counts, packing, tokenfile
-from wardflow.llm.tokens import tokenizer_path
+from wardflow.llm.tokens import Remembered, token_ids, tokenizer_path, words
 
 TEXTS = [None, "", " ", "a", "a  b", " a b ", "x \n y", "\n\n a", "it's  'll\t b", "don't. \"x\" ´é` ;-)",
          "a <|endoftext|> b<|endoftext|>c", "naïve  １２ x ²½ ª٣ 漢字", "\x1c a\x1d b \x85 c", "word " * 5000,
@@ -100,3 +102,22 @@ def test_packing_hands_on_few_bins_and_still_merges_them(spark, monkeypatch):
         assert [offset for offset, _ in sorted(placed)] == ends[:-1] and ends[-1] <= 256
     # no two sequences fit together, but for those that one partition at most left open
     assert sum(sum(n for _, n in placed) <= 128 for placed in by_sequence.values()) <= 1
+
+
+def test_words_are_encoded_once_and_lines_are_separate_words(library):
+    texts = ["One two.\nTwo two", "two.\n\nTwo", "", "é \nTwo  two \n", "x \n\n<|endoftext|>\nTwo", " ", "two"]
+    distinct, order, bounds = words(texts)
+    numbered = distinct.take(pa.array(order)).to_pylist()
+    assert numbered[:4] == ["One", " two.", "\nTwo", " two"] and len(distinct) == len(set(numbered))
+    assert ["".join(numbered[a:b]) for a, b in zip(bounds, bounds[1:])] == texts
+    asked = []
+    known = Remembered(lambda new: asked.extend(new.to_pylist()) or pc.utf8_length(new), limit=300)
+    for _ in range(2):
+        assert known.of(distinct).to_pylist() == [len(x) for x in distinct.to_pylist()]
+    assert sorted(asked) == sorted(distinct.to_pylist())
+    # forgetting changes no value
+    for k in range(50):
+        assert known.of(pa.array([f" word{k}", " two."], pa.large_string())).to_pylist() == [5 + len(str(k)), 5]
+    assert known.known.nbytes < 600
+    assert [np.frombuffer(x, "<u4").tolist() for x in token_ids(texts, tokenizer_path())] \
+        == [ids_of(library, text) for text in texts]

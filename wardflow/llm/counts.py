@@ -12,12 +12,13 @@ import json
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 from wardflow.llm.tables import map_arrow, slices, text_rows
-from wardflow.llm.tokens import REMEMBERED, Remembered, byte_letters
+from wardflow.llm.tokens import AT_ONCE, Remembered, byte_letters, words
 
 #: The split rule of byte-level vocabularies: contractions, words, numbers, other signs, white space.
 #: White space is the Unicode property, which leaves out the separators U+001C to U+001F.
@@ -79,7 +80,7 @@ class MergeRanks:
 def counter(path: str) -> Remembered:
     """Words to token counts, by the tokenizer file at ``path``; one per Python worker."""
     ranks = MergeRanks(path)
-    piece = functools.lru_cache(REMEMBERED // 4)(ranks.count)
+    piece = functools.lru_cache(60_000)(ranks.count)
 
     def count(word: str) -> int:
         if ranks.special and ranks.special.search(word):
@@ -87,7 +88,7 @@ def counter(path: str) -> Remembered:
                     + sum(piece(p) for part in ranks.special.split(word) for p in PIECES.findall(part)))
         return sum(map(piece, PIECES.findall(word)))
 
-    return Remembered(lambda new: list(map(count, new)))
+    return Remembered(lambda new: pa.array(map(count, new.to_numpy(zero_copy_only=False)), pa.int64()))
 
 
 def token_counts(docs: DataFrame, path: str, limit: int = 1024, id_col: str = "doc_id",
@@ -102,12 +103,14 @@ def token_counts(docs: DataFrame, path: str, limit: int = 1024, id_col: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for lo, hi in slices(texts):
-                n = [head + sum(rest) for head, rest in counter(path).of(texts[lo:hi])]
+            for lo, hi in slices(texts, AT_ONCE):
+                distinct, order, bounds = words(texts[lo:hi])
+                before = np.append(0, np.cumsum(counter(path).of(distinct).to_numpy()[order]))
+                n = np.diff(before[bounds])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(lo, hi - lo),
                     pa.array([len(t.encode()) for t in texts[lo:hi]], pa.int64()),
-                    pa.array(n, pa.int64()), pa.array([x > limit for x in n], pa.bool_()),
+                    pa.array(n), pa.array(n > limit),
                 ], names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     return map_arrow(text_rows(docs, id_col, text_col), run,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.llm.tables import map_arrow, slices, staged, text_rows
-from wardflow.llm.tokens import token_ids
+from wardflow.llm.tokens import AT_ONCE, token_ids
 
 #: A bin is final when less than this share of it is free; each level has FAN_IN times fewer
 #: partitions than the one before.
@@ -67,7 +67,7 @@ def pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, texts = (batch.column(c).to_pylist() for c in (0, 1))
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, AT_ONCE):
                 rows = []
                 for doc_id, ids in zip(doc_ids[lo:hi], token_ids(texts[lo:hi], path)):
                     ids += end

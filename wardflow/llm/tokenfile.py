@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.tables import map_arrow, slices, text_rows
-from wardflow.llm.tokens import token_ids
+from wardflow.llm.tokens import AT_ONCE, token_ids
 
 #: Ids in a word for selectors 0 to 13; each has 60 // count bits. Selector 15 is the escape.
 COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
@@ -114,7 +114,7 @@ def write(docs: DataFrame, target: str, path: str, end_id: int = 2, id_col: str
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             doc_ids, texts = (batch.column(c).to_pylist() for c in (0, 1))
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, AT_ONCE):
                 coded = [x + end for x in token_ids(texts[lo:hi], path)]
                 ids = np.frombuffer(b"".join(coded), "<u4")
                 yield pa.RecordBatch.from_arrays([

@@ -1,9 +1,10 @@
 """Token ids of whole texts from a byte-level BPE tokenizer file, at the cost of their distinct words.
 
-Byte-level BPE never merges across a space that is followed by a visible character, so a text's ids
-are the ids of its space-led words, one after the other. Each Python worker encodes a word once with
-the ``tokenizers`` library and reuses its ids, kept as little-endian 32-bit integers: the ids of a
-text are then a join of byte strings.
+Byte-level BPE never merges across a space or line break that is followed by a visible character, so a
+text's ids are the ids of its words, one after the other, each with the space or break before it. Arrow
+numbers the distinct words of many texts at once; each Python worker encodes a new word once with the
+``tokenizers`` library and remembers its ids, packed as little-endian 32-bit integers. The ids of a text
+are then a selection of byte strings.
 """
 
 from __future__ import annotations
@@ -11,52 +12,64 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-from itertools import compress
+from collections.abc import Callable
 
 import numpy as np
-
-#: Words in each of the two generations that one Python worker remembers (about 150 bytes a word).
-REMEMBERED = 250_000
-_INNER_SPACE = re.compile(r" (?:\s|\Z)")
-_WORD_START = re.compile(r" (?=\S)")
-#: A space-led word of letters, then punctuation: two pieces for the tokenizer at most.
-_PLAIN = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*")
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Bytes of distinct words that one Python worker remembers, about 400,000 words.
+REMEMBERED = 4_000_000
+#: A word of letters behind its space or line break, then punctuation: three pieces for the tokenizer at most.
+_PLAIN = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*$"
+#: Characters of text that are worth numbering at once: the more, the fewer words are distinct.
+AT_ONCE = 4_000_000
 #: Plain words that the merge model reads as one string.
-TOGETHER = 500
-
-
-def words(text: str) -> list[str]:
-    """A text split at every space that a visible character follows."""
-    return _WORD_START.split(text) if _INNER_SPACE.search(text) else text.split(" ")
+TOGETHER = 100
+_BREAKS = np.isin(np.arange(256), [0x20, 0x0A])
+#: First bytes of characters that are surely visible: printable ASCII and the Latin letters from U+00C0 on.
+#: Not the brackets that special tokens begin with, as all white space before such a token is one piece.
+_VISIBLE = np.isin(np.arange(256), [*{*range(0x21, 0x7F), *range(0xC3, 0xCA)} - {*b"<["}])
+
+
+def words(texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, the number of each word in reading order, and where in that order
+    each text begins (and the last one ends)."""
+    _, offsets, data = pa.array(texts, pa.large_string()).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    letters = np.frombuffer(data or b"", np.uint8)[: bounds[-1]]
+    begins = np.zeros(len(letters) + 1, bool)
+    begins[:-2] = _BREAKS[letters[:-1]] & _VISIBLE[letters[1:]]
+    begins[bounds[1:] - 1] = False  # what follows a text's last character is another text
+    begins[bounds] = True
+    places = np.flatnonzero(begins)
+    found = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(letters)).dictionary_encode()
+    return found.dictionary, found.indices.to_numpy(), np.searchsorted(places, bounds)
 
 
 class Remembered:
-    """Values of space-led words, computed in bulk by ``compute`` on first sight.
+    """Values of words, computed in bulk by ``compute`` on first sight.
 
-    When ``limit`` words are known they become the older generation, and the one before is forgotten;
-    a word that is met again moves back, so frequent words stay.
+    When the known words exceed ``limit`` bytes, only those last asked for are kept.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = REMEMBERED):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = REMEMBERED):
         self.compute, self.limit = compute, limit
-        self.known: dict[str, object] = {}
-        self.older: dict[str, object] = {}
-
-    def of(self, texts: list[str]) -> Iterator[tuple[object, Iterable]]:
-        """For each text, the value of its first word and those of all others in order."""
-        cut = [words(t) for t in texts]
-        heads = self.compute([x.pop(0) for x in cut])
-        wanted = set().union(*cut)
-        missing = wanted - self.known.keys()
-        if len(self.known) + len(missing) > self.limit:
-            self.older, self.known, missing = self.known, {}, wanted
-        back = missing & self.older.keys()
-        self.known.update((x, self.older[x]) for x in back)
-        new = list(missing - back)
-        self.known.update(zip(new, self.compute([" " + x for x in new])))
-        return ((head, map(self.known.__getitem__, rest)) for head, rest in zip(heads, cut))
+        self.known = pa.array([], pa.large_string())
+        self.values = compute(self.known)
+
+    def of(self, distinct: pa.Array) -> pa.Array:
+        """The value of each of some distinct words."""
+        places = pc.index_in(distinct, self.known).fill_null(-1).to_numpy().astype(np.int64)
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self.known) + np.arange(len(missing))
+        new = distinct.take(pa.array(missing))
+        self.known = pa.concat_arrays([self.known, new])
+        self.values = pa.concat_arrays([self.values, self.compute(new)])
+        values = self.values.take(pa.array(places))
+        if self.known.nbytes > self.limit:
+            self.known, self.values = distinct, values
+        return values
 
 
 @functools.cache
@@ -72,46 +85,58 @@ def byte_letters() -> dict[int, str]:
 def encoder(path: str) -> Remembered:
     """Words to packed ids, by the tokenizer file at ``path``; one per Python worker.
 
-    Usually no merge joins a letter to punctuation, or either to a space after it. So plain words go
-    straight to the file's merge model, many in one string, and each token that begins with a space
-    begins a word. Whatever may hold digits, contractions, special tokens or other scripts goes through
-    the whole tokenizer, and so do all words if the file has a merge of that kind.
+    Usually no merge joins a letter to punctuation, or either to a space or line break. So plain words go
+    straight to the file's merge model, many in one string, and each token that begins with a space or
+    break begins a word. Whatever may hold digits, contractions, special tokens or other scripts goes
+    through the whole tokenizer, and so do all words if the file has a merge of that kind.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     merges, letters = Tokenizer(tokenizer.model), byte_letters()
-    space = letters[32]
+    space, line = letters[0x20], letters[0x0A]
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     leads = np.zeros(1 + max(vocabulary.values()), bool)
-    leads[[i for token, i in vocabulary.items() if token[0] == space]] = True
+    leads[[i for token, i in vocabulary.items() if token[0] in (space, line)]] = True
     accented = f"{letters[0xC3]}."  # the two bytes of an accented letter
-    across = re.compile(rf"(?:[!-~]|{accented}){space}|(?:[A-Za-z]|{accented})[!-/:-@\[-`{{-~]")
+    across = re.compile(rf"(?:[!-~]|{accented})[{space}{line}]|{line}(?:[!-~]|{accented})"
+                        rf"|(?:[A-Za-z]|{accented})[!-/:-@\[-`{{-~]")
     separate = not any(map(across.search, vocabulary))
-
-    def plain(new: list[str]) -> list[bytes]:
-        spelled = ["".join(new[i: i + TOGETHER]) for i in range(0, len(new), TOGETHER)]
-        spelled = [x.replace(" ", space) if x.isascii() else x.encode().decode("latin-1").translate(letters)
-                   for x in spelled]
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in merges.encode_batch_fast(spelled, add_special_tokens=False)])
-        ends = [*(4 * np.flatnonzero(leads[ids])).tolist(), 4 * len(ids)]
-        packed = ids.tobytes()
-        return [packed[a:b] for a, b in zip(ends, ends[1:])]
-
-    def compute(new: list[str]) -> list[bytes]:
-        is_plain = [separate and _PLAIN.fullmatch(word) is not None for word in new]
-        easy = iter(plain(list(compress(new, is_plain))) if any(is_plain) else ())
-        rest = [word for word, simple in zip(new, is_plain) if not simple]
-        hard = (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        return [next(easy if simple else hard) for simple in is_plain]
+    spelling = np.array([ord(letters[b]) for b in range(256)], "<u2")
+
+    def packed(ids: list[list[int]], ends: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+        joined = np.concatenate([np.zeros(0, "<u4"), *(np.array(x, "<u4") for x in ids)])
+        offsets = 4 * np.append(ends(joined), len(joined)).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+
+    def plain(new: pa.Array) -> pa.Array:
+        data = "".join(new.to_numpy(zero_copy_only=False)).encode()
+        cuts = [0, *np.cumsum(pc.binary_length(new).to_numpy())[TOGETHER - 1:: TOGETHER].tolist(), len(data)]
+        spelled = spelling[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        coded = merges.encode_batch_fast([spelled[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        return packed([e.ids for e in coded], lambda ids: np.flatnonzero(leads[ids]))
+
+    def other(new: pa.Array) -> pa.Array:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        return packed(ids, lambda _: np.cumsum([0, *map(len, ids[:-1])])[: len(ids)])
+
+    def compute(new: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(new, _PLAIN), separate)
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        both = pa.concat_arrays([plain(new.filter(is_plain)), other(new.filter(pc.invert(is_plain)))])
+        return both.take(pa.array(np.argsort(order)))
 
     return Remembered(compute)
 
 
 def token_ids(texts: list[str], path: str) -> list[bytes]:
     """Each text's ids as packed unsigned 32-bit integers."""
-    return [head + b"".join(rest) for head, rest in encoder(path).of(texts)]
+    distinct, order, bounds = words(texts)
+    _, offsets, data = encoder(path).of(distinct).take(pa.array(order)).buffers()
+    ends = np.frombuffer(offsets, np.int64)[bounds].tolist()
+    packed = memoryview(data or b"")
+    return [bytes(packed[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
