@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, data_dir
 from wardflow import session
 from wardflow.operators import decode
 from wardflow.plans import queries
-from wardflow.sources import file_message_stream, read_table
+from wardflow.sources import SCHEMAS, file_message_stream, read_table
 from wardflow.streaming import ingest, jobs, scoring
 
 
@@ -193,3 +193,18 @@ def test_every_late_reading_is_counted(spark):
     assert scoring.dropped_late(spark, root) == 40
     # what was not dropped is in the scores
     assert {r.window_start.minute: r.heart_rate for r in scoring.current_scores(spark, root).collect()} == {0: 60.0, 30: 60.0}
+
+
+def test_late_data_per_mode_decodes_each_record_once(spark, tmp_path, monkeypatch):
+    # made-up records of patient P1; the fourth is late for a window that the watermark has closed
+    readings = [("01:00", 60), ("30:00", 60), ("30:30", 60), ("02:00", 200), ("31:00", 60)]
+    rows = [(b"P1", (MSG % (v, f"2025-06-02T00:{t}+00:00")).encode(), "vitals.heart_rate", 0, i,
+             dt.datetime(2025, 6, 2, 1, i), 0) for i, (t, v) in enumerate(readings)]
+    spark.createDataFrame(rows, RECORD).write.parquet(f"{tmp_path}/vital_messages.parquet")
+    spark.createDataFrame([("P1", "A", 50, "f", "W", None)], SCHEMAS["patients"]).write.parquet(f"{tmp_path}/patients.parquet")
+    parses, parse = [], decode.parse_messages
+    monkeypatch.setattr(decode, "parse_messages", lambda records: parses.append(1) or parse(records))
+    found = {r[0]: tuple(r)[1:] for r in jobs.stream_late_data(spark, str(tmp_path), triggers=5).collect()}
+    # micro-batches with input, dropped readings, emitted rows, windows, windows unlike the batch result
+    assert found == {"update": (4, 1, 4, 2, 1), "append": (4, 1, 1, 1, 2), "complete": (4, 0, 7, 2, 0)}
+    assert len(parses) == 5  # once a slice, for all modes and the batch result

@@ -6,18 +6,23 @@ folder of the session's shared checkpoint root and returns the tables it maintai
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import session, spec
 from wardflow.functions import time as T
+from wardflow.operators import decode, windows
 from wardflow.operators.alerts import ALERT_COLUMNS
-from wardflow.plans import queries as batch_queries
 from wardflow.sources import file_message_stream, read_table, stream_table, table_path
 from wardflow.streaming import ingest, replay, scoring
 from wardflow.streaming.escalation import EscalationWatch
 from wardflow.streaming.monitoring import Monitor
 
+#: What the late-data run keeps of a decoded record.
+LANDED = ("topic", "patient_id", "vital_type", "value", "event_time", "reason")
+
 
 def _stream(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     return file_message_stream(spark, path or table_path(base_dir, "vital_messages"))
@@ -123,44 +128,51 @@ def stream_restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, base_dir: str, triggers: int = 4) -> DataFrame:
     """How late readings revise or are dropped under each output mode.
 
-    The records are cut into ``triggers`` arrival-ordered slices. Each slice is landed and then
-    processed as one micro-batch by an update, an append and a complete-mode stream (each with
+    The records are cut into ``triggers`` arrival-ordered slices. Each slice is decoded once, landed and
+    then processed as one micro-batch by an update, an append and a complete-mode stream (each with
     its own checkpoint). Per mode: micro-batches run, readings dropped as late, rows emitted,
     windows in the final table, and windows whose final score differs from (or is missing
     against) the all-at-once batch result.
     """
     records = read_table(spark, base_dir, "vital_messages")
     patients = _patients(spark, base_dir)
-    batch = batch_queries.window_scores(spark, base_dir).select(
-        "patient_id", "window_start", F.col("score").alias("_batch_score")
-    )
     cuts = replay.arrival_cuts(records, triggers)
     base = session.new_run_dir(spark, "late-data")
     landing = f"{base}/landing"
     modes = ("update", "append", "complete")
     for i in range(len(cuts) + 1):
-        replay.land_slice(replay.arrival_slice(records, cuts, i), landing, f"slice-{i:04d}")
+        # rejected records are landed too: they are input of a micro-batch, though not of its windows
+        decoded = decode.classify_messages(replay.arrival_slice(records, cuts, i), patients).select(*LANDED)
+        decoded.write.parquet(f"{landing}/slice-{i:04d}")
+        stream = spark.readStream.schema(decoded.schema).parquet(f"{landing}/*/*.parquet")
+        readings = stream.where(F.col("reason").isNull() & F.col("topic").isin(*spec.TOPICS))
         # the three modes are independent queries: run them side by side
-        started = {
-            mode: scoring.start_scoring(
-                _stream(spark, base_dir, f"{landing}/*/*.parquet"), patients, f"{base}/{mode}",
-                mode, None if mode == "complete" else spec.WATERMARK, quarantine=False,
-            )
+        started = [
+            scoring.start_writer(
+                scoring.scored_readings(readings, None if mode == "complete" else spec.WATERMARK), f"{base}/{mode}", mode)
             for mode in modes
-        }
-        for running in started.values():
+        ]
+        for running in started:
             scoring.finish_scoring(running)
+    window = ["patient_id", "window_start"]
+    batch = windows.window_scores(spark.read.schema(decoded.schema).parquet(f"{landing}/*").where("reason is null")).select(
+        *window, F.col("score").alias("_batch_score"))
+    scores = [scoring.current_scores(spark, f"{base}/{mode}").select(*window, F.lit(mode).alias("mode"), "score")
+              for mode in modes]
+    # every window once: its batch score, and the final score of each mode that has it
+    finals = batch.unionByName(functools.reduce(DataFrame.unionByName, scores), allowMissingColumns=True) \
+        .groupBy(*window).agg(
+            F.max("_batch_score").alias("_batch_score"),
+            *[F.max(F.when(F.col("mode") == mode, F.col("score"))).alias(mode) for mode in modes])
+    found = finals.agg(
+        *[F.count(mode).alias(f"{mode}_windows") for mode in modes],
+        *[F.count_if(F.col("_batch_score").isNotNull() & ~F.col(mode).eqNullSafe(F.col("_batch_score")))
+          .alias(f"{mode}_differing") for mode in modes]).first()
     rows = []
     for mode in modes:
-        root = f"{base}/{mode}"
-        current = scoring.current_scores(spark, root)
-        emitted = scoring.score_log(spark, root).count()
-        final = current.select("patient_id", "window_start", "score")
-        diff = batch.join(final, ["patient_id", "window_start"], "left").where(
-            ~F.col("score").eqNullSafe(F.col("_batch_score"))
-        ).count()
-        reports = scoring.batch_reports(spark, root).collect()
-        rows.append((mode, len(reports), sum(r.dropped_late for r in reports), emitted, current.count(), diff))
+        reports = scoring.batch_reports(spark, f"{base}/{mode}").collect()
+        rows.append((mode, len(reports), sum(r.dropped_late for r in reports),
+                     scoring.score_log(spark, f"{base}/{mode}").count(), found[f"{mode}_windows"], found[f"{mode}_differing"]))
     schema = ("mode string, triggers int, dropped_late bigint, emitted_rows bigint, "
               "windows bigint, windows_differing bigint")
     return spark.createDataFrame(rows, schema)

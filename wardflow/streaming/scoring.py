@@ -42,6 +42,11 @@ def scored_stream(records: DataFrame, patients: DataFrame | None = None,
     readings = decode.valid_readings(records)
     if patients is not None:
         readings = decode.keep_registered(readings, patients)
+    return scored_readings(readings, watermark)
+
+
+def scored_readings(readings: DataFrame, watermark: str | None = spec.WATERMARK) -> DataFrame:
+    """Like :func:`scored_stream`, for a stream of accepted readings."""
     if watermark:
         readings = progress.observe_windows(readings).withWatermark("event_time", watermark)
     return W.score_windows(W.means_from_sums(W.window_sums(readings))).select(*W.SCORE_COLUMNS)
@@ -109,16 +114,8 @@ def start_scoring(
         raise ValueError(f"unknown output mode {mode!r}")
     checkpoint = f"{root}/_checkpoints"
     # registration is checked before the watermark: an unregistered device must not move it
-    scored = scored_stream(records, patients, watermark)
-    log = ProgressLog(records.sparkSession, f"{root}/progress")
-    writer = (
-        scored.writeStream.outputMode(mode).queryName(log.query)
-        .foreachBatch(ScoreAndAlertWriter(root))
-        .option("checkpointLocation", f"{checkpoint}/scores")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    queries = [writer.start()]
+    running = start_writer(scored_stream(records, patients, watermark), root, mode, available_now)
+    queries = running.queries
     if quarantine:
         q = (
             rejected_stream(records, patients).writeStream.format("parquet")
@@ -128,7 +125,20 @@ def start_scoring(
         if available_now:
             q = q.trigger(availableNow=True)
         queries.append(q.start())
-    return Running(queries, log)
+    return running
+
+
+def start_writer(scored: DataFrame, root: str, mode: str, available_now: bool = True) -> Running:
+    """Start the query that writes a stream of scored windows and their alerts into ``root``."""
+    log = ProgressLog(scored.sparkSession, f"{root}/progress")
+    writer = (
+        scored.writeStream.outputMode(mode).queryName(log.query)
+        .foreachBatch(ScoreAndAlertWriter(root))
+        .option("checkpointLocation", f"{root}/_checkpoints/scores")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return Running([writer.start()], log)
 
 
 def finish_scoring(running: Running, timeout_seconds: float | None = None) -> None:
