@@ -16,6 +16,7 @@ from wardflow.operators import alerts as A
 from wardflow.operators import dashboard as D
 from wardflow.operators import ordering
 from wardflow.operators import patients as P
+from wardflow.operators import scores as S
 from wardflow.plans import jobs, queries
 from wardflow.sources import read_table
 
@@ -150,6 +151,21 @@ def test_scan_prunes_columns(spark):
     assert "features" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_score_audit_parses_features_once_before_it_filters(spark):
+    # made up for the test: missing, quoted, broken and repeated rows
+    texts = ['{"heart_rate": 135}', '{"heart_rate": "135"}', '{"heart_rate": null}', "{}", None, "", "[1]",
+             '{"heart_rate": 135}{}', '{"heart_rate": NaN}']
+    rows = [(i, 3, "LOW", t) for i, t in enumerate(texts)] + [(0, 3, "LOW", texts[0])] * 2 \
+        + [(20, 0, "HIGH", "{}"), (21, 7, None, "{}"), (22, None, "LOW", None), (23, 3, "low", texts[0])]
+    found = S.score_audit(spark.createDataFrame(rows, "id long, score int, risk_level string, features string"))
+    assert sorted(tuple(r[c] for c in ("id", "computed_score", "reason")) for r in found.collect()) == [
+        (1, 0, "score_mismatch"), (2, 0, "score_mismatch"), (3, 0, "score_mismatch"), (20, 0, "risk_mismatch"),
+        (21, 0, "both"), (22, None, "risk_mismatch"), (23, 3, "risk_mismatch")]
+    for query in (queries.score_audit, queries.component_scores, queries.alert_drivers):
+        plan = _plan(query(spark, data_dir("sf0.001")))
+        assert all("from_json" not in line for line in plan.splitlines() if "Filter" in line)
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     base = data_dir("sf0.001")
     names = ("window_scores", "alerts_daily", "alert_storms", "encode_readings", "reading_grid",

score_audit: parse each row's features once

Symptom: score_audit took 83 s of task time for 123,438 score rows, nearly all of it JVM CPU in one stage without a shuffle.
Evidence: the filter on the reason was pushed below the JSON parse, so the plan held 306 copies of from_json in one interpreted filter.
Fix: the parsed means leave a one-row generator, as decoded messages do, so filters stay above the parse; component_scores, alert_drivers and the quality log share this.
Effect: at 1 GB of input CPU 1631 -> 128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 177 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7666 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 536 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1246 -> 130 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 109 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -103,7 +103,9 @@ def _feature_means(scores: DataFrame) -> DataFrame:
     for vital in spec.SCORED_VITALS:
         field = F.col("_f")[spec.FEATURE_KEYS[vital]]
         cols[vital] = F.when(M.is_json_number(field), M.as_double(field))
-    return parsed.withColumns(cols).drop("_f")
+    # a one-row generator, as in parse_messages: callers filter on the means, and such a filter would
+    # otherwise be pushed below the parse and repeat it for every use of a mean
+    return parsed.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))).drop("_f")
 
 
 def component_scores(scores: DataFrame) -> DataFrame:
