@@ -12,7 +12,7 @@ from tests import bruteforce as bf
 from tests.conftest import assert_same_rows, data_dir
 from wardflow import session
 from wardflow.functions import time as T
-from wardflow.operators import presence
+from wardflow.operators import presence, windows
 from wardflow.plans import queries
 from wardflow.sources import SCHEMAS, file_message_stream, stream_table
 from wardflow.streaming import jobs
@@ -100,6 +100,22 @@ def test_restarts_late_readings_and_acknowledgement_of_one_alert(spark):
     assert minutes == [("P1", 1, 31), ("P2", 0, 15), ("P2", 15, 30)]
 
 
+def test_windows_merge_only_with_earlier_batches_and_alert_once(spark, monkeypatch):
+    merges, merge = [], windows.merge_sums
+    monkeypatch.setattr(windows, "merge_sums", lambda parts, *keys: merges.append(keys) or merge(parts, *keys))
+    monitor = Monitor(spark, session.new_run_dir(spark, "merge-test"), spark.createDataFrame([("P1",), ("P2",)], "patient_id string"))
+    pulse = records(spark, [(0, "P1", 30, 0), (0, "P1", 30, 0), (1, "P9", 30, 0)])
+    breath = pulse.withColumn("value", F.replace(F.col("value").cast("string"), F.lit("heart_rate"), F.lit("resp_rate")).cast("binary"))
+    monitor.process(pulse, 0)
+    assert merges == [] and monitor.alert_rows().count() == 0
+    for _ in range(2):  # a repeated batch changes nothing
+        monitor.process(breath, 1)
+        assert [(r.patient_id, r.heart_rate, r.resp_rate, r.score) for r in monitor.score_rows().collect()] == [("P1", 30.0, 30.0, 6)]
+        assert [(r.patient_id, r.message) for r in monitor.alert_rows().collect()] == [("P1", "EWS score 6 (MEDIUM) for patient P1")]
+    monitor.process(pulse.limit(0), 2)
+    assert monitor.score_rows().count() == monitor.alert_rows().count() == 1
+
+
 def test_acknowledging_one_alert_changes_the_dashboard_once(spark):
     base = data_dir("sf0.001")
     *_, monitor = jobs._monitored(spark, base, "one-alert", [])

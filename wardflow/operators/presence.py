stream_silent_monitors: merge and score each micro-batch once

Symptom: stream_silent_monitors shuffled 80 MB for 1,619,197 records, twice what its groupings need, and merged all presence ranges again for every question about them.
Evidence: the first batch was merged with a history that held only itself, merged windows were computed for the scores and again for the alerts, and the newest reading was looked up in a job of its own.
Fix: earlier sums are looked up before the batch is written, alerts of merged windows come from the scores just written, the newest reading is found in the same query, and only the four columns used are cached. live_monitoring shares all of it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 992 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.44 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3733 -> 3236 s, shuffle 5.10 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 20.63 -> 14.43 GB, longest task 75 -> 68 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1040 -> 989 s, shuffle 0.88 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 2.44 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -45,11 +45,11 @@ def silences(ranges: DataFrame, silence: int = SILENCE_MICROS) -> DataFrame:
     ``resumed_at`` is null for a patient who sent nothing since, while the newest reading of all patients is
     more than the allowed silence later.
     """
-    clock = ranges.agg(F.max("last")).first()[0]
+    clock = ranges.agg(F.max("last").alias("_clock"))
     following = F.lead("first").over(Window.partitionBy("patient_id").orderBy("first"))
     gaps = ranges.select("patient_id", F.col("last").alias("silent_from"), following.alias("resumed_at"))
-    return gaps.where(F.col("resumed_at").isNotNull()
-                      | (F.unix_micros(F.lit(clock)) - F.unix_micros("silent_from") > silence))
+    return gaps.crossJoin(clock).where(
+        F.col("resumed_at").isNotNull() | (F.unix_micros("_clock") - F.unix_micros("silent_from") > silence)).drop("_clock")
 
 
 def silence_alerts(found: DataFrame, silence: int = SILENCE_MICROS) -> DataFrame:

@@ -56,6 +56,10 @@ class EpochTable:
         """Store the rows of one micro-batch; repeating a batch replaces them. Call it for every batch."""
         self._write(rows, self._open(batch_id), batch_id)
 
+    def written(self, batch_id: int) -> DataFrame | None:
+        """The rows that ``batch_id`` itself wrote, or None if it had none."""
+        return sinks.read_log(self.spark, f"{self.root}/epoch={batch_id // self.epoch}/batch_id={batch_id}")
+
     def before(self, batch_id: int, dates: list[str] | None = None) -> DataFrame | None:
         """The merged rows of all batches before ``batch_id``, or None; ``dates`` limits the partitions read."""
         rows = self._rows(self._open(batch_id))
@@ -72,7 +76,7 @@ class EpochTable:
         if log is None:
             return None
         newest_epoch = log.agg(F.max("epoch")).first()[0]  # null if no batch had rows
-        return self._merged(log.drop("epoch") if newest_epoch is None else self._rows(newest_epoch), None)
+        return self._merged((log if newest_epoch is None else log.where(F.col("epoch") == newest_epoch)).drop("epoch"), None)
 
     def _merged(self, rows: DataFrame, dates: list[str] | None) -> DataFrame:
         return self.merge(rows if dates is None else rows.where(F.col("date").isin(dates)))

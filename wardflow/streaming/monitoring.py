@@ -28,6 +28,13 @@ def _dates(df: DataFrame, column: str) -> list[str]:
     return sorted(str(r[0]) for r in df.select(column).distinct().collect())
 
 
+def _with_earlier(sums: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The windows of ``sums`` with what ``earlier`` batches added to them."""
+    keys = ["patient_id", "window_start", "date"]
+    known = earlier.join(sums.select(*keys), keys, "left_semi")
+    return W.merge_sums(sums.unionByName(known), *keys)
+
+
 class Monitor:
     """The tables under ``root`` for the registered ``patients``."""
 
@@ -44,7 +51,8 @@ class Monitor:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Work one micro-batch of broker records into all tables (a ``foreachBatch`` function)."""
-        readings = decode.accepted_readings(records, self.patients).persist()
+        readings = decode.accepted_readings(records, self.patients) \
+            .select("patient_id", "vital_type", "value", "event_time").persist()
         try:
             self._score(readings, batch_id)
             self._watch_silence(readings, batch_id)
@@ -56,17 +64,16 @@ class Monitor:
             .withColumn("date", T.utc_date(F.col("window_start"))).persist()
         try:
             dates = _dates(sums, "date")
+            earlier = self.sums.before(batch_id, dates)  # asked before writing: the first batch has nothing to merge with
             self.sums.write(sums, batch_id)
-            touched = sums.select("patient_id", "window_start")
-            earlier = self.sums.before(batch_id, dates)
-            if earlier is not None:
-                known = earlier.join(touched, ["patient_id", "window_start"], "left_semi")
-                sums = W.merge_sums(sums.unionByName(known), "patient_id", "window_start", "date")
-            scored = W.score_windows(W.means_from_keyed_sums(sums, "window_start")).select(
+            merged = sums if earlier is None else _with_earlier(sums, earlier)
+            scored = W.score_windows(W.means_from_keyed_sums(merged, "window_start")).select(
                 *W.SCORE_COLUMNS, W.features().alias("features"), F.current_timestamp().alias("created_at"),
                 T.utc_date(F.col("window_start")).alias("date"))
             self.scores.write(scored, batch_id)
-            raised = A.raise_alerts(scored, keep=("date",)).drop("acknowledged")
+            # merged windows are read back for the alerts, so that they are merged once
+            written = None if earlier is None else self.scores.written(batch_id)
+            raised = A.raise_alerts(scored if written is None else written, keep=("date",)).drop("acknowledged")
             known = self.alerts.before(batch_id, dates)
             self.alerts.write(raised if known is None else raised.join(known, "alert_id", "left_anti"), batch_id)
         finally:
