@@ -79,6 +79,10 @@ def records(spark, rows: list[tuple]):
                                        "`timestamp` timestamp, timestampType int")
 
 
+def as_breath(pulse):
+    return pulse.withColumn("value", F.replace(F.col("value").cast("string"), F.lit("heart_rate"), F.lit("resp_rate")).cast("binary"))
+
+
 def test_restarts_late_readings_and_acknowledgement_of_one_alert(spark):
     patients = spark.createDataFrame([("P1",), ("P2",), ("P3",)], "patient_id string")
     root = session.new_run_dir(spark, "monitor-test")
@@ -105,7 +109,7 @@ def test_windows_merge_only_with_earlier_batches_and_alert_once(spark, monkeypat
     monkeypatch.setattr(windows, "merge_sums", lambda parts, *keys: merges.append(keys) or merge(parts, *keys))
     monitor = Monitor(spark, session.new_run_dir(spark, "merge-test"), spark.createDataFrame([("P1",), ("P2",)], "patient_id string"))
     pulse = records(spark, [(0, "P1", 30, 0), (0, "P1", 30, 0), (1, "P9", 30, 0)])
-    breath = pulse.withColumn("value", F.replace(F.col("value").cast("string"), F.lit("heart_rate"), F.lit("resp_rate")).cast("binary"))
+    breath = as_breath(pulse)
     monitor.process(pulse, 0)
     assert merges == [] and monitor.alert_rows().count() == 0
     for _ in range(2):  # a repeated batch changes nothing
@@ -116,6 +120,20 @@ def test_windows_merge_only_with_earlier_batches_and_alert_once(spark, monkeypat
     assert monitor.score_rows().count() == monitor.alert_rows().count() == 1
 
 
+def test_reads_of_the_risk_leave_the_means_in_the_files(spark):
+    monitor = Monitor(spark, session.new_run_dir(spark, "columns-test"), spark.createDataFrame([("P1",), ("P2",)], "patient_id string"))
+    assert [r.latest_score for r in monitor.patient_states().collect()] == [None, None] and monitor.silences().count() == 0
+    start = records(spark, [(0, "P1", 30, 0)])
+    monitor.process(start.union(as_breath(start)).union(records(spark, [(1, "P1", 60, 20)])), 0)
+    monitor.process(records(spark, [(2, "P1", 120, 21)]), 1)  # revises the second window
+    states, silent = monitor.patient_states(), monitor.silences()
+    assert sorted((r.patient_id, r.latest_score, r.active_alerts) for r in states.collect()) == [("P1", 0, 1), ("P2", None, 0)]
+    assert [(r.silent_from.minute, r.resumed_at.minute, r.last_score) for r in silent.collect()] == [(0, 20, 6)]
+    for read in (states, silent):
+        plan = spark._jvm.PythonSQLUtils.explainString(read._jdf.queryExecution(), "formatted")
+        assert "features" not in plan and "heart_rate" not in plan
+
+
 def test_acknowledging_one_alert_changes_the_dashboard_once(spark):
     base = data_dir("sf0.001")
     *_, monitor = jobs._monitored(spark, base, "one-alert", [])

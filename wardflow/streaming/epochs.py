@@ -70,13 +70,17 @@ class EpochTable:
         rows = self._rows(batch_id // self.epoch)
         return None if rows is None else self._merged(rows.where(F.col("batch_id") <= batch_id), None)
 
-    def current(self) -> DataFrame | None:
-        """The merged rows of all batches, or None while the table is empty."""
+    def current(self, *columns: str) -> DataFrame | None:
+        """The merged rows of all batches, or None while the table is empty.
+
+        ``columns`` limits what is read and merged to these; the keys of ``merge`` must be among them.
+        """
         log = sinks.read_log(self.spark, self.root)
         if log is None:
             return None
         newest_epoch = log.agg(F.max("epoch")).first()[0]  # null if no batch had rows
-        return self._merged((log if newest_epoch is None else log.where(F.col("epoch") == newest_epoch)).drop("epoch"), None)
+        rows = (log if newest_epoch is None else log.where(F.col("epoch") == newest_epoch)).drop("epoch")
+        return self._merged(rows.select(*columns, "batch_id") if columns else rows, None)
 
     def _merged(self, rows: DataFrame, dates: list[str] | None) -> DataFrame:
         return self.merge(rows if dates is None else rows.where(F.col("date").isin(dates)))

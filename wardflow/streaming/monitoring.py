@@ -22,6 +22,7 @@ from wardflow.streaming.epochs import EpochTable, first, newest
 
 REQUESTS = "request_id string, alert_id string, requested_at timestamp, requested_by string"
 SCORES = (*W.SCORE_COLUMNS, "features", "created_at")
+RISK = ("patient_id", "window_start", "score", "risk_level")
 
 
 def _dates(df: DataFrame, column: str) -> list[str]:
@@ -114,12 +115,12 @@ class Monitor:
         found = sinks.read_log(self.spark, f"{self.root}/requests")
         return self.spark.createDataFrame([], REQUESTS) if found is None else found
 
-    def score_rows(self) -> DataFrame:
-        """The current score of every patient window."""
-        found = self.scores.current()
-        return W.score_windows(_no_windows(self.spark)).select(
+    def score_rows(self, columns: tuple[str, ...] = SCORES) -> DataFrame:
+        """The current score of every patient window, with ``columns``; only these are read."""
+        found = self.scores.current(*dict.fromkeys(("score_id", *columns)))
+        return (W.score_windows(_no_windows(self.spark)).select(
             *W.SCORE_COLUMNS, F.lit("").alias("features"), F.current_timestamp().alias("created_at")
-        ) if found is None else found.select(*SCORES)
+        ) if found is None else found).select(*columns)
 
     def alert_rows(self) -> DataFrame:
         """Every alert ever raised, with its acknowledgement state."""
@@ -144,7 +145,7 @@ class Monitor:
 
     def patient_states(self) -> DataFrame:
         """Every patient with their newest score and their alerts in each state."""
-        newest_score = self.score_rows().groupBy("patient_id").agg(
+        newest_score = self.score_rows(RISK).groupBy("patient_id").agg(
             F.max(F.struct("window_start", "score", "risk_level")).alias("_s"))
         counts = self.alert_rows().groupBy("patient_id").agg(
             F.count_if(~F.col("acknowledged")).alias("active_alerts"), F.count_if("acknowledged").alias("acknowledged_alerts"))
@@ -161,7 +162,7 @@ class Monitor:
             ranges = self.spark.createDataFrame([], "patient_id string, first timestamp, last timestamp")
         found = presence.silences(ranges).withColumn(
             "window_start", T.floor_to(F.col("silent_from"), spec.WINDOW_SECONDS * T.MICROS_PER_SECOND))
-        last = self.score_rows().select("patient_id", "window_start", F.col("score").alias("last_score"),
+        last = self.score_rows(RISK).select("patient_id", "window_start", F.col("score").alias("last_score"),
                                         F.col("risk_level").alias("last_risk_level"))
         return found.join(last, ["patient_id", "window_start"], "left").select(
             "patient_id", "silent_from", "resumed_at", "last_score", "last_risk_level")
